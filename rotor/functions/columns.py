@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Hint a broadcast only behind a row-count check; otherwise leave the
     join to the planner (shuffle join, or AQE's own runtime conversion)."""
     return F.broadcast(df) if small_enough(df, max_rows) else df
+
+
+def reuse_small(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate that several branches of one job read (a
+    target table, say) instead of recomputing its whole lineage per branch.
+    A lost block is recomputed from lineage, so this survives executor loss."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotor.functions.columns import broadcast_if_small, reuse_small
 from rotor.operators import bars as B
 from rotor.operators import history as H
 from rotor.operators import indicators as I
@@ -30,8 +31,12 @@ def _as_of(spark, data_dir, as_of):
     return B.newest_as_of(_t(spark, data_dir, "price_bars")) if as_of is None else as_of
 
 
-def _bars(spark, data_dir, as_of=None) -> DataFrame:
-    return B.clean_bars(_t(spark, data_dir, "price_bars"), as_of)
+def _bars(spark, data_dir, as_of=None, symbols: DataFrame | None = None) -> DataFrame:
+    """Clean bars, cut first to ``symbols`` (a one-column table) when given."""
+    price_bars = _t(spark, data_dir, "price_bars")
+    if symbols is not None:
+        price_bars = price_bars.join(broadcast_if_small(symbols.select("symbol").distinct()), "symbol", "left_semi")
+    return B.clean_bars(price_bars, as_of)
 
 
 # ---------------------------------------------------------------- bars
@@ -285,7 +290,7 @@ def _position_inputs(spark, data_dir, as_of):
     accounts = _t(spark, data_dir, "accounts")
     readable, positions = _newest_holdings(spark, data_dir)
     held = R.open_positions(positions)
-    targets = target_portfolio(spark, data_dir, as_of)
+    targets = reuse_small(target_portfolio(spark, data_dir, as_of))
     return accounts, readable, held, targets
 
 
@@ -300,8 +305,9 @@ def enter_positions(spark, data_dir, as_of=None):
 
 
 def _priced_entries(spark, data_dir, as_of):
-    entries = R.enter_positions(*_position_inputs(spark, data_dir, as_of))
-    prices = R.entry_prices(_bars(spark, data_dir, as_of), as_of)
+    accounts, readable, held, targets = _position_inputs(spark, data_dir, as_of)
+    entries = R.enter_positions(accounts, readable, held, targets)
+    prices = R.entry_prices(_bars(spark, data_dir, as_of, targets), as_of)
     return R.price_entries(entries, prices)
 
 
@@ -324,14 +330,14 @@ def rebalance_inputs(spark, data_dir, as_of, targets: DataFrame | None = None):
     held = R.open_positions(positions)
     if targets is None:
         targets = target_portfolio(spark, data_dir, as_of)
-    return accounts, readable, held, targets, totals
+    return accounts, readable, held, reuse_small(targets), totals
 
 
 def orders_from(spark, data_dir, as_of, targets: DataFrame) -> DataFrame:
     accounts, readable, held, targets, totals = rebalance_inputs(spark, data_dir, as_of, targets)
     exits = R.exit_positions(accounts, readable, held, targets)
     entries = R.enter_positions(accounts, readable, held, targets)
-    prices = R.entry_prices(_bars(spark, data_dir, as_of), as_of)
+    prices = R.entry_prices(_bars(spark, data_dir, as_of, targets), as_of)
     sized = R.size_buys(R.price_entries(entries, prices), totals)
     return R.rebalance_orders(exits, sized)
 
@@ -344,8 +350,9 @@ def rebalance_orders(spark, data_dir, as_of=None):
 def holdings_drift(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
     accounts, readable, held, targets = _position_inputs(spark, data_dir, as_of)
+    symbols = held.select("symbol").unionByName(targets.select("symbol"))
     return R.holdings_drift(
-        accounts, readable, held, targets, _totals(spark, data_dir), _bars(spark, data_dir, as_of), as_of
+        accounts, readable, held, targets, _totals(spark, data_dir), _bars(spark, data_dir, as_of, symbols), as_of
     )
 
 
