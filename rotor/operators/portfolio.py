@@ -7,8 +7,8 @@ rising fund of each category is kept.
 
 Scale: bars shrink to one signal row per symbol first (one shuffle by
 ``(symbol, trade_date)`` and one by ``symbol``). Everything after works on
-candidate-sized data; the per-sheet statistics are a small aggregate joined
-back on ``sheet_id``.
+candidate-sized data; the per-sheet statistics are window aggregates over a
+sheet's rows, so the signal plan under them runs once.
 """
 
 from __future__ import annotations
@@ -58,25 +58,26 @@ def sheet_statistics_of(scored_rows: DataFrame, keys=("sheet_id",)) -> DataFrame
     )
 
 
-def weigh(rows: DataFrame, stats: DataFrame, keys=("sheet_id",)) -> DataFrame:
-    """Attach q25, n_categories, penalty, weight and adjusted_score.
+def with_sheet_statistics(rows: DataFrame, keys=("sheet_id",)) -> DataFrame:
+    """Attach q25 and n_categories to every row as window aggregates over its
+    sheet. Unlike an aggregate joined back, this reads the rows once, so the
+    signal computation under them is not planned twice. A sheet is a hand-kept
+    list, so a window partition stays small."""
+    w = Window.partitionBy(*keys)
+    return rows.withColumn(
+        "q25", F.percentile(F.col("volatility"), F.lit(VOLATILITY_QUANTILE)).over(w)
+    ).withColumn("n_categories", F.size(F.collect_set("category").over(w)).cast("bigint"))
 
-    weight = 1 / n / penalty, so an infinite penalty weighs 0.
-    """
-    joined = rows.join(stats.select(*keys, "q25", "n_categories"), list(keys))
+
+def weigh(rows: DataFrame) -> DataFrame:
+    """Attach penalty, weight and adjusted_score to rows carrying q25 and
+    n_categories. weight = 1 / n / penalty, so an infinite penalty weighs 0."""
     penalty = penalty_expr(F.col("volatility"), F.col("q25"))
     weight = F.try_divide(F.try_divide(F.lit(1.0), F.col("n_categories").cast("double")), F.col("penalty"))
     adjusted = F.when(F.col("penalty") == float("inf"), F.when(F.col("score").isNotNull(), F.lit(0.0))).otherwise(
         F.try_divide(F.col("score"), F.col("penalty"))
     )
-    return (
-        joined.withColumn("penalty", penalty)
-        .withColumn(
-            "weight",
-            F.when(F.col("penalty") == float("inf"), F.when(F.col("n_categories") > 0, F.lit(0.0))).otherwise(weight),
-        )
-        .withColumn("adjusted_score", adjusted)
-    )
+    return rows.withColumn("penalty", penalty).withColumn("weight", weight).withColumn("adjusted_score", adjusted)
 
 
 def scored_watchlist(candidates: DataFrame, signals: DataFrame, require_bars: bool = False) -> DataFrame:
@@ -103,8 +104,7 @@ def scored_watchlist(candidates: DataFrame, signals: DataFrame, require_bars: bo
             "volatility", F.when(missing, F.raise_error(message).cast("double")).otherwise(F.col("volatility"))
         )
     rows = rows.drop("_has_bars")
-    stats = sheet_statistics_of(rows)
-    return weigh(rows, stats).select(
+    return weigh(with_sheet_statistics(rows)).select(
         "sheet_id",
         "row_no",
         "symbol",

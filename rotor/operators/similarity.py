@@ -11,14 +11,21 @@ and keeps each task bounded by ``2 * block_size`` series.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rotor.operators.indicators import with_ranges
 
+# The per-group functions below run in Python workers; ship them by value so
+# workers need not have this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOCK_SIZE = 64
 # Reported pairs of the approximate search: enough shared days and a high
 # correlation.
