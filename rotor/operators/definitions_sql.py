@@ -307,6 +307,224 @@ SELECT account_id, count(*) AS n_orders,
 FROM a GROUP BY account_id
 """
 
+
+REVISED_BARS_SQL = """
+WITH v AS (
+  SELECT symbol, trade_date, open, high, low, close, volume, min(fetched_at) AS v_first, max(fetched_at) AS v_last
+  FROM price_bars GROUP BY ALL)
+SELECT symbol, trade_date, count(*) AS n_versions,
+       min(v_first) AS first_fetched_at, arg_min_null(close, v_first) AS first_close,
+       max(v_last) AS last_fetched_at, arg_max_null(close, v_last) AS last_close
+FROM v GROUP BY symbol, trade_date HAVING count(*) > 1
+"""
+
+# Balance replies once per (account, fetch): each object's values in payload
+# order, and whether the reply is well-formed (19 objects of six fields, five
+# integer texts and one decimal text).
+BALANCE_OBJECTS = r"""
+once AS (SELECT account_id, fetched_at, any_value(body) AS body FROM balance_replies GROUP BY ALL),
+parsed AS (
+  SELECT account_id, fetched_at,
+         from_json(json_extract(CASE WHEN json_valid(body) THEN body END, '$.output1'), '["JSON"]') AS objs
+  FROM once),
+objects AS (
+  SELECT account_id, fetched_at, len(objs) AS n_objs,
+         unnest(generate_series(0, len(objs) - 1)) AS class_pos, unnest(objs) AS obj
+  FROM parsed WHERE objs IS NOT NULL AND len(objs) > 0),
+vals AS (
+  SELECT *, [json_extract_string(obj, '$."' || k || '"') FOR k IN json_keys(obj)] AS v FROM objects),
+checked AS (
+  SELECT *, coalesce(len(v) = 6
+            AND regexp_full_match(v[1], '-?[0-9]+') AND regexp_full_match(v[2], '-?[0-9]+')
+            AND regexp_full_match(v[3], '-?[0-9]+') AND regexp_full_match(v[4], '-?[0-9]+')
+            AND regexp_full_match(v[5], '-?[0-9]+') AND regexp_full_match(v[6], '-?[0-9]+(\.[0-9]+)?'), false) AS ok
+  FROM vals),
+good AS (
+  SELECT account_id, fetched_at FROM checked GROUP BY ALL
+  HAVING bool_and(ok) AND any_value(n_objs) = 19),
+assets AS (
+  SELECT c.account_id, c.fetched_at, CAST(c.class_pos AS INTEGER) AS class_pos,
+         CAST(v[1] AS BIGINT) AS cost, CAST(v[2] AS BIGINT) AS valuation, CAST(v[3] AS BIGINT) AS pnl,
+         CAST(v[4] AS BIGINT) AS loan, CAST(v[5] AS BIGINT) AS net_assets, CAST(v[6] AS DOUBLE) AS share_pct
+  FROM checked c JOIN good USING (account_id, fetched_at) WHERE c.class_pos < 18),
+totals AS (
+  SELECT account_id, fetched_at, CAST(sum(valuation) AS BIGINT) AS total,
+         CAST(sum(valuation) FILTER (WHERE class_pos = 16) AS BIGINT) AS cash,
+         CAST(sum(valuation) FILTER (WHERE class_pos = 6) AS BIGINT) AS repo,
+         CAST(sum(valuation) FILTER (WHERE class_pos <> 2) AS BIGINT) AS budget
+  FROM assets GROUP BY ALL),
+newest AS (SELECT account_id, max(fetched_at) AS fetched_at FROM balance_replies GROUP BY ALL),
+newest_totals AS (SELECT t.* FROM totals t JOIN newest USING (account_id, fetched_at))"""
+
+PARSE_ACCOUNT_ASSETS_SQL = f"""
+WITH {BALANCE_OBJECTS}
+SELECT * FROM assets
+"""
+
+ACCOUNT_SUMMARY_SQL = f"""
+WITH {BALANCE_OBJECTS}
+SELECT account_id, fetched_at, total, cash, repo FROM newest_totals
+"""
+
+TRADABLE_BUDGET_SQL = f"""
+WITH {BALANCE_OBJECTS}
+SELECT account_id, fetched_at, budget FROM newest_totals
+"""
+
+ACCOUNT_VALUATION_HISTORY_SQL = f"""
+WITH {BALANCE_OBJECTS}
+SELECT account_id, fetched_at, total, cash, budget,
+       total - lag(total) OVER (PARTITION BY account_id ORDER BY fetched_at) AS total_change
+FROM totals
+"""
+
+# Holdings replies once per (account, fetch), with well-formedness.
+HOLDINGS = r"""
+once AS (SELECT account_id, fetched_at, any_value(body) AS body FROM position_replies GROUP BY ALL),
+parsed AS (
+  SELECT account_id, fetched_at,
+         from_json(json_extract(CASE WHEN json_valid(body) THEN body END, '$.output1'), '["JSON"]') AS items
+  FROM once),
+flat AS (
+  SELECT account_id, fetched_at, unnest(items) AS item FROM parsed WHERE items IS NOT NULL),
+fields AS (
+  SELECT account_id, fetched_at,
+         json_extract_string(item, '$.pdno') AS symbol, json_extract_string(item, '$.prdt_name') AS name,
+         json_extract_string(item, '$.hldg_qty') AS q, json_extract_string(item, '$.evlu_pfls_rt') AS p
+  FROM flat),
+bad AS (
+  SELECT DISTINCT account_id, fetched_at FROM fields
+  WHERE NOT coalesce(symbol IS NOT NULL AND name IS NOT NULL AND regexp_full_match(q, '-?[0-9]+')
+                     AND regexp_full_match(p, '-?[0-9]+(\.[0-9]+)?'), false)),
+readable AS (
+  SELECT account_id, fetched_at FROM parsed WHERE items IS NOT NULL
+  EXCEPT SELECT account_id, fetched_at FROM bad),
+positions AS (
+  SELECT f.account_id, f.fetched_at, f.symbol, f.name, CAST(f.q AS BIGINT) AS qty, CAST(f.p AS DOUBLE) AS pnl_pct
+  FROM fields f JOIN readable USING (account_id, fetched_at)),
+newest AS (SELECT account_id, max(fetched_at) AS fetched_at FROM position_replies GROUP BY ALL)"""
+
+PARSE_HOLDINGS_SQL = f"""
+WITH {HOLDINGS}
+SELECT * FROM positions
+"""
+
+OPEN_POSITIONS_SQL = f"""
+WITH {HOLDINGS}
+SELECT p.account_id, p.symbol, p.name, p.qty, p.pnl_pct
+FROM positions p JOIN newest USING (account_id, fetched_at) WHERE p.qty > 0
+"""
+
+# Listing items with their completeness flag.
+LISTING_ITEMS = """
+snaps AS (
+  SELECT snapshot_id, taken_at,
+         from_json(json_extract(body, '$.result.etfItemList'), '["JSON"]') AS items FROM listing_snapshots),
+flat AS (
+  SELECT snapshot_id, taken_at, unnest(generate_series(0, len(items) - 1)) AS item_pos, unnest(items) AS item
+  FROM snaps WHERE len(items) > 0),
+keyed AS (SELECT snapshot_id, count(DISTINCT k) AS n_keys FROM (SELECT snapshot_id, unnest(json_keys(item)) AS k FROM flat) GROUP BY ALL),
+items AS (
+  SELECT f.snapshot_id, CAST(f.item_pos AS INTEGER) AS item_pos,
+         json_extract_string(item, '$.itemcode') AS symbol,
+         TRY_CAST(json_extract_string(item, '$.etfTabCode') AS INTEGER) AS tab_code,
+         json_extract_string(item, '$.itemname') AS name,
+         TRY_CAST(json_extract_string(item, '$.amonut') AS BIGINT) AS traded_value,
+         TRY_CAST(json_extract_string(item, '$.quant') AS BIGINT) AS volume,
+         TRY_CAST(json_extract_string(item, '$.marketSum') AS BIGINT) AS market_cap,
+         len(json_keys(item)) = k.n_keys
+           AND NOT list_bool_or([json_type(item, '$."' || x || '"') = 'NULL' FOR x IN json_keys(item)]) AS complete
+  FROM flat f JOIN keyed k USING (snapshot_id)),
+complete AS (SELECT snapshot_id, item_pos, symbol, tab_code, name, volume, market_cap FROM items WHERE complete),
+tab_stats AS (
+  SELECT snapshot_id, tab_code, count(*) AS n_items, quantile_cont(market_cap, 0.5) AS median_cap,
+         avg(volume) AS mean_volume FROM complete GROUP BY ALL)"""
+
+NAME_OK = """(coalesce((name LIKE '%KODEX%' OR name LIKE '%TIGER%')
+  AND NOT (contains(name, '배당') OR contains(name, '은행') OR contains(name, '리츠') OR contains(name, '소재')
+        OR contains(name, '글로벌') OR contains(name, '차이나') OR contains(name, '인도') OR contains(name, '일본')
+        OR contains(name, '닥100') OR contains(name, 'P500') OR contains(name, '액티브') OR contains(name, '(합성)')
+        OR contains(name, '선물') OR contains(name, '(H)') OR contains(name, '레버리지') OR contains(name, '2X')), false))"""
+
+CODE_OK = """(coalesce(contains(symbol, '465350') OR contains(symbol, '304660') OR contains(symbol, '385560')
+  OR contains(symbol, '411060') OR contains(symbol, '114800') OR contains(symbol, '251340')
+  OR contains(symbol, '069500') OR contains(symbol, '229200') OR contains(symbol, '379800')
+  OR contains(symbol, '379810'), false))"""
+
+PARSE_LISTING_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT * FROM items
+"""
+
+DROP_INCOMPLETE_LISTING_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT * FROM complete
+"""
+
+SCREEN_NAMES_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT snapshot_id, item_pos, symbol, name FROM items WHERE {NAME_OK}
+"""
+
+ALLOW_LISTED_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT snapshot_id, item_pos, symbol, name FROM complete WHERE {CODE_OK}
+"""
+
+LISTING_TAB_STATS_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT * FROM tab_stats
+"""
+
+SCREEN_LIQUIDITY_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT c.snapshot_id, c.item_pos, c.symbol, c.tab_code, c.market_cap, c.volume, t.median_cap, t.mean_volume
+FROM complete c JOIN tab_stats t USING (snapshot_id, tab_code)
+WHERE c.tab_code IN (2, 4) AND c.market_cap >= t.median_cap AND c.volume >= t.mean_volume
+"""
+
+SELECT_UNIVERSE_SQL = f"""
+WITH {LISTING_ITEMS}
+SELECT c.snapshot_id, c.symbol, c.name
+FROM complete c JOIN tab_stats t USING (snapshot_id, tab_code)
+WHERE ({NAME_OK.replace("name", "c.name")} AND c.tab_code IN (2, 4)
+       AND c.market_cap >= t.median_cap AND c.volume >= t.mean_volume)
+   OR {CODE_OK.replace("symbol", "c.symbol")}
+"""
+
+# Daily true range of every clean bar, nulls dropped.
+RANGE_SERIES = f"""
+{CLEAN_BARS},
+tr AS (
+  SELECT symbol, trade_date, greatest(high, prev) - least(low, prev) AS value
+  FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM clean)),
+series AS (SELECT * FROM tr WHERE value IS NOT NULL)"""
+
+PAIR_CORR = """CASE WHEN count(*) < 2 OR max(a.value) = min(a.value) OR max(b.value) = min(b.value) THEN NULL
+            ELSE greatest(-1.0, least(1.0, corr(a.value, b.value))) END"""
+
+UNIVERSE_CORRELATION_SQL = f"""
+WITH {RANGE_SERIES}
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_obs, {PAIR_CORR} AS corr
+FROM series a JOIN series b ON a.trade_date = b.trade_date AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH {RANGE_SERIES},
+cand AS ({READ_WATCHLIST_SQL}),
+members AS (SELECT DISTINCT sheet_id, symbol FROM cand WHERE symbol IS NOT NULL),
+grid AS (SELECT a.sheet_id, a.symbol AS symbol_a, b.symbol AS symbol_b
+         FROM members a JOIN members b USING (sheet_id)),
+stats AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_obs, {PAIR_CORR} AS corr
+  FROM series a JOIN series b ON a.trade_date = b.trade_date
+  WHERE a.symbol IN (SELECT symbol FROM members) AND b.symbol IN (SELECT symbol FROM members)
+  GROUP BY a.symbol, b.symbol)
+SELECT g.sheet_id, g.symbol_a, g.symbol_b, coalesce(s.n_obs, 0) AS n_obs, s.corr
+FROM grid g LEFT JOIN stats s USING (symbol_a, symbol_b)
+"""
+
 SQL_DEFINITIONS = {
     "true_range": TRUE_RANGE_SQL,
     "upside_range": UPSIDE_RANGE_SQL,
@@ -336,4 +554,20 @@ SQL_DEFINITIONS = {
     "unpriced_candidates": UNPRICED_CANDIDATES_SQL,
     "parse_order_acks": PARSE_ORDER_ACKS_SQL,
     "order_ack_summary": ORDER_ACK_SUMMARY_SQL,
+    "revised_bars": REVISED_BARS_SQL,
+    "parse_account_assets": PARSE_ACCOUNT_ASSETS_SQL,
+    "account_summary": ACCOUNT_SUMMARY_SQL,
+    "tradable_budget": TRADABLE_BUDGET_SQL,
+    "account_valuation_history": ACCOUNT_VALUATION_HISTORY_SQL,
+    "parse_holdings": PARSE_HOLDINGS_SQL,
+    "open_positions": OPEN_POSITIONS_SQL,
+    "parse_listing": PARSE_LISTING_SQL,
+    "drop_incomplete_listing": DROP_INCOMPLETE_LISTING_SQL,
+    "screen_names": SCREEN_NAMES_SQL,
+    "allow_listed": ALLOW_LISTED_SQL,
+    "listing_tab_stats": LISTING_TAB_STATS_SQL,
+    "screen_liquidity": SCREEN_LIQUIDITY_SQL,
+    "select_universe": SELECT_UNIVERSE_SQL,
+    "universe_correlation": UNIVERSE_CORRELATION_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
 }
