@@ -322,39 +322,39 @@ FROM v GROUP BY symbol, trade_date HAVING count(*) > 1
 # order, and whether the reply is well-formed (19 objects of six fields, five
 # integer texts and one decimal text).
 BALANCE_OBJECTS = r"""
-once AS (SELECT account_id, fetched_at, any_value(body) AS body FROM balance_replies GROUP BY ALL),
-parsed AS (
+b_once AS (SELECT account_id, fetched_at, any_value(body) AS body FROM balance_replies GROUP BY ALL),
+b_parsed AS (
   SELECT account_id, fetched_at,
          from_json(json_extract(CASE WHEN json_valid(body) THEN body END, '$.output1'), '["JSON"]') AS objs
-  FROM once),
-objects AS (
+  FROM b_once),
+b_objects AS (
   SELECT account_id, fetched_at, len(objs) AS n_objs,
          unnest(generate_series(0, len(objs) - 1)) AS class_pos, unnest(objs) AS obj
-  FROM parsed WHERE objs IS NOT NULL AND len(objs) > 0),
-vals AS (
-  SELECT *, [json_extract_string(obj, '$."' || k || '"') FOR k IN json_keys(obj)] AS v FROM objects),
-checked AS (
+  FROM b_parsed WHERE objs IS NOT NULL AND len(objs) > 0),
+b_vals AS (
+  SELECT *, [json_extract_string(obj, '$."' || k || '"') FOR k IN json_keys(obj)] AS v FROM b_objects),
+b_checked AS (
   SELECT *, coalesce(len(v) = 6
             AND regexp_full_match(v[1], '-?[0-9]+') AND regexp_full_match(v[2], '-?[0-9]+')
             AND regexp_full_match(v[3], '-?[0-9]+') AND regexp_full_match(v[4], '-?[0-9]+')
             AND regexp_full_match(v[5], '-?[0-9]+') AND regexp_full_match(v[6], '-?[0-9]+(\.[0-9]+)?'), false) AS ok
-  FROM vals),
-good AS (
-  SELECT account_id, fetched_at FROM checked GROUP BY ALL
+  FROM b_vals),
+b_good AS (
+  SELECT account_id, fetched_at FROM b_checked GROUP BY ALL
   HAVING bool_and(ok) AND any_value(n_objs) = 19),
 assets AS (
   SELECT c.account_id, c.fetched_at, CAST(c.class_pos AS INTEGER) AS class_pos,
          CAST(v[1] AS BIGINT) AS cost, CAST(v[2] AS BIGINT) AS valuation, CAST(v[3] AS BIGINT) AS pnl,
          CAST(v[4] AS BIGINT) AS loan, CAST(v[5] AS BIGINT) AS net_assets, CAST(v[6] AS DOUBLE) AS share_pct
-  FROM checked c JOIN good USING (account_id, fetched_at) WHERE c.class_pos < 18),
+  FROM b_checked c JOIN b_good USING (account_id, fetched_at) WHERE c.class_pos < 18),
 totals AS (
   SELECT account_id, fetched_at, CAST(sum(valuation) AS BIGINT) AS total,
          CAST(sum(valuation) FILTER (WHERE class_pos = 16) AS BIGINT) AS cash,
          CAST(sum(valuation) FILTER (WHERE class_pos = 6) AS BIGINT) AS repo,
          CAST(sum(valuation) FILTER (WHERE class_pos <> 2) AS BIGINT) AS budget
   FROM assets GROUP BY ALL),
-newest AS (SELECT account_id, max(fetched_at) AS fetched_at FROM balance_replies GROUP BY ALL),
-newest_totals AS (SELECT t.* FROM totals t JOIN newest USING (account_id, fetched_at))"""
+b_newest AS (SELECT account_id, max(fetched_at) AS fetched_at FROM balance_replies GROUP BY ALL),
+newest_totals AS (SELECT t.* FROM totals t JOIN b_newest USING (account_id, fetched_at))"""
 
 PARSE_ACCOUNT_ASSETS_SQL = f"""
 WITH {BALANCE_OBJECTS}
@@ -380,29 +380,29 @@ FROM totals
 
 # Holdings replies once per (account, fetch), with well-formedness.
 HOLDINGS = r"""
-once AS (SELECT account_id, fetched_at, any_value(body) AS body FROM position_replies GROUP BY ALL),
-parsed AS (
+h_once AS (SELECT account_id, fetched_at, any_value(body) AS body FROM position_replies GROUP BY ALL),
+h_parsed AS (
   SELECT account_id, fetched_at,
          from_json(json_extract(CASE WHEN json_valid(body) THEN body END, '$.output1'), '["JSON"]') AS items
-  FROM once),
-flat AS (
-  SELECT account_id, fetched_at, unnest(items) AS item FROM parsed WHERE items IS NOT NULL),
-fields AS (
+  FROM h_once),
+h_flat AS (
+  SELECT account_id, fetched_at, unnest(items) AS item FROM h_parsed WHERE items IS NOT NULL),
+h_fields AS (
   SELECT account_id, fetched_at,
          json_extract_string(item, '$.pdno') AS symbol, json_extract_string(item, '$.prdt_name') AS name,
          json_extract_string(item, '$.hldg_qty') AS q, json_extract_string(item, '$.evlu_pfls_rt') AS p
-  FROM flat),
-bad AS (
-  SELECT DISTINCT account_id, fetched_at FROM fields
+  FROM h_flat),
+h_bad AS (
+  SELECT DISTINCT account_id, fetched_at FROM h_fields
   WHERE NOT coalesce(symbol IS NOT NULL AND name IS NOT NULL AND regexp_full_match(q, '-?[0-9]+')
                      AND regexp_full_match(p, '-?[0-9]+(\.[0-9]+)?'), false)),
-readable AS (
-  SELECT account_id, fetched_at FROM parsed WHERE items IS NOT NULL
-  EXCEPT SELECT account_id, fetched_at FROM bad),
+h_readable AS (
+  SELECT account_id, fetched_at FROM h_parsed WHERE items IS NOT NULL
+  EXCEPT SELECT account_id, fetched_at FROM h_bad),
 positions AS (
   SELECT f.account_id, f.fetched_at, f.symbol, f.name, CAST(f.q AS BIGINT) AS qty, CAST(f.p AS DOUBLE) AS pnl_pct
-  FROM fields f JOIN readable USING (account_id, fetched_at)),
-newest AS (SELECT account_id, max(fetched_at) AS fetched_at FROM position_replies GROUP BY ALL)"""
+  FROM h_fields f JOIN h_readable USING (account_id, fetched_at)),
+h_newest AS (SELECT account_id, max(fetched_at) AS fetched_at FROM position_replies GROUP BY ALL)"""
 
 PARSE_HOLDINGS_SQL = f"""
 WITH {HOLDINGS}
@@ -412,7 +412,7 @@ SELECT * FROM positions
 OPEN_POSITIONS_SQL = f"""
 WITH {HOLDINGS}
 SELECT p.account_id, p.symbol, p.name, p.qty, p.pnl_pct
-FROM positions p JOIN newest USING (account_id, fetched_at) WHERE p.qty > 0
+FROM positions p JOIN h_newest USING (account_id, fetched_at) WHERE p.qty > 0
 """
 
 # Listing items with their completeness flag.
@@ -525,6 +525,89 @@ SELECT g.sheet_id, g.symbol_a, g.symbol_b, coalesce(s.n_obs, 0) AS n_obs, s.corr
 FROM grid g LEFT JOIN stats s USING (symbol_a, symbol_b)
 """
 
+
+TARGET_ROWS = f"""
+{SCORED_ROWS},
+target AS (
+  SELECT sheet_id, category, row_no, symbol, name, score, weight FROM scored
+  WHERE score > 0 AND category IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sheet_id, category ORDER BY score DESC, row_no) = 1)"""
+
+# Accounts with a readable newest holdings reply, their held positions, and
+# the accounts that also have a well-formed newest balance reply.
+ACCOUNT_SIDE = f"""
+{BALANCE_OBJECTS},
+{HOLDINGS},
+h_ok AS (SELECT account_id FROM h_newest JOIN h_readable USING (account_id, fetched_at)),
+held AS (SELECT p.account_id, p.symbol, p.name, p.qty FROM positions p JOIN h_newest USING (account_id, fetched_at)
+         WHERE p.qty > 0),
+acc_h AS (SELECT a.account_id, a.sheet_id FROM accounts a JOIN h_ok USING (account_id)),
+acc AS (SELECT a.account_id, a.sheet_id, t.budget FROM acc_h a JOIN newest_totals t USING (account_id)),
+px AS (
+  SELECT symbol, arg_max_null(close, trade_date) AS price, max(trade_date) AS price_date FROM clean
+  WHERE trade_date <= {AS_OF} AND trade_date >= CAST({AS_OF} - INTERVAL 1 YEAR AS DATE) GROUP BY symbol)"""
+
+EXIT_POSITIONS_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}
+SELECT h.account_id, h.symbol, h.name, h.qty FROM held h JOIN acc_h a USING (account_id)
+WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.sheet_id = a.sheet_id AND t.symbol = h.symbol AND t.weight IS NOT NULL)
+"""
+
+ENTRIES = """
+entries AS (
+  SELECT a.account_id, t.category, t.symbol, t.name, t.weight FROM acc_h a JOIN target t USING (sheet_id)
+  WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.account_id = a.account_id AND h.symbol = t.symbol)),
+priced AS (SELECT e.*, px.price, px.price_date FROM entries e LEFT JOIN px USING (symbol)),
+sized AS (
+  SELECT p.account_id, p.category, p.symbol, b.budget,
+         CAST(trunc(p.weight * b.budget) AS BIGINT) AS amount, p.price,
+         CAST(floor(CAST(trunc(p.weight * b.budget) AS BIGINT) / nullif(p.price, 0)) AS BIGINT) AS qty
+  FROM priced p JOIN newest_totals b USING (account_id)),
+sized_status AS (
+  SELECT *, CASE WHEN qty IS NULL THEN 'unsized' WHEN qty = 0 THEN 'zero_qty' ELSE 'ready' END AS status FROM sized)"""
+
+ENTER_POSITIONS_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}
+SELECT account_id, category, symbol, name, weight FROM entries
+"""
+
+PRICE_ENTRIES_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}
+SELECT account_id, category, symbol, weight, price, price_date FROM priced
+"""
+
+SIZE_BUYS_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}
+SELECT account_id, category, symbol, budget, amount, price, qty, status FROM sized_status
+"""
+
+ORDERS = """
+orders AS (
+  SELECT account_id,
+         CAST(row_number() OVER (PARTITION BY account_id ORDER BY side_no, ord, symbol) AS INTEGER) AS seq,
+         side, symbol, category, qty, amount, price, status
+  FROM (
+    SELECT h.account_id, 'SELL' AS side, h.symbol, CAST(NULL AS VARCHAR) AS category, h.qty,
+           CAST(NULL AS BIGINT) AS amount, CAST(NULL AS DOUBLE) AS price, 'ready' AS status, 0 AS side_no, h.symbol AS ord
+    FROM held h JOIN acc a USING (account_id)
+    WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.sheet_id = a.sheet_id AND t.symbol = h.symbol AND t.weight IS NOT NULL)
+    UNION ALL
+    SELECT s.account_id, 'BUY', s.symbol, s.category, s.qty, s.amount, s.price, s.status, 1, s.category
+    FROM sized_status s JOIN acc a USING (account_id)))"""
+
+REBALANCE_ORDERS_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}, {ORDERS}
+SELECT * FROM orders
+"""
+
+ORDER_RECORDS_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}, {ORDERS}
+SELECT account_id, seq, CASE WHEN side = 'SELL' THEN 'TTTC0801U' ELSE 'TTTC0802U' END AS tr_id,
+       '{{"CANO":"' || account_id || '","PDNO":"' || symbol || '","ACNT_PRDT_CD":"01","ORD_DVSN":"01","ORD_QTY":"'
+         || CAST(qty AS VARCHAR) || '","ORD_UNPR":"0"}}' AS record
+FROM orders WHERE status = 'ready'
+"""
+
 SQL_DEFINITIONS = {
     "true_range": TRUE_RANGE_SQL,
     "upside_range": UPSIDE_RANGE_SQL,
@@ -570,4 +653,11 @@ SQL_DEFINITIONS = {
     "select_universe": SELECT_UNIVERSE_SQL,
     "universe_correlation": UNIVERSE_CORRELATION_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "exit_positions": EXIT_POSITIONS_SQL,
+    "enter_positions": ENTER_POSITIONS_SQL,
+    "price_entries": PRICE_ENTRIES_SQL,
+    "size_buys": SIZE_BUYS_SQL,
+    "rebalance_orders": REBALANCE_ORDERS_SQL,
+    "rotation_run": REBALANCE_ORDERS_SQL,
+    "order_records": ORDER_RECORDS_SQL,
 }
