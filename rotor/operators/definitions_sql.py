@@ -608,6 +608,110 @@ SELECT account_id, seq, CASE WHEN side = 'SELL' THEN 'TTTC0801U' ELSE 'TTTC0802U
 FROM orders WHERE status = 'ready'
 """
 
+
+# Quote replies once per (symbol, fetch), decoded as lists of texts.
+QUOTE_ROWS = r"""
+q_once AS (SELECT symbol, fetched_at, any_value(body) AS body FROM quote_replies GROUP BY ALL),
+q_text AS (
+  SELECT symbol, fetched_at,
+         replace(regexp_replace(regexp_replace(body, '[\t\n]', '', 'g'), ',(\]\s*)$', '\1'), chr(39), '"') AS j
+  FROM q_once),
+q_lists AS (
+  SELECT symbol, fetched_at, CASE WHEN json_valid(j) THEN from_json(j, '[["VARCHAR"]]') END AS rows FROM q_text),
+q_checked AS (
+  SELECT symbol, fetched_at, rows, rows[1] AS header,
+         CASE WHEN rows IS NULL OR rows[1] IS NULL THEN 'unreadable'
+              WHEN list_position(rows[1], '날짜') IS NULL OR list_position(rows[1], '고가') IS NULL
+                OR list_position(rows[1], '저가') IS NULL OR list_position(rows[1], '종가') IS NULL THEN 'missing_label'
+              WHEN len(rows) < 2 THEN 'no_day_rows' END AS reason
+  FROM q_lists),
+q_days AS (
+  SELECT symbol, fetched_at, header, unnest(rows[2:]) AS day, unnest(generate_series(2, len(rows))) AS pos
+  FROM q_checked WHERE reason IS NULL),
+q_typed AS (
+  SELECT symbol, fetched_at, pos,
+         CAST(try_strptime(day[list_position(header, '날짜')], '%Y%m%d') AS DATE) AS trade_date,
+         TRY_CAST(day[list_position(header, '시가')] AS DOUBLE) AS open,
+         TRY_CAST(day[list_position(header, '고가')] AS DOUBLE) AS high,
+         TRY_CAST(day[list_position(header, '저가')] AS DOUBLE) AS low,
+         TRY_CAST(day[list_position(header, '종가')] AS DOUBLE) AS close,
+         CAST(TRY_CAST(day[list_position(header, '거래량')] AS DOUBLE) AS BIGINT) AS volume
+  FROM q_days),
+quote_rows AS (
+  SELECT symbol, fetched_at, trade_date, open, high, low, close, volume FROM q_typed WHERE trade_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, fetched_at, trade_date ORDER BY pos DESC) = 1)"""
+
+PARSE_QUOTE_REPLIES_SQL = f"""
+WITH {QUOTE_ROWS}
+SELECT * FROM quote_rows
+"""
+
+QUOTE_BAR_MISMATCHES_SQL = f"""
+WITH {QUOTE_ROWS}, {CLEAN_BARS}
+SELECT q.symbol, q.fetched_at, q.trade_date,
+       list_filter(['close', 'high', 'low'], lambda f: (f = 'close' AND q.close IS DISTINCT FROM c.close)
+                                                  OR (f = 'high' AND q.high IS DISTINCT FROM c.high)
+                                                  OR (f = 'low' AND q.low IS DISTINCT FROM c.low)) AS fields,
+       q.close AS quote_close, c.close AS bar_close
+FROM quote_rows q JOIN clean c USING (symbol, trade_date)
+WHERE q.close IS DISTINCT FROM c.close OR q.high IS DISTINCT FROM c.high OR q.low IS DISTINCT FROM c.low
+"""
+
+MERGE_QUOTE_BARS_SQL = f"""
+WITH {QUOTE_ROWS},
+both_sources AS (
+  SELECT symbol, trade_date, open, high, low, close, volume, fetched_at, 'bars' AS source, 1 AS rank FROM price_bars
+  UNION ALL
+  SELECT symbol, trade_date, open, high, low, close, volume, fetched_at, 'quote', 0 FROM quote_rows)
+SELECT symbol, trade_date, open, high, low, close, volume, fetched_at, source FROM both_sources
+WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0 AND NOT (high IS NOT NULL AND low IS NOT NULL AND high < low)
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fetched_at DESC, rank DESC) = 1
+"""
+
+REPLY_QUARANTINE_SQL = f"""
+WITH {QUOTE_ROWS}, {BALANCE_OBJECTS}, {HOLDINGS},
+b_reason AS (
+  SELECT p.account_id, p.fetched_at,
+         CASE WHEN p.objs IS NULL THEN 'unreadable'
+              WHEN len(p.objs) <> 19 THEN 'objects=' || CAST(len(p.objs) AS VARCHAR)
+              WHEN EXISTS (SELECT 1 FROM b_good g WHERE g.account_id = p.account_id AND g.fetched_at = p.fetched_at)
+              THEN NULL
+              ELSE 'bad_fields' END AS reason
+  FROM b_parsed p),
+h_reason AS (
+  SELECT p.account_id, p.fetched_at,
+         CASE WHEN p.items IS NULL THEN 'unreadable'
+              WHEN EXISTS (SELECT 1 FROM h_bad b WHERE b.account_id = p.account_id AND b.fetched_at = p.fetched_at)
+              THEN 'bad_position' END AS reason
+  FROM h_parsed p),
+o_once AS (SELECT order_id, any_value(account_id) AS account_id, any_value(sent_at) AS sent_at, any_value(body) AS body
+           FROM order_replies GROUP BY order_id)
+SELECT 'quote_replies' AS source, CAST(NULL AS VARCHAR) AS account_id, symbol, fetched_at AS reply_at, reason
+FROM q_checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'balance_replies', account_id, NULL, fetched_at, reason FROM b_reason WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'position_replies', account_id, NULL, fetched_at, reason FROM h_reason WHERE reason IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'order_replies', account_id, NULL, sent_at, 'not_json' FROM o_once WHERE NOT json_valid(body)
+"""
+
+HOLDINGS_DRIFT_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE},
+tw AS (SELECT a.account_id, t.symbol, coalesce(sum(t.weight), 0.0) AS target_weight
+       FROM acc_h a JOIN target t USING (sheet_id) GROUP BY ALL),
+hq AS (SELECT h.account_id, h.symbol, sum(h.qty) AS qty FROM held h JOIN acc_h USING (account_id) GROUP BY ALL),
+latest AS (SELECT symbol, arg_max_null(close, trade_date) AS close FROM clean WHERE trade_date <= {AS_OF} GROUP BY symbol),
+drift AS (
+  SELECT coalesce(hq.account_id, tw.account_id) AS account_id, coalesce(hq.symbol, tw.symbol) AS symbol,
+         CAST(coalesce(hq.qty, 0) AS BIGINT) AS qty, coalesce(tw.target_weight, 0.0) AS target_weight
+  FROM hq FULL JOIN tw USING (account_id, symbol))
+SELECT d.account_id, d.symbol, d.qty, l.close, d.qty * l.close AS held_value, b.budget,
+       d.qty * l.close / nullif(CAST(b.budget AS DOUBLE), 0) AS held_weight, d.target_weight,
+       d.qty * l.close / nullif(CAST(b.budget AS DOUBLE), 0) - d.target_weight AS drift
+FROM drift d LEFT JOIN latest l USING (symbol) LEFT JOIN newest_totals b USING (account_id)
+"""
+
 SQL_DEFINITIONS = {
     "true_range": TRUE_RANGE_SQL,
     "upside_range": UPSIDE_RANGE_SQL,
@@ -660,4 +764,9 @@ SQL_DEFINITIONS = {
     "rebalance_orders": REBALANCE_ORDERS_SQL,
     "rotation_run": REBALANCE_ORDERS_SQL,
     "order_records": ORDER_RECORDS_SQL,
+    "parse_quote_replies": PARSE_QUOTE_REPLIES_SQL,
+    "quote_bar_mismatches": QUOTE_BAR_MISMATCHES_SQL,
+    "merge_quote_bars": MERGE_QUOTE_BARS_SQL,
+    "reply_quarantine": REPLY_QUARANTINE_SQL,
+    "holdings_drift": HOLDINGS_DRIFT_SQL,
 }
