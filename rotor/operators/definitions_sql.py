@@ -712,6 +712,156 @@ SELECT d.account_id, d.symbol, d.qty, l.close, d.qty * l.close AS held_value, b.
 FROM drift d LEFT JOIN latest l USING (symbol) LEFT JOIN newest_totals b USING (account_id)
 """
 
+
+BAR_QUARANTINE_SQL = """
+SELECT symbol, trade_date, open, high, low, close, volume, fetched_at,
+       CASE WHEN close IS NULL THEN 'null_close' WHEN isnan(close) THEN 'nan_close'
+            WHEN close <= 0 THEN 'nonpositive_close' ELSE 'high_below_low' END AS reason
+FROM price_bars
+WHERE close IS NULL OR isnan(close) OR close <= 0 OR (high IS NOT NULL AND low IS NOT NULL AND high < low)
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date, fetched_at ORDER BY fetched_at) = 1
+"""
+
+UNIVERSE = f"""
+{LISTING_ITEMS},
+universe AS ({SELECT_UNIVERSE_SQL})"""
+
+UNIVERSE_CHANGES_SQL = f"""
+WITH {UNIVERSE},
+seq AS (SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY taken_at, snapshot_id) AS prev_snapshot_id
+        FROM listing_snapshots),
+members AS (SELECT DISTINCT snapshot_id, symbol FROM universe),
+now AS (SELECT s.snapshot_id, s.prev_snapshot_id, m.symbol FROM seq s JOIN members m USING (snapshot_id)
+        WHERE s.prev_snapshot_id IS NOT NULL),
+before AS (SELECT s.snapshot_id, s.prev_snapshot_id, m.symbol FROM seq s JOIN members m ON m.snapshot_id = s.prev_snapshot_id)
+SELECT snapshot_id, prev_snapshot_id, symbol, 'added' AS change FROM (SELECT * FROM now EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT snapshot_id, prev_snapshot_id, symbol, 'removed' FROM (SELECT * FROM before EXCEPT SELECT * FROM now)
+"""
+
+WATCHLIST_SCREEN_GAPS_SQL = f"""
+WITH {UNIVERSE},
+newest AS (SELECT snapshot_id FROM listing_snapshots ORDER BY taken_at DESC, snapshot_id DESC LIMIT 1),
+cand AS ({READ_WATCHLIST_SQL})
+SELECT c.sheet_id, c.row_no, c.symbol,
+       c.symbol IN (SELECT symbol FROM items WHERE snapshot_id = (SELECT snapshot_id FROM newest) AND symbol IS NOT NULL)
+         AS listed
+FROM cand c
+WHERE c.symbol IS NOT NULL
+  AND c.symbol NOT IN (SELECT symbol FROM universe WHERE snapshot_id = (SELECT snapshot_id FROM newest))
+"""
+
+ALIGN_SERIES_SQL = f"""
+WITH {RANGE_SERIES},
+cand AS ({READ_WATCHLIST_SQL}),
+members AS (SELECT DISTINCT sheet_id, symbol FROM cand WHERE symbol IS NOT NULL),
+s AS (SELECT m.sheet_id, x.* FROM members m JOIN series x USING (symbol))
+SELECT a.sheet_id, a.symbol AS symbol_a, b.symbol AS symbol_b, a.trade_date, a.value AS value_a, b.value AS value_b
+FROM s a JOIN s b ON a.sheet_id = b.sheet_id AND a.trade_date = b.trade_date AND a.symbol < b.symbol
+"""
+
+SKIPPED_ACCOUNTS_SQL = f"""
+WITH {BALANCE_OBJECTS}, {HOLDINGS},
+b_new AS (
+  SELECT p.account_id,
+         CASE WHEN p.objs IS NULL THEN 'balance reply unreadable'
+              WHEN len(p.objs) <> 19 THEN 'balance reply objects=' || CAST(len(p.objs) AS VARCHAR)
+              WHEN EXISTS (SELECT 1 FROM b_good g WHERE g.account_id = p.account_id AND g.fetched_at = p.fetched_at)
+              THEN NULL ELSE 'balance reply bad_fields' END AS reason
+  FROM b_parsed p JOIN b_newest USING (account_id, fetched_at)),
+h_new AS (
+  SELECT p.account_id,
+         CASE WHEN p.items IS NULL THEN 'holdings reply unreadable'
+              WHEN EXISTS (SELECT 1 FROM h_bad b WHERE b.account_id = p.account_id AND b.fetched_at = p.fetched_at)
+              THEN 'holdings reply bad_position' END AS reason
+  FROM h_parsed p JOIN h_newest USING (account_id, fetched_at))
+SELECT account_id, reason FROM (
+  SELECT a.account_id,
+         concat_ws('; ', CASE WHEN b.account_id IS NULL THEN 'no balance reply' END, b.reason,
+                         CASE WHEN h.account_id IS NULL THEN 'no holdings reply' END, h.reason) AS reason
+  FROM accounts a LEFT JOIN b_new b USING (account_id) LEFT JOIN h_new h USING (account_id))
+WHERE reason <> ''
+"""
+
+# Month ends and every symbol's signals as of each, recounting ages per date.
+MONTHLY = f"""
+{CLEAN_BARS}, {BAR_FEATURES.replace(f"WHERE trade_date <= {AS_OF}", "")},
+ends AS (SELECT max(trade_date) AS as_of FROM price_bars GROUP BY date_trunc('month', trade_date)),
+dates AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS date_no FROM ends),
+x AS (
+  SELECT e.as_of, f.symbol, f.close, f.upside_range, f.base, {SCORE} AS score,
+         row_number() OVER (PARTITION BY e.as_of, f.symbol ORDER BY f.trade_date DESC) - 1 AS age2
+  FROM ends e JOIN feat f ON f.trade_date <= e.as_of),
+msig AS (
+  SELECT as_of, symbol, max(CASE WHEN age2 = 0 THEN score END) AS score,
+         max(CASE WHEN age2 = 0 THEN close END) AS close,
+         (sum(upside_range * pow(55.0 / 56.0, age2))
+            / sum(CASE WHEN upside_range IS NOT NULL THEN pow(55.0 / 56.0, age2) END))
+           / nullif(max(CASE WHEN age2 = 0 THEN base END), 0) AS volatility
+  FROM x GROUP BY as_of, symbol),
+cand AS ({READ_WATCHLIST_SQL}),
+ncat AS (SELECT sheet_id, count(DISTINCT category) AS n_categories FROM cand GROUP BY sheet_id),
+hr AS (SELECT m.as_of, c.*, m.score, m.volatility FROM cand c JOIN msig m USING (symbol)),
+hq AS (SELECT as_of, sheet_id, quantile_cont(volatility, 0.25) AS q25 FROM hr GROUP BY ALL),
+hpen AS (
+  SELECT hr.*, hq.q25, n.n_categories,
+    CASE WHEN hr.volatility IS NULL THEN NULL
+         WHEN hq.q25 = 0 THEN CASE WHEN hr.volatility > 0 THEN 'infinity'::DOUBLE
+                                   WHEN hr.volatility < 0 THEN 1.0::DOUBLE END
+         WHEN hr.volatility / hq.q25 <= 1 THEN 1.0::DOUBLE
+         ELSE hr.volatility / hq.q25 END AS penalty
+  FROM hr JOIN hq USING (as_of, sheet_id) JOIN ncat n USING (sheet_id)),
+th AS (
+  SELECT as_of, sheet_id, category, row_no, symbol, score,
+         CASE WHEN penalty = 'infinity'::DOUBLE THEN 0.0::DOUBLE ELSE 1.0 / n_categories / penalty END AS weight
+  FROM hpen WHERE score > 0 AND category IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY as_of, sheet_id, category ORDER BY score DESC, row_no) = 1)"""
+
+TARGET_HISTORY_SQL = f"""
+WITH {MONTHLY}
+SELECT * FROM th
+"""
+
+TARGET_TURNOVER_SQL = f"""
+WITH {MONTHLY},
+w AS (SELECT th.sheet_id, d.date_no, th.symbol, coalesce(sum(th.weight), 0.0) AS w
+      FROM th JOIN dates d USING (as_of) GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(a.sheet_id, b.sheet_id) AS sheet_id, coalesce(a.date_no, b.date_no + 1) AS date_no,
+         coalesce(a.w, 0.0) AS w_now, coalesce(b.w, 0.0) AS w_before
+  FROM w a FULL JOIN w b ON a.sheet_id = b.sheet_id AND a.symbol = b.symbol AND a.date_no = b.date_no + 1),
+grid AS (
+  SELECT s.sheet_id, d.date_no, d.as_of, p.as_of AS prev_as_of
+  FROM (SELECT DISTINCT sheet_id FROM watchlist) s CROSS JOIN dates d JOIN dates p ON p.date_no = d.date_no - 1)
+SELECT g.sheet_id, g.as_of, g.prev_as_of,
+       CAST(count(p.sheet_id) FILTER (WHERE p.w_now > 0 AND NOT p.w_before > 0) AS INTEGER) AS added,
+       CAST(count(p.sheet_id) FILTER (WHERE NOT p.w_now > 0 AND p.w_before > 0) AS INTEGER) AS dropped,
+       CAST(count(p.sheet_id) FILTER (WHERE p.w_now > 0 AND p.w_before > 0) AS INTEGER) AS kept,
+       coalesce(sum(abs(p.w_now - p.w_before)), 0.0) / 2.0 AS turnover
+FROM grid g LEFT JOIN pairs p USING (sheet_id, date_no)
+GROUP BY g.sheet_id, g.as_of, g.prev_as_of
+"""
+
+TARGET_FORWARD_RETURNS_SQL = f"""
+WITH {MONTHLY},
+nxt AS (SELECT d.as_of, n.as_of AS next_as_of FROM dates d JOIN dates n ON n.date_no = d.date_no + 1)
+SELECT th.as_of, th.sheet_id, th.category, th.symbol, th.weight, nxt.next_as_of,
+       c1.close AS close_then, c2.close AS close_next,
+       c2.close / nullif(c1.close, 0) - 1 AS fwd_return,
+       th.weight * (c2.close / nullif(c1.close, 0) - 1) AS weighted
+FROM th JOIN nxt USING (as_of)
+LEFT JOIN msig c1 ON c1.as_of = th.as_of AND c1.symbol = th.symbol
+LEFT JOIN msig c2 ON c2.as_of = nxt.next_as_of AND c2.symbol = th.symbol
+"""
+
+STREAM_MOMENTUM_SCORES_SQL = f"""
+WITH {CLEAN_BARS}, {BAR_FEATURES}
+SELECT symbol, max(CASE WHEN age = 0 THEN trade_date END) AS trade_date,
+       max(CASE WHEN age = 0 THEN {SCORE} END) AS score,
+       ({_weighted("upside_range")}) / nullif(max(CASE WHEN age = 0 THEN base END), 0) AS volatility
+FROM feat GROUP BY symbol
+"""
+
 SQL_DEFINITIONS = {
     "true_range": TRUE_RANGE_SQL,
     "upside_range": UPSIDE_RANGE_SQL,
@@ -769,4 +919,18 @@ SQL_DEFINITIONS = {
     "merge_quote_bars": MERGE_QUOTE_BARS_SQL,
     "reply_quarantine": REPLY_QUARANTINE_SQL,
     "holdings_drift": HOLDINGS_DRIFT_SQL,
+    "bar_quarantine": BAR_QUARANTINE_SQL,
+    "bars_as_of": MERGE_PRICE_BARS_SQL,
+    "universe_changes": UNIVERSE_CHANGES_SQL,
+    "watchlist_screen_gaps": WATCHLIST_SCREEN_GAPS_SQL,
+    "align_series": ALIGN_SERIES_SQL,
+    "skipped_accounts": SKIPPED_ACCOUNTS_SQL,
+    "target_history": TARGET_HISTORY_SQL,
+    "target_turnover": TARGET_TURNOVER_SQL,
+    "target_forward_returns": TARGET_FORWARD_RETURNS_SQL,
+    "stream_merge_price_bars": MERGE_PRICE_BARS_SQL,
+    "stream_parse_quote_replies": PARSE_QUOTE_REPLIES_SQL,
+    "stream_order_acks": PARSE_ORDER_ACKS_SQL,
+    "stream_listing_universe": SELECT_UNIVERSE_SQL,
+    "stream_momentum_scores": STREAM_MOMENTUM_SCORES_SQL,
 }

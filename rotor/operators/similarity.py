@@ -26,7 +26,13 @@ from rotor.operators.indicators import with_ranges
 # workers need not have this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SIZE = 64
+# Symbols per block: at least MIN_BLOCK so small universes run in one task,
+# at most MAX_BLOCK so a task's two (day x symbol) matrices stay in memory, and
+# otherwise about TARGET_BLOCKS blocks per group, so each series row is copied
+# to at most that many block pairs.
+MIN_BLOCK = 64
+MAX_BLOCK = 2048
+TARGET_BLOCKS = 32
 # Reported pairs of the approximate search: enough shared days and a high
 # correlation.
 MIN_SHARED_DAYS = 60
@@ -130,10 +136,18 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["group_id", "symbol_a", "symbol_b", "n_obs", "corr"])
 
 
-def pair_correlations(series: DataFrame, members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def choose_block_size(members: DataFrame) -> int:
+    """Block size for the largest group (one scalar aggregate)."""
+    largest = members.groupBy("group_id").agg(F.count_distinct("symbol").alias("n")).agg(F.max("n")).first()[0] or 0
+    return int(min(MAX_BLOCK, max(MIN_BLOCK, -(-largest // TARGET_BLOCKS))))
+
+
+def pair_correlations(series: DataFrame, members: DataFrame, block_size: int | None = None) -> DataFrame:
     """Per group (``members``: group_id, symbol) and pair symbol_a <= symbol_b
     with at least one shared day: n_obs and Pearson correlation (null when
     n_obs < 2 or either series is constant on the shared days)."""
+    if block_size is None:
+        block_size = choose_block_size(members)
     numbered = members.select("group_id", "symbol").distinct().withColumn(
         "sym_no", F.row_number().over(Window.partitionBy("group_id").orderBy("symbol")) - 1
     )
@@ -153,7 +167,7 @@ def pair_correlations(series: DataFrame, members: DataFrame, block_size: int = B
     return rows.groupBy("group_id", "block_a", "block_b").applyInPandas(_pair_block, _PAIR_SCHEMA)
 
 
-def correlation_matrix(series: DataFrame, members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlation_matrix(series: DataFrame, members: DataFrame, block_size: int | None = None) -> DataFrame:
     """Per sheet, every ordered pair of its symbols (a = b included): n_obs and
     correlation; pairs with no shared day have n_obs 0 and a null corr."""
     groups = members.select(F.col("sheet_id").alias("group_id"), "symbol")
@@ -181,7 +195,7 @@ def correlation_matrix(series: DataFrame, members: DataFrame, block_size: int =
     )
 
 
-def universe_correlation(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def universe_correlation(series: DataFrame, block_size: int | None = None) -> DataFrame:
     """Every pair symbol_a < symbol_b of the whole table sharing a day."""
     members = series.select("symbol").distinct().withColumn("group_id", F.lit(0).cast("long"))
     return (
@@ -195,7 +209,7 @@ def approx_correlated_pairs(
     series: DataFrame,
     min_shared_days: int = MIN_SHARED_DAYS,
     min_corr: float = MIN_CORRELATION,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Pairs that move almost together: n_obs >= min_shared_days and
     correlation >= min_corr. The block computation is exact, so corr_est is
