@@ -135,10 +135,12 @@ def universe_changes(universe: DataFrame, snapshots: DataFrame) -> DataFrame:
     prev = seq.select(F.col("snapshot_id").alias("prev_snapshot_id"), (F.col("_n") + 1).alias("_n"))
     pairs = seq.join(prev, "_n").select("snapshot_id", "prev_snapshot_id")
     members = universe.select("snapshot_id", "symbol").distinct()
-    now = members.join(F.broadcast(pairs), "snapshot_id").withColumn("_now", F.lit(True))
+    # One row per snapshot, but the snapshot count is not bounded: no hint,
+    # adaptive execution turns the join into a broadcast from runtime sizes.
+    now = members.join(pairs, "snapshot_id").withColumn("_now", F.lit(True))
     before = (
         members.withColumnRenamed("snapshot_id", "prev_snapshot_id")
-        .join(F.broadcast(pairs), "prev_snapshot_id")
+        .join(pairs, "prev_snapshot_id")
         .withColumn("_before", F.lit(True))
     )
     both = now.join(before, ["snapshot_id", "prev_snapshot_id", "symbol"], "full")

@@ -55,7 +55,9 @@ def parse_listing(listing_snapshots: DataFrame) -> DataFrame:
         F.size("item").alias("_size"),
         has_null.alias("_has_null"),
     )
-    return typed.join(F.broadcast(keys), "snapshot_id").select(
+    # One row per snapshot; its count is not bounded, so adaptive execution
+    # picks broadcast or shuffle from the measured size of ``keys``.
+    return typed.join(keys, "snapshot_id").select(
         "snapshot_id",
         "item_pos",
         *[name for _, name, _ in ITEM_FIELDS],
