@@ -854,6 +854,20 @@ LEFT JOIN msig c1 ON c1.as_of = th.as_of AND c1.symbol = th.symbol
 LEFT JOIN msig c2 ON c2.as_of = nxt.next_as_of AND c2.symbol = th.symbol
 """
 
+# Per sheet and month end: summed weighted forward return of the picks, and its running product.
+SHEET_ROTATION_RETURNS_SQL = f"""
+WITH fwd AS ({TARGET_FORWARD_RETURNS_SQL}),
+per_date AS (
+  SELECT sheet_id, as_of, next_as_of, count(*) AS n_picks,
+         count(*) FILTER (WHERE fwd_return IS NULL) AS n_unpriced,
+         coalesce(sum(weight), 0.0) AS weight_used, coalesce(sum(weighted), 0.0) AS period_return
+  FROM fwd GROUP BY sheet_id, as_of, next_as_of)
+SELECT sheet_id, as_of, next_as_of, n_picks, n_unpriced, weight_used, period_return,
+       product(1.0 + period_return) OVER (PARTITION BY sheet_id ORDER BY as_of
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS growth
+FROM per_date
+"""
+
 STREAM_MOMENTUM_SCORES_SQL = f"""
 WITH {CLEAN_BARS}, {BAR_FEATURES}
 SELECT symbol, max(CASE WHEN age = 0 THEN trade_date END) AS trade_date,
@@ -928,6 +942,7 @@ SQL_DEFINITIONS = {
     "target_history": TARGET_HISTORY_SQL,
     "target_turnover": TARGET_TURNOVER_SQL,
     "target_forward_returns": TARGET_FORWARD_RETURNS_SQL,
+    "sheet_rotation_returns": SHEET_ROTATION_RETURNS_SQL,
     "stream_merge_price_bars": MERGE_PRICE_BARS_SQL,
     "stream_parse_quote_replies": PARSE_QUOTE_REPLIES_SQL,
     "stream_order_acks": PARSE_ORDER_ACKS_SQL,

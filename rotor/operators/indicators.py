@@ -40,22 +40,22 @@ def with_ranges(bars: DataFrame) -> DataFrame:
     volatility input: it measures from the larger of low and previous close, so
     a day wholly below the previous close gives 0.
     """
-    prev = F.lag("close").over(by_symbol())
-    return (
-        bars.withColumn("prev_close", prev)
-        .withColumn("true_range", F.greatest("high", "prev_close") - F.least("low", "prev_close"))
-        .withColumn("base", F.greatest("low", "prev_close"))
-        .withColumn("upside_range", F.greatest("high", "prev_close") - F.col("base"))
+    with_prev = bars.withColumn("prev_close", F.lag("close").over(by_symbol()))
+    base = F.greatest("low", "prev_close")
+    return with_prev.withColumns(
+        {
+            "true_range": F.greatest("high", "prev_close") - F.least("low", "prev_close"),
+            "base": base,
+            "upside_range": F.greatest("high", "prev_close") - base,
+        }
     )
 
 
 def with_positions(bars: DataFrame) -> DataFrame:
     """Add bar_no (1 for the oldest bar), n_bars and age (0 for the newest bar)."""
-    return (
-        bars.withColumn("bar_no", F.row_number().over(by_symbol()))
-        .withColumn("n_bars", F.count(F.lit(1)).over(_whole_symbol()))
-        .withColumn("age", (F.col("n_bars") - F.col("bar_no")).cast("int"))
-    )
+    bar_no = F.row_number().over(by_symbol())
+    n_bars = F.count(F.lit(1)).over(_whole_symbol())
+    return bars.withColumns({"bar_no": bar_no, "n_bars": n_bars, "age": (n_bars - bar_no).cast("int")})
 
 
 def with_returns(bars: DataFrame, periods=MOMENTUM_PERIODS) -> DataFrame:
@@ -68,16 +68,18 @@ def with_returns(bars: DataFrame, periods=MOMENTUM_PERIODS) -> DataFrame:
     """
     w = by_symbol()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bars.withColumn("_bar_no", F.row_number().over(w)).withColumn(
-        "_nulls", F.sum(F.when(F.col("close").isNull(), 1).otherwise(0)).over(running)
+    out = bars.withColumns(
+        {
+            "_bar_no": F.row_number().over(w),
+            "_nulls": F.sum(F.when(F.col("close").isNull(), 1).otherwise(0)).over(running),
+        }
     )
+    returns = {}
     for p in periods:
         nulls_in_frame = F.col("_nulls") - F.lag("_nulls", p, 0).over(w)
         ret = F.try_divide(F.col("close"), F.lag("close", p - 1).over(w)) - F.lit(1.0)
-        out = out.withColumn(
-            f"r{p}", F.when((F.col("_bar_no") >= p) & (nulls_in_frame == 0), ret)
-        )
-    return out.drop("_bar_no", "_nulls")
+        returns[f"r{p}"] = F.when((F.col("_bar_no") >= p) & (nulls_in_frame == 0), ret)
+    return out.withColumns(returns).drop("_bar_no", "_nulls")
 
 
 def momentum_expr(periods=MOMENTUM_PERIODS, per_period: bool = False) -> Column:

@@ -241,6 +241,11 @@ def target_forward_returns(spark, data_dir):
     return H.target_forward_returns(history, signals, ends)
 
 
+def sheet_rotation_returns(spark, data_dir):
+    """Per sheet, the month-by-month and compounded return of its rotation."""
+    return H.sheet_rotation_returns(target_forward_returns(spark, data_dir))
+
+
 # ---------------------------------------------------------------- accounts
 
 

@@ -56,6 +56,40 @@ def test_month_end_history_agrees_with_single_date_targets(spark, data_root):
         assert_same(mine, single, ["sheet_id", "category", "row_no", "symbol", "score", "weight"])
 
 
+def test_rotation_returns_compound_in_date_order(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    d = [dt.date(2024, m, 28) for m in (1, 2, 3, 4)]
+    rows = [
+        # sheet 1: two picks, then a pick without a close, then a loss and a pick without weight
+        (1, d[0], d[1], 0.5, 0.10), (1, d[0], d[1], 0.25, -0.20),
+        (1, d[1], d[2], 0.5, None),
+        (1, d[2], d[3], 1.0, -0.5), (1, d[2], d[3], None, 0.3),
+        # sheet 2: one pick only at the second date
+        (2, d[1], d[2], 0.4, 0.05),
+    ]
+    schema = "sheet_id bigint, as_of date, next_as_of date, weight double, fwd_return double"
+    forward = spark.createDataFrame(rows, schema).withColumn("weighted", F.col("weight") * F.col("fwd_return"))
+    got = H.sheet_rotation_returns(forward).toPandas()
+
+    frame = pd.DataFrame(rows, columns=["sheet_id", "as_of", "next_as_of", "weight", "fwd_return"])
+    frame["weighted"] = (frame["weight"] * frame["fwd_return"]).fillna(0.0)
+    expected = []
+    for sheet, part in frame.groupby("sheet_id"):
+        growth = 1.0
+        for (as_of, next_as_of), picks in part.groupby(["as_of", "next_as_of"], sort=True):
+            ret = picks["weighted"].sum()
+            growth *= 1.0 + ret
+            expected.append(
+                (sheet, as_of, next_as_of, len(picks), int(picks["fwd_return"].isna().sum()),
+                 picks["weight"].fillna(0.0).sum(), ret, growth)
+            )
+    expected = pd.DataFrame(expected, columns=list(got.columns))
+    assert_same(got, expected)
+
+
 def test_rotation_run_replaces_its_outputs(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     orders = run.rotation_run(spark, data_dir).toPandas()
