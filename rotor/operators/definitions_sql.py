@@ -600,6 +600,25 @@ WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}, {ORDERS}
 SELECT * FROM orders
 """
 
+# Accounts whose ready buys cost more than cash plus sells at the newest closes.
+BUY_CASH_SHORTFALL_SQL = f"""
+WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}, {ORDERS},
+last_close AS (SELECT symbol, arg_max_null(close, trade_date) AS close FROM clean
+               WHERE trade_date <= {AS_OF} GROUP BY symbol),
+per_account AS (
+  SELECT o.account_id,
+         count(*) FILTER (WHERE o.side = 'SELL') AS n_sells,
+         count(*) FILTER (WHERE o.side = 'SELL' AND c.close IS NULL) AS n_unpriced_sells,
+         coalesce(sum(o.qty * c.close) FILTER (WHERE o.side = 'SELL'), 0.0) AS sell_proceeds,
+         count(*) FILTER (WHERE o.side = 'BUY' AND o.status = 'ready') AS n_buys,
+         coalesce(sum(o.qty * o.price) FILTER (WHERE o.side = 'BUY' AND o.status = 'ready'), 0.0) AS buy_cost
+  FROM orders o LEFT JOIN last_close c USING (symbol) GROUP BY o.account_id)
+SELECT p.account_id, t.cash, p.n_sells, p.n_unpriced_sells, p.sell_proceeds, p.n_buys, p.buy_cost,
+       p.buy_cost - coalesce(t.cash, 0) - p.sell_proceeds AS shortfall
+FROM per_account p JOIN newest_totals t USING (account_id)
+WHERE p.buy_cost - coalesce(t.cash, 0) - p.sell_proceeds > 0
+"""
+
 ORDER_RECORDS_SQL = f"""
 WITH {TARGET_ROWS}, {ACCOUNT_SIDE}, {ENTRIES}, {ORDERS}
 SELECT account_id, seq, CASE WHEN side = 'SELL' THEN 'TTTC0801U' ELSE 'TTTC0802U' END AS tr_id,
@@ -928,6 +947,7 @@ SQL_DEFINITIONS = {
     "rebalance_orders": REBALANCE_ORDERS_SQL,
     "rotation_run": REBALANCE_ORDERS_SQL,
     "order_records": ORDER_RECORDS_SQL,
+    "buy_cash_shortfall": BUY_CASH_SHORTFALL_SQL,
     "parse_quote_replies": PARSE_QUOTE_REPLIES_SQL,
     "quote_bar_mismatches": QUOTE_BAR_MISMATCHES_SQL,
     "merge_quote_bars": MERGE_QUOTE_BARS_SQL,

@@ -122,6 +122,40 @@ def rebalance_orders(exits: DataFrame, sized: DataFrame) -> DataFrame:
     )
 
 
+def buy_cash_shortfall(orders: DataFrame, totals: DataFrame, closes: DataFrame) -> DataFrame:
+    """Accounts whose ready buys cost more than their cash plus what the run's
+    sells bring in at the funds' newest closes.
+
+    The budget that sizes buys counts every asset class but bonds, so it can
+    exceed the cash the account can actually spend; such runs would see some
+    buys rejected. A sell whose fund has no close brings in nothing here and is
+    counted in ``n_unpriced_sells``; a missing cash figure counts as 0.
+    ``closes`` is one ``(symbol, close)`` row per fund.
+    """
+    is_sell = F.col("side") == "SELL"
+    is_buy = (F.col("side") == "BUY") & (F.col("status") == "ready")
+    per_account = (
+        orders.join(closes, "symbol", "left")
+        .groupBy("account_id")
+        .agg(
+            F.count(F.when(is_sell, 1)).alias("n_sells"),
+            F.count(F.when(is_sell & F.col("close").isNull(), 1)).alias("n_unpriced_sells"),
+            F.coalesce(F.sum(F.when(is_sell, F.col("qty") * F.col("close"))), F.lit(0.0)).alias("sell_proceeds"),
+            F.count(F.when(is_buy, 1)).alias("n_buys"),
+            F.coalesce(F.sum(F.when(is_buy, F.col("qty") * F.col("price"))), F.lit(0.0)).alias("buy_cost"),
+        )
+    )
+    shortfall = F.col("buy_cost") - F.coalesce(F.col("cash"), F.lit(0)) - F.col("sell_proceeds")
+    return (
+        per_account.join(totals.select("account_id", "cash"), "account_id")
+        .withColumn("shortfall", shortfall)
+        .where(F.col("shortfall") > 0)
+        .select(
+            "account_id", "cash", "n_sells", "n_unpriced_sells", "sell_proceeds", "n_buys", "buy_cost", "shortfall"
+        )
+    )
+
+
 def holdings_drift(
     accounts: DataFrame,
     readable: DataFrame,

@@ -352,6 +352,15 @@ def rebalance_orders(spark, data_dir, as_of=None):
     return orders_from(spark, data_dir, as_of, target_portfolio(spark, data_dir, as_of))
 
 
+def buy_cash_shortfall(spark, data_dir, as_of=None):
+    """Accounts whose run would buy for more than its cash plus sell proceeds."""
+    as_of = _as_of(spark, data_dir, as_of)
+    orders = reuse_small(rebalance_orders(spark, data_dir, as_of))
+    sold = orders.where(F.col("side") == "SELL").select("symbol")
+    closes = I.latest_bar(_bars(spark, data_dir, as_of, sold), as_of).select("symbol", "close")
+    return R.buy_cash_shortfall(orders, _totals(spark, data_dir), closes)
+
+
 def holdings_drift(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
     accounts, readable, held, targets = _position_inputs(spark, data_dir, as_of)
