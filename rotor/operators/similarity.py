@@ -105,8 +105,8 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
 
     names_a, xa, ma = matrix(block_a)
     names_b, xb, mb = (names_a, xa, ma) if block_b == block_a else matrix(block_b)
-    out = []
-    for i, sym_a in enumerate(names_a):
+    parts_a, parts_b, parts_n, parts_corr = [], [], [], []
+    for i in range(len(names_a)):
         shared = ma[:, i : i + 1] & mb  # days x symbols of b
         n = shared.sum(axis=0)
         x = np.where(shared, xa[:, i : i + 1], 0.0)
@@ -127,13 +127,27 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
             y_span = np.where(shared, xb, -np.inf).max(axis=0) - np.where(shared, xb, np.inf).min(axis=0)
         defined = (n >= 2) & (x_span > 0) & (y_span > 0) & (sxx > 0) & (syy > 0)
         corr = np.where(defined, np.clip(corr, -1.0, 1.0), np.nan)
-        for j, sym_b in enumerate(names_b):
-            if block_a == block_b and sym_b < sym_a:
-                continue
-            if n[j] == 0:
-                continue
-            out.append((group_id, sym_a, sym_b, int(n[j]), None if np.isnan(corr[j]) else float(corr[j])))
-    return pd.DataFrame(out, columns=["group_id", "symbol_a", "symbol_b", "n_obs", "corr"])
+        keep = n > 0
+        if block_a == block_b:
+            keep[:i] = False  # the same sorted names: pairs with symbol_b < symbol_a come from the other order
+        parts_a.append(np.full(int(keep.sum()), i))
+        parts_b.append(np.flatnonzero(keep))
+        parts_n.append(n[keep])
+        parts_corr.append(corr[keep])
+    if not parts_a:
+        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
+                             (("group_id", "int64"), ("symbol_a", "object"), ("symbol_b", "object"),
+                              ("n_obs", "int64"), ("corr", "float64"))})
+    idx_a, idx_b = np.concatenate(parts_a), np.concatenate(parts_b)
+    return pd.DataFrame(
+        {
+            "group_id": np.full(len(idx_a), group_id, dtype=np.int64),
+            "symbol_a": names_a[idx_a],
+            "symbol_b": names_b[idx_b],
+            "n_obs": np.concatenate(parts_n).astype(np.int64),
+            "corr": np.concatenate(parts_corr),
+        }
+    )
 
 
 def choose_block_size(members: DataFrame) -> int:
