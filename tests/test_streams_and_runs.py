@@ -32,6 +32,28 @@ def test_stream_merge_survives_restart_and_any_order(spark, data_root):
     assert_same(got, expected)
 
 
+def test_compacted_bars_log_reads_the_same(spark, data_root):
+    pb = spark.read.parquet(f"{data_root}/odd/price_bars.parquet")
+    expected = B.merge_price_bars(pb).toPandas()
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, flat = f"{scratch}/out", f"{scratch}/landed"
+    first, second = pb.randomSplit([0.5, 0.5], seed=7)
+    first.repartition(3).write.mode("overwrite").parquet(flat)
+    streams.run_merge_price_bars(spark, flat, out, max_files=1)
+    assert streams.compact_merged_bars(spark, out, pb) == 2
+    # a snapshot whose write never finished (no commit marker) must be ignored
+    unfinished = f"{out}/bar_snapshots/upto=99"
+    spark.createDataFrame([("made-up", None)], "symbol string, close double").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(unfinished)
+    assert streams.complete_snapshots(spark, f"{out}/bar_snapshots") == [2]
+    second.repartition(2).write.mode("append").parquet(flat)
+    streams.run_merge_price_bars(spark, flat, out, max_files=1)
+    assert_same(streams.read_merged_bars(spark, out, pb).toPandas(), expected)
+    assert streams.compact_merged_bars(spark, out, pb) == 4
+    assert_same(streams.read_merged_bars(spark, out, pb).toPandas(), expected)
+
+
 def test_stream_quote_replies_count_each_reply_once(spark, data_root):
     qr = spark.read.parquet(f"{data_root}/odd/quote_replies.parquet")
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
