@@ -150,10 +150,16 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def block_size_for(largest: int) -> int:
+    """Block size for a largest group of ``largest`` symbols. It only sets how
+    the pairs are split into tasks, never which pairs or values come out."""
+    return int(min(MAX_BLOCK, max(MIN_BLOCK, -(-largest // TARGET_BLOCKS))))
+
+
 def choose_block_size(members: DataFrame) -> int:
     """Block size for the largest group (one scalar aggregate)."""
     largest = members.groupBy("group_id").agg(F.count_distinct("symbol").alias("n")).agg(F.max("n")).first()[0] or 0
-    return int(min(MAX_BLOCK, max(MIN_BLOCK, -(-largest // TARGET_BLOCKS))))
+    return block_size_for(largest)
 
 
 def pair_correlations(series: DataFrame, members: DataFrame, block_size: int | None = None) -> DataFrame:

@@ -483,12 +483,20 @@ def correlation_matrix(spark, data_dir):
     return S.correlation_matrix(S.range_series(_bars(spark, data_dir)), _sheet_members(spark, data_dir))
 
 
+def _universe_block_size(spark, data_dir):
+    """Block size from the landed symbols: a one-column scan instead of a
+    pass over the cleaned series, whose symbols are a subset of them."""
+    return S.block_size_for(_t(spark, data_dir, "price_bars").select("symbol").distinct().count())
+
+
 def universe_correlation(spark, data_dir):
-    return S.universe_correlation(S.range_series(_bars(spark, data_dir)))
+    series = S.range_series(_bars(spark, data_dir))
+    return S.universe_correlation(series, _universe_block_size(spark, data_dir))
 
 
 def approx_correlated_pairs(spark, data_dir):
-    return S.approx_correlated_pairs(S.range_series(_bars(spark, data_dir)))
+    series = S.range_series(_bars(spark, data_dir))
+    return S.approx_correlated_pairs(series, block_size=_universe_block_size(spark, data_dir))
 
 
 def cluster_symbols(spark, data_dir):
