@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotor.llm import byte_pairs, poisson_mixing, suffix_repeats, tensored_minhash, unlabelled_quality
+from rotor.llm import (
+    binary_codes, byte_pairs, cross_polytope, kneser_ney, poisson_mixing, string_kernel, suffix_repeats, tensored_minhash, unlabelled_quality,
+)
 
 GOOD_ENOUGH = 0.3
 
@@ -46,3 +48,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = unlabelled_quality.train(docs.where(fold("doc_id", 5) != 0), labels.where(fold("doc_id", 5) != 0))
     found = unlabelled_quality.scored(docs, model)
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    return cross_polytope.nearest_neighbours(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors that each vector belongs to."""
+    return binary_codes.linked_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every text; each tenth document is held out of the counts."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    model = kneser_ney.train(docs.where(fold("doc_id", 10) != 0))
+    return kneser_ney.scored(docs, model).drop("text").withColumn("held_out", fold("doc_id", 10) == 0)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text; each fourth document is held out of the fit."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 4) == 2
+    found = string_kernel.identified(docs.drop("lang"), string_kernel.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
