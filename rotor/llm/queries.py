@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotor.llm import (
-    binary_codes, byte_pairs, cross_polytope, kneser_ney, poisson_mixing, string_kernel, suffix_repeats, tensored_minhash, unlabelled_quality,
+    binary_codes, byte_pairs, cross_polytope, kneser_ney, poisson_mixing, string_kernel, suffix_repeats, tensored_minhash, token_files,
+    unlabelled_quality,
 )
+from rotor.session import work_root
 
 GOOD_ENOUGH = 0.3
 
@@ -21,6 +25,13 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts as files of token ids, and where in them each document lies."""
+    folder = f"{work_root(spark)}/token-ids-{uuid.uuid4().hex}"
+    token_files.write_token_files(_read(spark, data_dir, "documents"), folder, token_files.tokenizer_file())
+    return token_files.token_file_checksums(spark, folder)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with small sources repeated and large ones thinned, shuffled."""
     return poisson_mixing.mixed_sources(_read(spark, data_dir, "documents"))
