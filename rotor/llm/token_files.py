@@ -4,8 +4,9 @@ Texts are dealt out by ranges of doc_id, encoded, and written as rows of some mi
 of ids, whole documents each, in strips that the range coder packs. Spark's own writer
 commits the files, so a lost executor leaves no halves behind, and any store will do.
 
-A text is encoded chunk by chunk, cut at spaces where no pattern of a byte-level
-vocabulary joins both sides; each distinct chunk goes through the tokenizer once.
+A text is cut into chunks where the vocabulary's pattern never joins both sides: mostly
+single words. The tokenizers library encodes each distinct chunk, and a worker remembers
+the ids of up to `REMEMBERED` of them.
 
 Null texts count as empty ones and hold the end id alone. Rows without an id come first,
 rows that share one are ordered by their texts. Empty tables give files without rows.
@@ -15,61 +16,91 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rotor.llm.arrays import row_slices, shuffle_parts, text_bytes, translated
+from rotor.llm.byte_pairs import SPLIT_PATTERN
 from rotor.llm.id_coder import BLOCK, STRIP, packed, unpacked_ids
 
 ROW_BYTES = 10 << 20
+REMEMBERED = 600_000
 SCHEMA = "part int, place int, n_ids long, doc_ids array<long>, sizes array<long>, strips array<binary>"
-# White space of more than one byte ends in one of these.
+# Kinds of bytes: 1 white space, 2 letters, 3 other characters. 0 may be part of any kind.
+SPACE, LETTER, OTHER = 1, 2, 3
+KIND = bytes(SPACE if b in b" \t\n\v\f\r" else 0 if b < 0x20 or b > 0x7E else LETTER if chr(b).isalpha() else OTHER for b in range(256))
+# Outside ASCII, white space ends in one of these bytes, so no other byte is its end.
 WIDE_SPACE_ENDS = {*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
 NOT_SPACE = bytes(b > 0x20 and b != 0x7F and b not in WIDE_SPACE_ENDS for b in range(256))
 
 
-@lru_cache(2)
-def _tokenizer(vocabulary: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+class _Encoder:
+    """Gives the ids of chunks, 32 bits each. Special tokens are ordinary text."""
+
+    def __init__(self, vocabulary: str):
+        self.merge = Tokenizer.from_str(vocabulary).model.tokenize
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        # byte-level vocabularies spell bytes that are no visible characters as those from 256 on
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        self.spelled = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, chunk: str) -> bytes:
+        words = [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.split(chunk)
+        ids = [token.id for word in words for token in self.merge(word.encode().decode("latin-1").translate(self.spelled))]
+        return array("i", ids).tobytes()
+
+    def all(self, chunks: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, chunks))
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            found[i] = self.known[chunks[i]] = self._encode(chunks[i])
+        return found
+
+
+_encoder = lru_cache(2)(_Encoder)
 
 
 def tokenizer_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> str:
-    """The definition of a tokenizer: some megabytes, whatever the data."""
+    """The definition of a byte-level BPE tokenizer: some megabytes, whatever the data."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts start, and spaces that follow neither white space nor a text's start."""
+    """Where texts start, where white space follows something else, and where a letter
+    is followed by another character. (Not where white space ends: how it is split
+    depends on what follows.)"""
+    kind = translated(data, KIND)
     first = np.zeros(len(data), bool)
-    first[1:] = (data[1:] == 0x20) & translated(data[:-1], NOT_SPACE).astype(bool)
+    first[1:] = (kind[1:] == SPACE) & translated(data[:-1], NOT_SPACE).astype(bool)
+    first[1:] |= (kind[1:] == OTHER) & (kind[:-1] == LETTER)
     first[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(first)
 
 
-def encoded_texts(data: np.ndarray, offsets: np.ndarray, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encoded_texts(data: np.ndarray, offsets: np.ndarray, vocabulary: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each with the end id behind it, and where each text's start."""
     starts = chunk_starts(data, offsets)
     edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     chunks = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(data)).dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(chunks.dictionary.to_pylist(), add_special_tokens=False)]
-    found.append([end_id])
-    sizes = np.array([len(x) for x in found])
-    pool = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+    found = [*_encoder(vocabulary).all(chunks.dictionary.to_pylist()), np.int32(end_id).tobytes()]
+    pool = np.frombuffer(b"".join(found), np.int32)
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     before = np.searchsorted(starts, offsets)
-    word = np.insert(chunks.indices.to_numpy(zero_copy_only=False), before[1:], len(found) - 1)
-    of_word = sizes[word]
-    ends = np.append(0, np.cumsum(of_word))
-    ids = pool[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], of_word)]
+    chunk = np.insert(chunks.indices.to_numpy(zero_copy_only=False), before[1:], len(found) - 1)
+    of_chunk = sizes[chunk]
+    ends = np.append(0, np.cumsum(of_chunk))
+    ids = pool[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[chunk] - ends[:-1], of_chunk)]
     return ids, ends[before + np.arange(len(before))]
 
 
@@ -85,12 +116,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def rows(batches):
-        tokenizer, part, place = _tokenizer(shared.value), TaskContext.get().partitionId(), 0
+        part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for begin, end in row_slices(offsets, ROW_BYTES):
                 mine = offsets[begin:end + 1]
-                ids, starts = encoded_texts(data[mine[0]:mine[-1]], mine - mine[0], tokenizer, end_id)
+                ids, starts = encoded_texts(data[mine[0]:mine[-1]], mine - mine[0], shared.value, end_id)
                 columns = [part, place, len(ids), batch.column(0).slice(begin, end - begin).to_pylist(), np.diff(starts).tolist(), strips(ids)]
                 kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(columns, kinds)], ["part", "place", "n_ids", "doc_ids", "sizes", "strips"])
