@@ -86,6 +86,7 @@ class _Ranges:
         self.own = frequencies
 
     def of(self, events: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        events = events.astype(np.intp)
         scale = self.scale.take(events)
         start = self.start.take(events) + scale * self.below.take(numbers)
         return start.view(np.uint64), (self.size.take(events) + scale * self.own.take(numbers)).view(np.uint64)

@@ -31,8 +31,8 @@ from rotor.llm.arrays import row_slices, shuffle_parts, text_bytes, translated
 from rotor.llm.byte_pairs import SPLIT_PATTERN
 from rotor.llm.id_coder import BLOCK, STRIP, packed, unpacked_ids
 
-ROW_BYTES = 10 << 20
-REMEMBERED = 600_000
+ROW_BYTES = 20 << 20
+REMEMBERED = 1_000_000
 SCHEMA = "part int, place int, n_ids long, doc_ids array<long>, sizes array<long>, strips array<binary>"
 # Kinds of bytes: 1 white space, 2 letters, 3 other characters. 0 may be part of any kind.
 SPACE, LETTER, OTHER = 1, 2, 3
