@@ -10,8 +10,8 @@ which brings all candidates to the length of the longest. Equal vectors are sear
 once; their ids, of which no more than k + 1 can matter, are put back afterwards.
 Buckets are split into blocks of bounded size, each a matrix product.
 
-Defaults find about 97 of 100 neighbours even among 64-dimensional vectors without any
-clusters. Vectors that are null, zero or hold null or non-finite components take no part.
+Defaults find over 90 of 100 neighbours even among 64-dimensional vectors without any
+clusters, of which each query then looks at a large share. Vectors that are null, zero or hold null or non-finite components take no part.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def _ranked(batches, size: int, k: int):
                 ["query", "near", "score"])
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6, probes: int = 12) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 7, probes: int = 16) -> DataFrame:
     """query_id, rank from 1, vec_id and score of the k largest inner products that each
     query finds among all other rows; ties go to the smaller id. `is_query` is an
     expression over vec_id."""
