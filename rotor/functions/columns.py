@@ -1,4 +1,4 @@
-"""Null handling, safe arithmetic and size-checked broadcasts."""
+"""Null handling, safe arithmetic and strict JSON."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ MISSING_TOKENS = (
     "None", "<NA>", "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Broadcast a side only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def missing_to_null(col: str | Column) -> Column:
     """Null for a null cell or one that is exactly a missing-value token."""
@@ -34,15 +31,12 @@ def is_nan(col: str | Column) -> Column:
     return F.coalesce(F.isnan(c), F.lit(False))
 
 
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only behind a row-count check; otherwise leave the
-    join to the planner (shuffle join, or AQE's own runtime conversion)."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+def whole_json(text: str | Column, schema: str) -> Column:
+    """The one JSON value that a text holds, null when there is text around it, a
+    second value, or an end missing. `from_json` alone reads the first value only."""
+    text = F.col(text) if isinstance(text, str) else text
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
 def reuse_small(df: DataFrame) -> DataFrame:

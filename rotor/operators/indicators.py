@@ -9,8 +9,6 @@ partition is bounded by the calendar however large the data grows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +20,8 @@ TAIL_PERIODS = (2, 3, 5, 8, 13)
 ANNUAL_FACTOR = 252
 # Centre of mass of the weighted mean that measures volatility.
 VOLATILITY_PERIOD = 55
+# Bars after which running weights start anew.
+STRETCH = 4096
 
 
 def by_symbol() -> Window:
@@ -224,33 +224,33 @@ def momentum_score_history(bars: DataFrame, periods=MOMENTUM_PERIODS) -> DataFra
     )
 
 
-def _max_cumulative_bars(period: int) -> int:
-    # (1 + 1/period)^n must stay well inside the double range.
-    return int(690.0 / math.log((period + 1.0) / period))
-
-
 def relative_volatility_history(bars: DataFrame, period: int = VOLATILITY_PERIOD) -> DataFrame:
     """Relative volatility of every symbol as of each of its bars.
 
-    The weighted mean as of bar t is sum_i x_i r^(t-i) / sum_i r^(t-i); the
-    factor r^t cancels, so it equals two running sums with weights (1/r)^i.
-    That is one ordered pass instead of a pass per bar. The weights grow with
-    the bar number, so a symbol longer than the double range allows (about
-    38,000 bars for period 55, i.e. 150 years of daily bars) fails loudly.
+    The weighted mean as of bar t is sum_i x_i r^(t-i) / sum_i r^(t-i). Within a
+    stretch of ``STRETCH`` bars both sums are running sums with weights (1/r)^i, one
+    ordered pass instead of a pass per bar. Such weights would leave the double
+    range in a long history, so each stretch starts anew and adds what the stretches
+    before it come to.
     """
-    q = (period + 1.0) / period
-    limit = _max_cumulative_bars(period)
+    r = period / (period + 1.0)
     w = by_symbol()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = with_ranges(bars).withColumn("_bar_no", F.row_number().over(w))
-    weight = F.when(
-        F.col("_bar_no") <= limit, F.pow(F.lit(q), F.col("_bar_no").cast("double"))
-    ).otherwise(F.raise_error(F.lit(f"symbol history longer than {limit} bars")).cast("double"))
-    rows = rows.withColumn("_w", weight)
-    num = F.sum(F.col("upside_range") * F.col("_w")).over(running)
-    den = F.sum(F.when(F.col("upside_range").isNotNull(), F.col("_w"))).over(running)
-    return rows.select(
-        "symbol",
-        "trade_date",
-        F.try_divide(F.try_divide(num, den), F.col("base")).alias("volatility"),
-    )
+    number = F.row_number().over(w) - 1
+    rows = with_ranges(bars).withColumn("_no", number)
+    rows = rows.withColumns({"_stretch": F.floor(F.col("_no") / STRETCH), "_at": F.col("_no") % STRETCH})
+    running = Window.partitionBy("symbol", "_stretch").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weight = F.pow(F.lit(1 / r), F.col("_at").cast("double"))
+    held = F.col("upside_range").isNotNull()
+    rows = rows.withColumns({
+        "_num": F.sum(F.when(held, F.col("upside_range") * weight).otherwise(0.0)).over(running),
+        "_den": F.sum(F.when(held, weight).otherwise(0.0)).over(running),
+    })
+    ends = F.when(F.col("_at") == STRETCH - 1, F.struct("_num", "_den"))
+    earlier = F.collect_list(ends).over(w.rowsBetween(Window.unboundedPreceding, -1))
+
+    def carried(name: str) -> Column:
+        return F.aggregate("_earlier", F.lit(0.0), lambda total, end: total * r**STRETCH + end[name] * r ** (STRETCH - 1))
+
+    rows = rows.withColumn("_earlier", earlier)
+    mean = F.try_divide(F.col("_num") + r * carried("_num"), F.col("_den") + r * carried("_den"))
+    return rows.select("symbol", "trade_date", F.try_divide(mean, F.col("base")).alias("volatility"))

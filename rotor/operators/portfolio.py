@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import broadcast_if_small
 from rotor.operators.bars import clean_bars
 from rotor.operators.indicators import symbol_signals
 
@@ -31,7 +30,7 @@ def candidate_signals(candidates: DataFrame, price_bars: DataFrame, as_of) -> Da
     when the symbol list is small enough.
     """
     symbols = candidates.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    bars = clean_bars(price_bars.join(broadcast_if_small(symbols), "symbol", "left_semi"), as_of)
+    bars = clean_bars(price_bars.join(symbols, "symbol", "left_semi"), as_of)
     return symbol_signals(bars, as_of).select("symbol", "volatility", "score")
 
 
@@ -190,7 +189,7 @@ def unpriced_candidates(candidates: DataFrame, price_bars: DataFrame, as_of) ->
     priced = (
         price_bars.where(F.col("trade_date") <= F.lit(as_of).cast("date"))
         .select("symbol")
-        .join(broadcast_if_small(candidates.select("symbol").distinct()), "symbol", "left_semi")
+        .join(candidates.select("symbol").distinct(), "symbol", "left_semi")
         .distinct()
         .withColumn("_priced", F.lit(True))
     )

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import broadcast_if_small
 from rotor.operators.indicators import latest_bar, trailing_year_bars
 
 
@@ -35,7 +34,7 @@ def open_positions(positions: DataFrame) -> DataFrame:
 def account_targets(accounts: DataFrame, readable: DataFrame, targets: DataFrame) -> DataFrame:
     """Target rows of each account's sheet, for accounts with a readable holdings reply."""
     followed = accounts.select("account_id", "sheet_id").join(readable.select("account_id"), "account_id", "left_semi")
-    return followed.join(broadcast_if_small(targets), "sheet_id").drop("sheet_id")
+    return followed.join(targets, "sheet_id").drop("sheet_id")
 
 
 def exit_positions(accounts: DataFrame, readable: DataFrame, held: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Co-movement of funds: aligned series, Pearson correlations, clusters.
+"""Co-movement of funds: aligned series, Pearson correlations.
 
 The series of a fund is its daily true range. Pairwise statistics over shared
 days are computed per pair of symbol blocks: symbols of a group are numbered
@@ -37,9 +37,6 @@ TARGET_BLOCKS = 32
 # correlation.
 MIN_SHARED_DAYS = 60
 MIN_CORRELATION = 0.8
-# Components of the mixture per category of a sheet.
-COMPONENTS_PER_CATEGORY = 2
-MIXTURE_SEED = 42
 
 _PAIR_SCHEMA = T.StructType(
     [
@@ -239,84 +236,3 @@ def approx_correlated_pairs(
         .where((F.col("n_obs") >= min_shared_days) & (F.col("corr") >= min_corr))
         .select("symbol_a", "symbol_b", "n_obs", F.col("corr").alias("corr_est"))
     )
-
-
-# ---------------------------------------------------------------- clustering
-
-_CLUSTER_SCHEMA = T.StructType(
-    [
-        T.StructField("sheet_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("group", T.IntegerType()),
-    ]
-)
-
-
-def _fit_mixture(points: np.ndarray, k: int, seed: int, iterations: int = 200) -> np.ndarray:
-    """Labels of a diagonal-covariance Gaussian mixture fitted by EM, started
-    from k-means++ centres; a small variance floor keeps N points in N
-    dimensions from collapsing a component."""
-    rng = np.random.default_rng(seed)
-    n, d = points.shape
-    centres = [points[rng.integers(n)]]
-    for _ in range(1, k):
-        dist = np.min([((points - c) ** 2).sum(axis=1) for c in centres], axis=0)
-        total = dist.sum()
-        pick = rng.integers(n) if total <= 0 else rng.choice(n, p=dist / total)
-        centres.append(points[pick])
-    means = np.array(centres, dtype=float)
-    floor = 1e-6 + 1e-3 * points.var(axis=0).mean()
-    variances = np.full((k, d), points.var(axis=0).mean() + floor)
-    weights = np.full(k, 1.0 / k)
-    previous = -np.inf
-    for _ in range(iterations):
-        log_p = (
-            np.log(weights)[None, :]
-            - 0.5 * np.log(2 * np.pi * variances).sum(axis=1)[None, :]
-            - 0.5 * (((points[:, None, :] - means[None, :, :]) ** 2) / variances[None, :, :]).sum(axis=2)
-        )
-        top = log_p.max(axis=1, keepdims=True)
-        log_like = top[:, 0] + np.log(np.exp(log_p - top).sum(axis=1))
-        resp = np.exp(log_p - log_like[:, None])
-        total = log_like.sum()
-        if abs(total - previous) < 1e-6 * max(1.0, abs(total)):
-            break
-        previous = total
-        mass = resp.sum(axis=0) + 1e-12
-        weights = mass / n
-        means = (resp.T @ points) / mass[:, None]
-        variances = (resp.T @ points**2) / mass[:, None] - means**2 + floor
-        variances = np.maximum(variances, floor)
-    return resp.argmax(axis=1)
-
-
-def _cluster_sheet(pdf: pd.DataFrame) -> pd.DataFrame:
-    sheet_id = int(pdf["sheet_id"].iloc[0])
-    names = np.sort(pdf["symbol_a"].unique())
-    index = {s: i for i, s in enumerate(names)}
-    matrix = np.zeros((len(names), len(names)))
-    matrix[pdf["symbol_a"].map(index).to_numpy(), pdf["symbol_b"].map(index).to_numpy()] = pdf["corr"].fillna(0.0)
-    np.fill_diagonal(matrix, 1.0)
-    k = int(pdf["n_components"].iloc[0])
-    k = max(1, min(k, len(names)))
-    labels = _fit_mixture(matrix, k, MIXTURE_SEED)
-    return pd.DataFrame({"sheet_id": sheet_id, "symbol": names, "group": labels.astype("int32") + 1})
-
-
-def cluster_symbols(matrix: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per sheet, a Gaussian mixture with twice the category count fitted to
-    the rows of its correlation matrix; group is the 1-based component.
-
-    A null correlation (constant or short series) enters the features as 0.
-    One task fits one sheet; a sheet holds at most its candidate count of
-    symbols, so the matrix is bounded by the sheet size.
-    """
-    components = candidates.groupBy("sheet_id").agg(
-        (F.count_distinct("category") * COMPONENTS_PER_CATEGORY).alias("n_components")
-    )
-    return (
-        matrix.join(components, "sheet_id")
-        .select("sheet_id", "symbol_a", "symbol_b", "corr", "n_components")
-        .groupBy("sheet_id")
-        .applyInPandas(_cluster_sheet, _CLUSTER_SCHEMA)
-    )

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import broadcast_if_small
 
 # Screen parameters, matched as case-sensitive substrings of the fund name:
 # accepted brands, then excluded theme (dividend, bank, REIT, materials),
@@ -97,7 +96,7 @@ def screen_liquidity(complete: DataFrame, tabs=SCREENED_TABS) -> DataFrame:
     stats = listing_tab_stats(complete).select("snapshot_id", "tab_code", "median_cap", "mean_volume")
     return (
         complete.where(F.col("tab_code").isin(*tabs))
-        .join(broadcast_if_small(stats), ["snapshot_id", "tab_code"])
+        .join(stats, ["snapshot_id", "tab_code"])
         .where((F.col("market_cap") >= F.col("median_cap")) & (F.col("volume") >= F.col("mean_volume")))
         .select("snapshot_id", "item_pos", "symbol", "tab_code", "market_cap", "volume", "median_cap", "mean_volume")
     )
@@ -112,7 +111,7 @@ def select_universe(
 ) -> DataFrame:
     """The screened universe: (name screen AND liquidity screen) OR allow list."""
     stats = listing_tab_stats(complete).select("snapshot_id", "tab_code", "median_cap", "mean_volume")
-    joined = complete.join(broadcast_if_small(stats), ["snapshot_id", "tab_code"], "left")
+    joined = complete.join(stats, ["snapshot_id", "tab_code"], "left")
     liquid = (
         F.col("tab_code").isin(*tabs)
         & (F.col("market_cap") >= F.col("median_cap"))

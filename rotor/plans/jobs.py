@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import broadcast_if_small, reuse_small
+from rotor.functions.columns import reuse_small
 from rotor.operators import bars as B
 from rotor.operators import history as H
 from rotor.operators import indicators as I
@@ -35,7 +35,7 @@ def _bars(spark, data_dir, as_of=None, symbols: DataFrame | None = None) -> Data
     """Clean bars, cut first to ``symbols`` (a one-column table) when given."""
     price_bars = _t(spark, data_dir, "price_bars")
     if symbols is not None:
-        price_bars = price_bars.join(broadcast_if_small(symbols.select("symbol").distinct()), "symbol", "left_semi")
+        price_bars = price_bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     return B.clean_bars(price_bars, as_of)
 
 
@@ -497,8 +497,3 @@ def universe_correlation(spark, data_dir):
 def approx_correlated_pairs(spark, data_dir):
     series = S.range_series(_bars(spark, data_dir))
     return S.approx_correlated_pairs(series, block_size=_universe_block_size(spark, data_dir))
-
-
-def cluster_symbols(spark, data_dir):
-    matrix = correlation_matrix(spark, data_dir)
-    return S.cluster_symbols(matrix, _candidates(spark, data_dir))

@@ -41,8 +41,8 @@ def work_root(spark: SparkSession) -> str:
     refuse to run without one rather than fall back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and (own := spark.sparkContext.getCheckpointDir()):
+        root = own.rstrip("/").rpartition("/")[0]  # each session adds a random folder of its own
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call "

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotor.functions.columns import whole_json
+
 # Positions of the reply objects that the rotation reads: bonds, repo, cash.
 BONDS_POS = 2
 REPO_POS = 6
@@ -25,7 +27,8 @@ ACCEPTED_CODE = "APBK0013"
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
-_BALANCE_SCHEMA = "struct<output1:array<map<string,string>>>"
+# Variants keep the JSON type of a value: a number is not integer text.
+_BALANCE_SCHEMA = "struct<output1:array<map<string,variant>>>"
 _HOLDINGS_SCHEMA = (
     "struct<output1:array<struct<pdno:string,prdt_name:string,hldg_qty:string,evlu_pfls_rt:string>>>"
 )
@@ -42,11 +45,10 @@ def _once(replies: DataFrame, keys: list[str]) -> DataFrame:
 def _balance_shape(objects: Column) -> Column:
     """Null when well-formed, else the reason."""
 
-    def object_ok(m: Column) -> Column:
-        vals = F.map_values(m)
+    def object_ok(vals: Column) -> Column:
         first_five = F.forall(F.slice(vals, 1, 5), lambda v: F.coalesce(v.rlike(INTEGER_TEXT), F.lit(False)))
         sixth = F.coalesce(F.try_element_at(vals, F.lit(6)).rlike(DECIMAL_TEXT), F.lit(False))
-        return (F.size(m) == 6) & first_five & sixth
+        return (F.size(vals) == 6) & first_five & sixth
 
     return (
         F.when(objects.isNull(), F.lit("unreadable"))
@@ -56,8 +58,13 @@ def _balance_shape(objects: Column) -> Column:
 
 
 def decode_balances(balance_replies: DataFrame) -> DataFrame:
-    """Per reply: the parsed objects and ``reason`` (null when well-formed)."""
-    objects = F.from_json(F.col("body"), _BALANCE_SCHEMA)["output1"]
+    """Per reply: each object's texts in order, null for a value that is no text, and
+    ``reason`` (null when well-formed)."""
+
+    def text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    objects = F.transform(whole_json("body", _BALANCE_SCHEMA)["output1"], lambda m: F.transform(F.map_values(m), text))
     return balance_replies.select("account_id", "fetched_at", objects.alias("_objects")).withColumn(
         "reason", _balance_shape(F.col("_objects"))
     )
@@ -69,7 +76,7 @@ def _asset_rows(decoded: DataFrame) -> DataFrame:
         "fetched_at",
         F.posexplode(F.slice("_objects", 1, ASSET_CLASSES)).alias("class_pos", "_obj"),
     )
-    vals = F.map_values("_obj")
+    vals = F.col("_obj")
     return exploded.select(
         "account_id",
         "fetched_at",
@@ -121,7 +128,7 @@ def newest_balance_totals(balance_replies: DataFrame) -> DataFrame:
 
 
 def decode_holdings(position_replies: DataFrame) -> DataFrame:
-    positions = F.from_json(F.col("body"), _HOLDINGS_SCHEMA)["output1"]
+    positions = whole_json("body", _HOLDINGS_SCHEMA)["output1"]
 
     def position_ok(p: Column) -> Column:
         return F.coalesce(
@@ -181,8 +188,8 @@ def newest_holdings(position_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decode_order_acks(order_replies: DataFrame) -> DataFrame:
     """One row per order: code, message, accepted and whether the body read."""
     once = _once(order_replies, ["order_id"])
-    fields = F.from_json(F.col("body"), "struct<msg_cd:string,msg1:string>")
-    readable = F.try_parse_json(F.col("body")).isNotNull()
+    fields = whole_json("body", "struct<msg_cd:string,msg1:string>")
+    readable = whole_json("body", "variant").isNotNull()
     return once.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         "account_id",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotor.functions.columns import whole_json
+
 # Listing item keys and the names they are given here.
 ITEM_FIELDS = (
     ("itemcode", "symbol", "string"),
@@ -24,7 +26,7 @@ def listing_items(listing_snapshots: DataFrame) -> DataFrame:
     A body that is not JSON of the expected shape fails the job: a silently
     empty listing would empty the screened universe.
     """
-    items = F.from_json(F.col("body"), _SCHEMA)["result"]["etfItemList"]
+    items = whole_json("body", _SCHEMA)["result"]["etfItemList"]
     checked = F.when(
         items.isNull(), F.raise_error(F.concat(F.lit("unreadable listing snapshot "), F.col("snapshot_id").cast("string")))
     ).otherwise(items)

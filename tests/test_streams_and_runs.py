@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rotor.operators import bars as B
@@ -119,7 +120,7 @@ def test_rotation_run_replaces_its_outputs(spark, data_root):
     assert_same(again, orders)
     assert_same(orders, jobs.rebalance_orders(spark, data_dir).toPandas())
     as_of = B.newest_as_of(spark.read.parquet(f"{data_dir}/price_bars.parquet"))
-    folder = run.run_folder(spark, as_of)
+    folder = run.published(spark, run.run_folder(spark, data_dir, as_of))
     records = spark.read.text(f"{folder}/order_records").count()
     assert records == int((orders["status"] == "ready").sum())
     report = spark.read.parquet(f"{folder}/report")
@@ -128,6 +129,23 @@ def test_rotation_run_replaces_its_outputs(spark, data_root):
     assert balance_lines == 4 * n_budgets
 
 
+def test_a_run_that_stops_midway_leaves_the_one_before(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    run.rotation_run(spark, data_dir)
+    folder = run.run_folder(spark, data_dir, B.newest_as_of(spark.read.parquet(f"{data_dir}/price_bars.parquet")))
+    before = run.published(spark, folder)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(run, "order_records", stop)
+    with pytest.raises(RuntimeError):
+        run.rotation_run(spark, data_dir)
+    assert run.published(spark, folder) == before
+    assert spark.read.parquet(f"{before}/orders").columns
+    assert run.published(spark, f"{folder}-none") is None
+
+
 def test_orders_laws(spark, data_root):
     orders = jobs.rebalance_orders(spark, f"{data_root}/sf0.01").toPandas()
     buys = orders[(orders["side"] == "BUY") & (orders["status"] == "ready")]

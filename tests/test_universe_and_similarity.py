@@ -82,19 +82,3 @@ def test_universe_correlation_matches_brute_force(spark):
                 assert corr is None
             else:
                 assert corr == pytest.approx(float(np.corrcoef(x, y)[0, 1]), rel=1e-9, abs=1e-12)
-
-
-def test_clusters_recover_planted_groups(spark):
-    rng = np.random.default_rng(11)
-    factors = rng.normal(size=(4, 250))
-    values = {f"S{i:02d}": list(factors[i % 4] + 0.4 * rng.normal(size=250)) for i in range(12)}
-    series = spark.createDataFrame(_series_rows(values), "symbol string, trade_date date, value double")
-    members = spark.createDataFrame([(1, s) for s in values], "sheet_id bigint, symbol string")
-    candidates = spark.createDataFrame(
-        [(1, i, s, "c1" if i < 6 else "c2") for i, s in enumerate(values)], "sheet_id bigint, row_no bigint, symbol string, category string"
-    )
-    labels = {r["symbol"]: r["group"] for r in S.cluster_symbols(S.correlation_matrix(series, members), candidates).collect()}
-    groups = {}
-    for sym, g in labels.items():
-        groups.setdefault(g, set()).add(int(sym[1:]) % 4)
-    assert len(groups) == 4 and all(len(v) == 1 for v in groups.values())
