@@ -47,10 +47,11 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     counts = np.diff(places)
     distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(places[:-1], places[1:])])
     again = np.append(0, np.cumsum(np.append(words[1:] == words[:-1], False)[:len(words)]))
+    last = np.maximum(places[1:] - 1, places[:-1])  # a text's last word has no next one in it
     some = np.maximum(counts, 1)
     out[:, SHAPES] = np.log1p(sizes)
     out[:, SHAPES + 1] = 5 * distinct / some
-    out[:, SHAPES + 2] = 5 * (again[places[1:]] - again[places[:-1]]) / some
+    out[:, SHAPES + 2] = 5 * (again[last] - again[places[:-1]]) / some
     out[:, SHAPES + 3] = np.log1p(sizes / some)
     return out
 
