@@ -20,6 +20,8 @@ TAIL_PERIODS = (2, 3, 5, 8, 13)
 ANNUAL_FACTOR = 252
 # Centre of mass of the weighted mean that measures volatility.
 VOLATILITY_PERIOD = 55
+# Per kind of volatility, the range that is averaged and what the mean is divided by.
+RANGES = {"upside": ("upside_range", "base"), "true": ("true_range", "true_base")}
 # Bars after which running weights start anew.
 STRETCH = 4096
 
@@ -33,7 +35,7 @@ def _whole_symbol() -> Window:
 
 
 def with_ranges(bars: DataFrame) -> DataFrame:
-    """Add prev_close, true_range, base and upside_range to each bar.
+    """Add prev_close, true_range, true_base, base and upside_range to each bar.
 
     ``greatest``/``least`` skip nulls, so the first bar of a symbol (no previous
     close) gives high - low, with base = low. upside_range is the live
@@ -41,10 +43,11 @@ def with_ranges(bars: DataFrame) -> DataFrame:
     a day wholly below the previous close gives 0.
     """
     with_prev = bars.withColumn("prev_close", F.lag("close").over(by_symbol()))
-    base = F.greatest("low", "prev_close")
+    base, true_base = F.greatest("low", "prev_close"), F.least("low", "prev_close")
     return with_prev.withColumns(
         {
-            "true_range": F.greatest("high", "prev_close") - F.least("low", "prev_close"),
+            "true_range": F.greatest("high", "prev_close") - true_base,
+            "true_base": true_base,
             "base": base,
             "upside_range": F.greatest("high", "prev_close") - base,
         }
@@ -95,7 +98,8 @@ def momentum_expr(periods=MOMENTUM_PERIODS, per_period: bool = False) -> Column:
 
 
 def until(bars: DataFrame, as_of) -> DataFrame:
-    return bars.where(F.col("trade_date") <= F.lit(as_of).cast("date"))
+    """The bars at or before as_of; all of them when it is None."""
+    return bars if as_of is None else bars.where(F.col("trade_date") <= F.lit(as_of).cast("date"))
 
 
 def true_range(bars: DataFrame) -> DataFrame:
@@ -129,16 +133,24 @@ def average_true_range(bars: DataFrame, as_of, period: int = VOLATILITY_PERIOD)
     return rows.groupBy("symbol").agg(weighted_mean_at_end("true_range", period).alias("atr"))
 
 
-def _volatility(period: int) -> Column:
-    mean = weighted_mean_at_end("upside_range", period)
-    newest_base = F.max_by("base", "trade_date")
-    return F.try_divide(mean, newest_base)
+def _volatility(period: int, kind: str = "upside") -> Column:
+    averaged, base = RANGES[kind]
+    return F.try_divide(weighted_mean_at_end(averaged, period), F.max_by(base, "trade_date"))
 
 
-def relative_volatility(bars: DataFrame, as_of, period: int = VOLATILITY_PERIOD) -> DataFrame:
-    """Per symbol, weighted mean of upside range divided by the newest bar's base."""
+def relative_volatility(bars: DataFrame, as_of, period: int = VOLATILITY_PERIOD, range: str = "upside") -> DataFrame:
+    """Per symbol, weighted mean of upside range divided by the newest bar's base.
+    ``range="true"`` measures both from the smaller of low and previous close."""
     rows = with_positions(with_ranges(until(bars, as_of)))
-    return rows.groupBy("symbol").agg(_volatility(period).alias("volatility"))
+    return rows.groupBy("symbol").agg(_volatility(period, range).alias("volatility"))
+
+
+def both_volatilities(bars: DataFrame, as_of, period: int = VOLATILITY_PERIOD) -> DataFrame:
+    """Per symbol, the relative volatility by upside range and by true range."""
+    rows = with_positions(with_ranges(until(bars, as_of)))
+    return rows.groupBy("symbol").agg(
+        _volatility(period).alias("volatility"), _volatility(period, "true").alias("true_volatility")
+    )
 
 
 def momentum_score(bars: DataFrame, as_of, periods=MOMENTUM_PERIODS, per_period: bool = False) -> DataFrame:
@@ -224,8 +236,11 @@ def momentum_score_history(bars: DataFrame, periods=MOMENTUM_PERIODS) -> DataFra
     )
 
 
-def relative_volatility_history(bars: DataFrame, period: int = VOLATILITY_PERIOD) -> DataFrame:
-    """Relative volatility of every symbol as of each of its bars.
+def with_volatility_history(
+    bars: DataFrame, volatilities: dict[str, str] = {"volatility": "upside"}, period: int = VOLATILITY_PERIOD
+) -> DataFrame:
+    """Add to each bar the relative volatility as of it, by the kinds of range that
+    ``volatilities`` names for its columns.
 
     The weighted mean as of bar t is sum_i x_i r^(t-i) / sum_i r^(t-i). Within a
     stretch of ``STRETCH`` bars both sums are running sums with weights (1/r)^i, one
@@ -235,22 +250,30 @@ def relative_volatility_history(bars: DataFrame, period: int = VOLATILITY_PERIOD
     """
     r = period / (period + 1.0)
     w = by_symbol()
-    number = F.row_number().over(w) - 1
-    rows = with_ranges(bars).withColumn("_no", number)
+    rows = with_ranges(bars).withColumn("_no", F.row_number().over(w) - 1)
     rows = rows.withColumns({"_stretch": F.floor(F.col("_no") / STRETCH), "_at": F.col("_no") % STRETCH})
     running = Window.partitionBy("symbol", "_stretch").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weight = F.pow(F.lit(1 / r), F.col("_at").cast("double"))
-    held = F.col("upside_range").isNotNull()
-    rows = rows.withColumns({
-        "_num": F.sum(F.when(held, F.col("upside_range") * weight).otherwise(0.0)).over(running),
-        "_den": F.sum(F.when(held, weight).otherwise(0.0)).over(running),
-    })
-    ends = F.when(F.col("_at") == STRETCH - 1, F.struct("_num", "_den"))
-    earlier = F.collect_list(ends).over(w.rowsBetween(Window.unboundedPreceding, -1))
-
-    def carried(name: str) -> Column:
-        return F.aggregate("_earlier", F.lit(0.0), lambda total, end: total * r**STRETCH + end[name] * r ** (STRETCH - 1))
-
-    rows = rows.withColumn("_earlier", earlier)
-    mean = F.try_divide(F.col("_num") + r * carried("_num"), F.col("_den") + r * carried("_den"))
-    return rows.select("symbol", "trade_date", F.try_divide(mean, F.col("base")).alias("volatility"))
+    sums = {}
+    for name, kind in volatilities.items():
+        x = F.col(RANGES[kind][0])
+        sums[f"_{name}_num"] = F.sum(F.when(x.isNotNull(), x * weight).otherwise(0.0)).over(running)
+        sums[f"_{name}_den"] = F.sum(F.when(x.isNotNull(), weight).otherwise(0.0)).over(running)
+    rows = rows.withColumns(sums)
+    ends = F.when(F.col("_at") == STRETCH - 1, F.struct(*sums))
+    rows = rows.withColumn("_earlier", F.collect_list(ends).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+
+    def whole(name: str) -> Column:
+        carried = F.aggregate("_earlier", F.lit(0.0), lambda total, end: total * r**STRETCH + end[name] * r ** (STRETCH - 1))
+        return F.col(name) + r * carried
+
+    found = {
+        name: F.try_divide(F.try_divide(whole(f"_{name}_num"), whole(f"_{name}_den")), F.col(RANGES[kind][1]))
+        for name, kind in volatilities.items()
+    }
+    return rows.withColumns(found).drop("_no", "_stretch", "_at", "_earlier", *sums)
+
+
+def relative_volatility_history(bars: DataFrame, period: int = VOLATILITY_PERIOD) -> DataFrame:
+    """Relative volatility of every symbol as of each of its bars."""
+    return with_volatility_history(bars, period=period).select("symbol", "trade_date", "volatility")

@@ -119,6 +119,31 @@ def scored_watchlist(candidates: DataFrame, signals: DataFrame, require_bars: bo
     )
 
 
+def true_range_weights(candidates: DataFrame, volatilities: DataFrame) -> DataFrame:
+    """Every candidate row's volatility and weight, and what both would be with the
+    true range in place of the upside range. ``volatilities`` has one row per symbol."""
+    rows = candidates.join(volatilities, "symbol", "left").withColumn("score", F.lit(None).cast("double"))
+    live = weigh(with_sheet_statistics(rows)).select(
+        "sheet_id",
+        "row_no",
+        "symbol",
+        "category",
+        F.col("volatility").alias("live_volatility"),
+        F.col("weight").alias("live_weight"),
+        F.col("true_volatility").alias("volatility"),
+        "score",
+    )
+    return weigh(with_sheet_statistics(live)).select(
+        "sheet_id",
+        "row_no",
+        "symbol",
+        F.col("live_volatility").alias("volatility"),
+        F.col("volatility").alias("true_volatility"),
+        F.col("live_weight").alias("weight"),
+        F.col("weight").alias("true_weight"),
+    )
+
+
 def rank_rising(scored: DataFrame, admit: str = "score", keys=("sheet_id",)) -> DataFrame:
     """Rows admitted by ``admit > 0`` with a non-null category, ranked within
     each category by score descending, ties to the lowest row_no."""
@@ -129,10 +154,11 @@ def rank_rising(scored: DataFrame, admit: str = "score", keys=("sheet_id",)) ->
     )
 
 
-def select_targets(scored: DataFrame, admit: str = "score", keys=("sheet_id",)) -> DataFrame:
-    """One row per (sheet, category): the best admitted row. Weights are not rescaled."""
+def select_targets(scored: DataFrame, admit: str = "score", keys=("sheet_id",), keep=()) -> DataFrame:
+    """One row per (sheet, category): the best admitted row, with the columns that
+    ``keep`` names besides. Weights are not rescaled."""
     return rank_rising(scored, admit, keys).where(F.col("rank") == 1).select(
-        *keys, "category", "row_no", "symbol", "name", "score", "weight"
+        *keys, "category", "row_no", "symbol", "name", "score", "weight", *keep
     )
 
 

@@ -199,6 +199,13 @@ def sheet_statistics(spark, data_dir, as_of=None):
     return P.sheet_statistics(rows)
 
 
+def true_range_weights(spark, data_dir, as_of=None):
+    """Every candidate's volatility and weight, live and by the true range."""
+    candidates = _candidates(spark, data_dir)
+    as_of = _as_of(spark, data_dir, as_of)
+    return P.true_range_weights(candidates, I.both_volatilities(_bars(spark, data_dir, as_of, candidates), as_of))
+
+
 def target_weight_totals(spark, data_dir, as_of=None):
     return P.target_weight_totals(_candidates(spark, data_dir), target_portfolio(spark, data_dir, as_of))
 
@@ -215,30 +222,33 @@ def unpriced_candidates(spark, data_dir, as_of=None):
 # ---------------------------------------------------------------- history
 
 
-def _monthly(spark, data_dir):
-    pb = _t(spark, data_dir, "price_bars")
-    ends = H.month_ends(pb)
-    signals = H.monthly_signals(B.clean_bars(pb), ends)
-    return ends, signals
+FORWARD = ("next_as_of", "close", "close_next")
+
+
+def _monthly(spark, data_dir, symbols: DataFrame | None = None, volatilities=H.LIVE_VOLATILITY):
+    """The month ends of all bars, and the signals at them of the given symbols."""
+    ends = H.month_ends(_t(spark, data_dir, "price_bars"))
+    return ends, H.monthly_signals(_bars(spark, data_dir, symbols=symbols), ends, volatilities)
 
 
 def target_history(spark, data_dir):
-    ends, signals = _monthly(spark, data_dir)
-    return H.target_history(_candidates(spark, data_dir), signals).select(
+    candidates = _candidates(spark, data_dir)
+    _, signals = _monthly(spark, data_dir, candidates)
+    return H.target_history(candidates, signals).select(
         "as_of", "sheet_id", "category", "row_no", "symbol", "score", "weight"
     )
 
 
 def target_turnover(spark, data_dir):
-    ends, signals = _monthly(spark, data_dir)
     candidates = _candidates(spark, data_dir)
+    ends, signals = _monthly(spark, data_dir, candidates)
     return H.target_turnover(candidates, H.target_history(candidates, signals), ends)
 
 
 def target_forward_returns(spark, data_dir):
-    ends, signals = _monthly(spark, data_dir)
-    history = H.target_history(_candidates(spark, data_dir), signals)
-    return H.target_forward_returns(history, signals, ends)
+    candidates = _candidates(spark, data_dir)
+    _, signals = _monthly(spark, data_dir, candidates)
+    return H.target_forward_returns(H.target_history(candidates, signals, keep=FORWARD))
 
 
 def sheet_rotation_returns(spark, data_dir):
@@ -476,11 +486,13 @@ def _sheet_members(spark, data_dir):
 
 
 def align_series(spark, data_dir):
-    return S.align_series(S.range_series(_bars(spark, data_dir)), _sheet_members(spark, data_dir))
+    members = _sheet_members(spark, data_dir)
+    return S.align_series(S.range_series(_bars(spark, data_dir, symbols=members)), members)
 
 
 def correlation_matrix(spark, data_dir):
-    return S.correlation_matrix(S.range_series(_bars(spark, data_dir)), _sheet_members(spark, data_dir))
+    members = _sheet_members(spark, data_dir)
+    return S.correlation_matrix(S.range_series(_bars(spark, data_dir, symbols=members)), members)
 
 
 def _universe_block_size(spark, data_dir):
