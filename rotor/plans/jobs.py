@@ -16,6 +16,7 @@ from rotor.operators import history as H
 from rotor.operators import indicators as I
 from rotor.operators import portfolio as P
 from rotor.operators import rebalance as R
+from rotor.operators import research
 from rotor.operators import similarity as S
 from rotor.operators import universe as U
 from rotor.sources import broker, listing, quotes
@@ -222,9 +223,6 @@ def unpriced_candidates(spark, data_dir, as_of=None):
 # ---------------------------------------------------------------- history
 
 
-FORWARD = ("next_as_of", "close", "close_next")
-
-
 def _monthly(spark, data_dir, symbols: DataFrame | None = None, volatilities=H.LIVE_VOLATILITY):
     """The month ends of all bars, and the signals at them of the given symbols."""
     ends = H.month_ends(_t(spark, data_dir, "price_bars"))
@@ -248,7 +246,7 @@ def target_turnover(spark, data_dir):
 def target_forward_returns(spark, data_dir):
     candidates = _candidates(spark, data_dir)
     _, signals = _monthly(spark, data_dir, candidates)
-    return H.target_forward_returns(H.target_history(candidates, signals, keep=FORWARD))
+    return H.target_forward_returns(H.target_history(candidates, signals, keep=H.FORWARD))
 
 
 def sheet_rotation_returns(spark, data_dir):
@@ -256,6 +254,45 @@ def sheet_rotation_returns(spark, data_dir):
     return H.sheet_rotation_returns(target_forward_returns(spark, data_dir))
 
 
+# ---------------------------------------------------------------- research
+
+
+def compare_rules(spark, data_dir):
+    candidates = _candidates(spark, data_dir)
+    ends, signals = _monthly(spark, data_dir, candidates, {"volatility": "upside", "true_volatility": "true"})
+    return research.compare_rules(candidates, signals, max(ends.count() - 1, 0))
+
+
+def signal_strength(spark, data_dir):
+    ends, signals = _monthly(spark, data_dir)
+    return research.signal_strength(signals, ends)
+
+
+def target_as_known(spark, data_dir):
+    candidates = _candidates(spark, data_dir)
+    ends, signals = _monthly(spark, data_dir, candidates)
+    deliveries = _t(spark, data_dir, "price_bars").join(candidates.select("symbol").distinct(), "symbol", "left_semi")
+    known = research.signals_as_known(deliveries, signals, ends)
+    return research.target_as_known(H.target_history(candidates, known), H.target_history(candidates, signals))
+
+
+def rotation_backtest(spark, data_dir, capital: float = research.CAPITAL):
+    candidates = _candidates(spark, data_dir)
+    ends, signals = _monthly(spark, data_dir, candidates)
+    deliveries = _t(spark, data_dir, "price_bars").join(candidates.select("symbol").distinct(), "symbol", "left_semi")
+    prices = H.at_month_ends(B.merge_price_bars(deliveries).select("symbol", "trade_date", "close"), ends)
+    dates = [row.as_of for row in ends.orderBy("as_of").collect()]  # twelve a year
+    return research.rotation_backtest(candidates, H.target_history(candidates, signals), prices, dates, capital)
+
+
+def propose_candidates(spark, data_dir, as_of=None, t: float = 0.5):
+    as_of = _as_of(spark, data_dir, as_of)
+    bars = _bars(spark, data_dir, as_of)
+    funds = research.rising_funds(I.momentum_score(bars, as_of), as_of).checkpoint()
+    series = S.range_series(bars.join(funds.select("symbol"), "symbol", "left_semi"))
+    return research.propose_candidates(funds, S.universe_correlation(series, S.block_size_for(funds.count())), t)
+
+
 # ---------------------------------------------------------------- accounts
 
 
@@ -362,6 +399,11 @@ def rebalance_orders(spark, data_dir, as_of=None):
     return orders_from(spark, data_dir, as_of, target_portfolio(spark, data_dir, as_of))
 
 
+def order_flow(spark, data_dir, as_of=None, n: int = 21):
+    as_of = _as_of(spark, data_dir, as_of)
+    return research.order_flow(rebalance_orders(spark, data_dir, as_of), _bars(spark, data_dir, as_of), n)
+
+
 def buy_cash_shortfall(spark, data_dir, as_of=None):
     """Accounts whose run would buy for more than its cash plus sell proceeds."""
     as_of = _as_of(spark, data_dir, as_of)
