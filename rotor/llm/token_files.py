@@ -51,11 +51,17 @@ class _Encoder:
         # byte-level vocabularies spell bytes that are no visible characters as those from 256 on
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         self.spelled = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
+        self.space = chr(self.spelled[ord(" ")])
         self.known: dict[str, bytes] = {}
 
+    def _spell(self, word: str) -> str:
+        if word.isascii() and word.isprintable():  # of these, only the space is spelled otherwise
+            return word.replace(" ", self.space)
+        return word.encode().decode("latin-1").translate(self.spelled)
+
     def _encode(self, chunk: str) -> bytes:
         words = [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.split(chunk)
-        ids = [token.id for word in words for token in self.merge(word.encode().decode("latin-1").translate(self.spelled))]
+        ids = [token.id for word in words for token in self.merge(self._spell(word))]
         return array("i", ids).tobytes()
 
     def all(self, chunks: list[str]) -> list[bytes]:
