@@ -1,8 +1,8 @@
 """Co-movement of funds: aligned series, Pearson correlations.
 
 The series of a fund is its daily true range. Pairwise statistics over shared
-days are computed per pair of symbol blocks: symbols of a group are numbered
-and cut into blocks of ``block_size``; each series row is sent to the block
+days are computed per pair of symbol blocks: symbols of a group are dealt
+by hash into blocks of about ``block_size``; each series row is sent to the block
 pairs that contain its block, and one task per block pair turns its two dense
 (day x symbol) matrices into every pair's n_obs and correlation with numpy.
 That replaces a self-join that would emit one row per pair and shared day,
@@ -139,8 +139,8 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "group_id": np.full(len(idx_a), group_id, dtype=np.int64),
-            "symbol_a": names_a[idx_a],
-            "symbol_b": names_b[idx_b],
+            "symbol_a": np.minimum(names_a[idx_a], names_b[idx_b]),
+            "symbol_b": np.maximum(names_a[idx_a], names_b[idx_b]),
             "n_obs": np.concatenate(parts_n).astype(np.int64),
             "corr": np.concatenate(parts_corr),
         }
@@ -165,17 +165,16 @@ def pair_correlations(series: DataFrame, members: DataFrame, block_size: int | N
     n_obs < 2 or either series is constant on the shared days)."""
     if block_size is None:
         block_size = choose_block_size(members)
-    numbered = members.select("group_id", "symbol").distinct().withColumn(
-        "sym_no", F.row_number().over(Window.partitionBy("group_id").orderBy("symbol")) - 1
-    )
-    numbered = numbered.withColumn("block", (F.col("sym_no") / block_size).cast("int"))
-    n_blocks = numbered.groupBy("group_id").agg((F.max("block") + 1).alias("n_blocks"))
+    members = members.select("group_id", "symbol").distinct()
+    n_blocks = members.groupBy("group_id").agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("n_blocks"))
+    block = F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int")
+    placed = members.join(n_blocks, "group_id").withColumn("block", block)
     days = series.select("trade_date").distinct().withColumn(
         "day_no", F.row_number().over(Window.orderBy("trade_date"))
     )
     rows = (
         series.join(F.broadcast(days), "trade_date")
-        .join(numbered.join(n_blocks, "group_id"), "symbol")
+        .join(placed, "symbol")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("block_a", F.least("block", "other"))
         .withColumn("block_b", F.greatest("block", "other"))

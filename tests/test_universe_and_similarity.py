@@ -8,6 +8,7 @@ import pytest
 
 from rotor.operators import similarity as S
 from rotor.operators import universe as U
+from rotor.plans import jobs
 from rotor.sources import listing
 
 TS = dt.datetime(2024, 1, 5)
@@ -82,3 +83,12 @@ def test_universe_correlation_matches_brute_force(spark):
                 assert corr is None
             else:
                 assert corr == pytest.approx(float(np.corrcoef(x, y)[0, 1]), rel=1e-9, abs=1e-12)
+
+
+def test_blocks_do_not_change_the_pairs(spark, data_root):
+    series = S.range_series(jobs._bars(spark, f"{data_root}/sf0.01")).where("trade_date >= '2024-01-01'").cache()
+    whole, cut = (sorted((r.symbol_a, r.symbol_b, r.n_obs, r.corr) for r in S.universe_correlation(series, size).collect()) for size in (1000, 4))
+    series.unpersist()
+    assert len(whole) > 100 and all(a < b for a, b, *_ in cut)
+    assert [r[:3] for r in cut] == [r[:3] for r in whole]
+    assert all(x[3] == pytest.approx(y[3]) for x, y in zip(cut, whole))
