@@ -13,6 +13,12 @@ row per task at most. Every link is confirmed on the full sets. Each class first
 checks the partner it met most often; then all candidate pairs that still stand in
 different groups are checked.
 
+That leaves buckets of three or more whose members stand in different groups. Edits of
+one original can each be near it and not near each other, so members are first checked
+against the one that meets the most others. In buckets that still hold several groups,
+all members are compared: buckets are split into blocks, each pair of blocks is one
+matrix product, and a product returns a row per document, not per pair.
+
 Null texts and texts without words have an empty set and link with nothing, like
 rows without an id. Rows that share an id are one node.
 """
@@ -26,7 +32,10 @@ from pyspark.sql import functions as F
 
 from rotor.llm.arrays import MULTIPLIERS, U64, groups, mixed, parted, row_slices, shuffle_parts, text_bytes, unpacked, word_hashes
 from rotor.llm.components import components
+from rotor.llm.vectors import key_groups
 
+BLOCK = 512
+BLOCK_SHINGLES = 1 << 21
 MEMBER = {"key": U64, "doc": np.int64}
 PAIR = {"a": np.int64, "b": np.int64, "n": np.int64}
 
@@ -115,13 +124,18 @@ def _pair_rows(pairs: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[n], pa.int64()) for n in PAIR], [*PAIR])
 
 
+def _table_keys(column: pa.Array, bands: int) -> np.ndarray:
+    """The keys of each document in all tables, document after document."""
+    data, _ = text_bytes(column)
+    sketch = np.frombuffer(data.tobytes(), U64).reshape(-1, 2 * bands)
+    table = np.arange(bands * bands, dtype=U64).reshape(bands, bands)
+    return mixed(sketch[:, :bands, None] * MULTIPLIERS[0] + sketch[:, None, bands:] * MULTIPLIERS[3] + table).ravel()
+
+
 def _keys(batches, bands: int, parts: int):
     """Table keys by part; pairs that already meet here travel in the same rows."""
     for batch in batches:
-        data, _ = text_bytes(batch.column(1))
-        sketch = np.frombuffer(data.tobytes(), U64).reshape(-1, 2 * bands)
-        table = np.arange(bands * bands, dtype=U64).reshape(bands, bands)
-        keys = mixed(sketch[:, :bands, None] * MULTIPLIERS[0] + sketch[:, None, bands:] * MULTIPLIERS[3] + table).ravel()
+        keys = _table_keys(batch.column(1), bands)
         docs = np.repeat(batch.column(0).to_numpy(), bands * bands)
         pairs, heads = _meetings(keys, docs)
         for columns, given in (({"key": keys[heads], "doc": docs[heads]}, MEMBER), (pairs, PAIR)):
@@ -156,6 +170,83 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
+    """The pairs whose ends stand in different groups, and these groups."""
+    for end in ("a", "b"):
+        of = label.select(F.col("id").alias(end), F.col("component_id").alias(f"of_{end}"))
+        pairs = pairs.join(of, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    return pairs.where("of_a != of_b")
+
+
+def _entries(batches, bands: int):
+    for batch in batches:
+        keys = _table_keys(batch.column(1), bands)
+        row = pa.array(np.repeat(np.arange(batch.num_rows), bands * bands))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(batch[n].take(row) for n in ("doc_id", "size", "label"))], ["key", "doc_id", "size", "label"])
+
+
+def _crowded(firsts: DataFrame, pairs: DataFrame, label: DataFrame, bands: int) -> DataFrame:
+    """Members of the buckets of three or more that hold several groups, with the
+    number of members and of blocks. Of buckets with equal members one is given.
+
+    The pairs of a bucket connect all its members, so each group in such a bucket
+    has a pair that leads out of it, and other groups need no look."""
+    leaving = _apart(pairs, label).select(F.explode(F.array("of_a", "of_b")).alias("label")).distinct()
+    named = firsts.join(label.select(F.col("id").alias("doc_id"), F.col("component_id").alias("label")), "doc_id", "left")
+    named = named.select("doc_id", "bands", "size", F.coalesce("label", "doc_id").alias("label")).join(leaving, "label", "left_semi")
+    entries = named.select("doc_id", "bands", "size", "label").mapInArrow(lambda x: _entries(x, bands), "key long, doc_id long, size long, label long")
+    marks = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(i)), 32)).alias(f"mark_{i}") for i in (0, 1)]
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n"), blocks, F.min("doc_id").alias("least"), *marks, (F.min("label") != F.max("label")).alias("several"))
+    buckets = buckets.where("n > 2 and several").groupBy("n", "blocks", "least", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    return entries.select("key", "doc_id").join(buckets.select("key", "n", "blocks"), "key").checkpoint()
+
+
+def _to_hubs(members: DataFrame) -> DataFrame:
+    """Each member with the one of its bucket that meets the most others in all buckets."""
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("b"))
+    return members.join(hubs, "key").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+
+
+def _linked(batches, percent: int):
+    """For each document of a pair of blocks, the smallest id it reaches over links there."""
+    for group in key_groups(batches, ["key", "low", "high"]):
+        ids, lists = group["id"].to_numpy(), group["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        _, column, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = holders > 1  # others are in no intersection
+        row, column = np.repeat(np.arange(len(ids)), sizes)[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((len(ids), len(ids)))
+        for begin in range(0, int(common.sum()), 4096):
+            at = slice(*np.searchsorted(column, [begin, begin + 4096]))
+            held = np.zeros((len(ids), min(4096, int(common.sum()) - begin)), np.float32)
+            held[row[at], column[at] - begin] = 1
+            shared += held @ held.T
+        a, b = np.nonzero(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
+        root = ids.copy()
+        while True:
+            least = root.copy()
+            np.minimum.at(least, a, root[b])
+            if (least == root).all():
+                break
+            root = least
+        some = root != ids
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(root[some])], ["a", "b"])
+
+
+def _compared(members: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Links that stand for all pairs of members of each bucket that are near."""
+    keys = ["key", "low", "high"]
+    placed = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("doc_id").alias("id"))
+    placed = placed.join(sets, "id").repartition(parts, *keys).sortWithinPartitions(*keys)
+    return placed.mapInArrow(lambda x: _linked(x, percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 10, rows: int = 3) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles, component_id (the smallest id reachable
     over links, itself included) and kept, whether that is its own id."""
@@ -166,7 +257,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     marks = ["n_shingles", "mark_a", "mark_b"]
     classes = full.groupBy(*marks).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
-    firsts = classes.select("first.doc_id", "first.bands")
+    firsts = classes.select("first.doc_id", "first.bands", F.col("n_shingles").alias("size"))
     keyed = firsts.mapInArrow(lambda x: _keys(x, bands, parts), "part int, key binary, doc binary, a binary, b binary, n binary")
     met = keyed.repartitionById(parts, "part").mapInArrow(_buckets, "a long, b long, n long")
     pairs = met.groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
@@ -175,11 +266,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     sets = slim.join(wanted, "doc_id", "left_semi").mapInArrow(lambda x: _sets(x, words), "id long, shingles array<long>").checkpoint()
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
     links = _confirmed(best, sets, percent).checkpoint()
-    label = components(links)
-    named = pairs.join(label.select(F.col("id").alias("a"), F.col("component_id").alias("of_a")), "a", "left")
-    named = named.join(label.select(F.col("id").alias("b"), F.col("component_id").alias("of_b")), "b", "left")
-    apart = named.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).join(best, ["a", "b"], "left_anti")
+    apart = _apart(pairs, components(links)).join(best, ["a", "b"], "left_anti")
     label = components(links.unionByName(_confirmed(apart, sets, percent)))
+    for more in (lambda x: _confirmed(_to_hubs(x), sets, percent), lambda x: _compared(x, sets, percent, parts)):
+        members = _crowded(firsts, pairs, label, bands)
+        if members.isEmpty():
+            break
+        label = components(label.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more(members)))
 
     copies = classes.select(*marks, F.col("first.doc_id").alias("id")).join(label, "id", "left")
     copies = copies.select(*marks, F.coalesce("component_id", "id").alias("component_id"))

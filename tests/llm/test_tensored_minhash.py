@@ -4,7 +4,7 @@ import random
 import re
 
 from rotor.llm.components import components
-from rotor.llm.tensored_minhash import near_duplicates
+from rotor.llm.tensored_minhash import _compared, near_duplicates
 
 
 def shingles(text, words):
@@ -46,6 +46,29 @@ def test_matches_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_edits_near_their_original_only(spark):
+    """Edits made up for the test, each with other words changed, of an original of middle id."""
+    pick = random.Random(8)
+    base = [f"word{i}" for i in range(300)]
+    rows = [(150, " ".join(base))]
+    for i in [*range(150), *range(151, 301)]:
+        text = list(base)
+        for at in pick.sample(range(5, 295, 5), 7):
+            text[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(text)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert sum(r.component_id == 0 for r in got) >= 299  # two near texts meet with probability 0.998 or more
+
+
+def test_blocks_compare_all_members(spark):
+    """A chain of sets, each near the next only, whose members lie in different blocks."""
+    sets = [(i * 37 % 101, list(range(i * 5, i * 5 + 50))) for i in range(100)] + [(200, [1, 2, 3]), (201, [1, 2, 3, 9000])]
+    members = spark.createDataFrame([(7, i, 5) for i, _ in sets], "key long, doc_id long, blocks int")
+    links = _compared(members, spark.createDataFrame(sets, "id long, shingles array<long>"), 80, 4)
+    got = {r.id: r.component_id for r in components(links).collect()}
+    assert got == {i: 0 for i, _ in sets[:100]}
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (9, "a b c d e f")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
