@@ -6,7 +6,9 @@ a text to its likeness with a set of landmark texts, and kernel ridge regression
 tells each language from all others. A batch is scored by matrix products.
 
 The fit takes at most about `sample` texts, as many of each language as of any other
-where there are enough; scoring covers whole texts of all rows. Texts that are null or
+where there are enough; scoring covers whole texts of all rows. A long text has nearly
+all runs somewhere, so it is scored in pieces of a few kilobytes, whose evidence
+counts by their length; the fit takes the middle piece of a text in its sample. Texts that are null or
 hold no letter are `und`, with score 0, and so are all if nothing was learned.
 """
 
@@ -25,6 +27,19 @@ from rotor.llm.arrays import LOWER, text_bytes, translated
 LENGTHS = (2, 3, 4)
 WIDTH = 1 << 13
 ROWS = 256
+PIECE = 4096
+
+
+def pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces of each text start, with the end last, and the first piece of
+    each text. Pieces of a text are of about equal length, at most `PIECE` bytes; an
+    empty text is one piece."""
+    sizes = np.diff(offsets)
+    counts = np.maximum(1, -(-sizes // PIECE))
+    firsts = np.cumsum(counts) - counts
+    number = np.arange(counts.sum()) - np.repeat(firsts, counts)
+    starts = np.repeat(offsets[:-1], counts) + number * np.repeat(sizes, counts) // np.repeat(counts, counts)
+    return np.append(starts, offsets[-1]), firsts
 
 
 def presences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -55,9 +70,15 @@ class LanguageModel:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best language's number and its share of all languages' evidence."""
-        evidence = (_scaled(rows) @ self.landmarks) @ self.weights
+    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the best language's number and its share of all languages' evidence."""
+        edges, firsts = pieces(offsets)
+        evidence = np.zeros((len(edges) - 1, len(self.languages)))
+        for begin in range(0, len(evidence), ROWS):
+            rows = presences(data, edges[begin:begin + ROWS + 1])
+            evidence[begin:begin + ROWS] = (_scaled(rows) @ self.landmarks) @ self.weights
+        sizes = np.maximum(np.diff(edges), 1)[:, None]
+        evidence = np.add.reduceat(evidence * sizes, firsts) / np.add.reduceat(sizes, firsts)
         best = evidence.argmax(1)
         share = np.exp(5 * (evidence - evidence.max(1, keepdims=True)))
         return best, 1 / share.sum(1)
@@ -89,6 +110,10 @@ def train(docs: DataFrame, sample: int = 4000) -> LanguageModel | None:
     def packed(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
+            edges, firsts = pieces(offsets)
+            middle = (firsts + np.append(firsts[1:], len(edges) - 1)) // 2
+            data = np.concatenate([data[:0], *(data[edges[at]:edges[at + 1]] for at in middle)])
+            offsets = np.append(0, np.cumsum(edges[middle + 1] - edges[middle]))
             for begin in range(0, batch.num_rows, ROWS):
                 rows = np.packbits(presences(data, offsets[begin:begin + ROWS + 1]).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, ROWS), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "runs"])
@@ -113,7 +138,7 @@ def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text")
         for batch in batches:
             data, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
             for begin in range(0, batch.num_rows, ROWS):
-                best, share = model.predict(presences(data, offsets[begin:begin + ROWS + 1]))
+                best, share = model.predict(data, offsets[begin:begin + ROWS + 1])
                 part = batch.slice(begin, ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns, names.take(pa.array(best)), pa.array(share.astype(float))], [*part.schema.names, "lang_pred", "score"])
 

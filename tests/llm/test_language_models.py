@@ -70,3 +70,20 @@ def test_languages_held_out(spark):
     assert sum(got[i].lang_pred == lang for i, lang, _ in rows if i >= 200) >= 196
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in got.values())
+
+
+def test_languages_of_long_texts():
+    """Megabytes of two made-up languages that differ in how often they use each letter."""
+    draw = np.random.default_rng(4)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz ", np.uint8)
+    odds = {"aa": np.linspace(1, 9, 27), "bb": np.linspace(9, 1, 27)}
+    text = lambda lang, size: draw.choice(letters, size, p=odds[lang] / odds[lang].sum())
+
+    def joined(texts):
+        return np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+
+    langs = np.array(["aa", "bb"] * 100)
+    model = string_kernel.fit(string_kernel.presences(*joined([text(lang, 1500) for lang in langs])), langs)
+    best, share = model.predict(*joined([text("aa", 3_000_000), text("bb", 900), text("bb", 3_000_000), text("aa", 0), text("aa", 900)]))
+    assert [model.languages[i] for i in best[[0, 1, 2, 4]]] == ["aa", "bb", "bb", "aa"]
+    assert (share[[0, 2]] > 0.9).all()
