@@ -5,8 +5,10 @@ signed axis that it then lies closest to. Each table has a turn of its own. A qu
 looks into the buckets of the axes nearest to it, `probes` in each table, and what it
 finds there is ranked exactly, in double precision.
 
-Inner products of vectors of unequal lengths become angles by one more coordinate,
-which brings all candidates to the length of the longest. Equal vectors are searched
+Among vectors of about equal length the largest inner products are the smallest angles.
+So candidates are split into bands of length, each with tables of its own, and a query
+searches all bands. Bands that fit into one block are pooled and compared with every
+query. Equal vectors are searched
 once; their ids, of which no more than k + 1 can matter, are put back afterwards.
 Buckets are split into blocks of bounded size, each a matrix product.
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from rotor.llm.vectors import key_groups, matrix, usable_vectors
 
 BLOCK = 4096
+BAND = 1.1  # the longest vector of a band over the shortest
 
 
 def turned(rows: np.ndarray, table: int) -> np.ndarray:
@@ -50,28 +53,42 @@ def nearest_axes(rows: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-both, count - 1, axis=1)[:, :count]
 
 
-def _hashed(batches, size: int, longest: float, even: bool, tables: int, probes: int, blocks: dict | None, probing: bool):
+def _bands(rows: np.ndarray, longest: float) -> np.ndarray:
+    """The band of length of each row, from 0 for the longest."""
+    return np.floor(np.log(longest / np.linalg.norm(rows, axis=1)) / np.log(BAND) + 1e-3).astype(np.int64)
+
+
+def _places(rows: np.ndarray, bands: np.ndarray, large: list[int], tables: int, probes: int, probing: bool):
+    """Rows with the tables and axes where they lie or look; table -1 is the pool."""
+    every = np.arange(len(rows))
+    pooled = every if probing else np.flatnonzero(~np.isin(bands, large))
+    yield pooled, np.full(len(pooled), -1), np.zeros(len(pooled), np.int64)
+    hashed = every if probing else np.flatnonzero(np.isin(bands, large))
+    if not large or not len(hashed):
+        return
+    plain = rows[hashed] / np.linalg.norm(rows[hashed], axis=1, keepdims=True)
+    for table in range(tables):
+        axes = nearest_axes(turned(plain, table), probes if probing else 1)
+        row = np.repeat(hashed, axes.shape[1])
+        for band in large if probing else [bands[row]]:
+            yield row, np.zeros(len(row), np.int64) + band * tables + table, axes.ravel()
+
+
+def _hashed(batches, size: int, longest: float, large: list[int], tables: int, probes: int, blocks: dict | None, probing: bool):
     """A row for each table and bucket of a vector; for queries, of each block of it."""
     for batch in batches:
         rows = matrix(batch["embedding"], size)
-        lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-        plain = rows / (lengths if probing or even else longest)
-        if not even:
-            rest = np.zeros_like(lengths) if probing else np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
-            plain = np.hstack([plain, rest])
-        for table in range(tables):
-            axes = nearest_axes(turned(plain, table), probes if probing else 1)
-            row, axis = np.repeat(np.arange(len(rows)), axes.shape[1]), axes.ravel()
+        for row, table, axis in _places(rows, _bands(rows, longest), large, tables, probes, probing):
             block = np.zeros(len(row), np.int64)
             if blocks is not None:
-                count = np.array([blocks.get((table, int(a)), 0) for a in axis], np.int64)
+                count = np.array([blocks.get(place, 0) for place in zip(table.tolist(), axis.tolist())], np.int64)
                 if probing:
-                    row, axis = np.repeat(row, count), np.repeat(axis, count)
+                    row, table, axis = np.repeat(row, count), np.repeat(table, count), np.repeat(axis, count)
                     block = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 else:
                     block = batch["vec_id"].to_numpy()[row] // 7 % count
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(row), table), pa.int32()), pa.array(axis, pa.int32()), pa.array(block, pa.int32()),
+                [pa.array(table, pa.int32()), pa.array(axis, pa.int32()), pa.array(block, pa.int32()),
                  pa.array(np.full(len(row), probing)), batch["vec_id"].take(pa.array(row)), batch["embedding"].take(pa.array(row))],
                 ["table", "axis", "block", "probing", "vec_id", "embedding"])
 
@@ -106,24 +123,31 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     asked = asked.join(classes.select("embedding", F.col("vec_id").alias("query")), "embedding")
 
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    spread = classes.agg(F.min(length), F.max(length)).first()
-    longest, even = spread[1] or 1.0, (spread[1] or 1.0) - (spread[0] or 1.0) <= 1e-6 * (spread[1] or 1.0)
+    longest = classes.agg(F.max(length)).first()[0] or 1.0
     schema = "table int, axis int, block int, probing boolean, vec_id long, embedding array<double>"
-
-    def hashed(df, blocks, probing):
-        return df.select("vec_id", "embedding").mapInArrow(lambda x: _hashed(x, size, longest, even, tables, probes, blocks, probing), schema)
-
-    # at most tables * axes counts, whatever the number of rows
-    counts = hashed(classes, None, False).groupBy("table", "axis").count().collect()
-    blocks = {(r.table, r.axis): -(-r["count"] // BLOCK) for r in counts}
-    queries = classes.join(asked.select("query").distinct(), F.col("vec_id") == F.col("query"), "left_semi")
     keys = ["table", "axis", "block"]
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = hashed(classes, blocks, False).unionByName(hashed(queries, blocks, True)).repartition(parts, *keys).sortWithinPartitions(*keys, "probing")
-    found = placed.mapInArrow(lambda x: _ranked(x, size, k + 1), "query long, near long, score double")
-
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "near")
-    found = found.groupBy("query", "near").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best_first)).where(F.col("n") <= k + 1)
+
+    def searched(queries, large):
+        def hashed(df, blocks, probing):
+            return df.select("vec_id", "embedding").mapInArrow(lambda x: _hashed(x, size, longest, large, tables, probes, blocks, probing), schema)
+
+        # at most tables * axes counts a band, whatever the number of rows
+        counts = hashed(classes, None, False).groupBy("table", "axis").count().collect()
+        blocks = {(r.table, r.axis): -(-r["count"] // BLOCK) for r in counts}
+        placed = hashed(classes, blocks, False).unionByName(hashed(queries, blocks, True)).repartition(parts, *keys).sortWithinPartitions(*keys, "probing")
+        found = placed.mapInArrow(lambda x: _ranked(x, size, k + 1), "query long, near long, score double")
+        return found.groupBy("query", "near").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best_first)).where(F.col("n") <= k + 1)
+
+    def banded(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_bands(matrix(batch["embedding"], size), longest))], ["band"])
+
+    sizes = classes.select("embedding").mapInArrow(banded, "band long").groupBy("band").count()
+    large = sorted(r.band for r in sizes.where(F.col("count") > BLOCK).collect())
+    queries = classes.join(asked.select("query").distinct(), F.col("vec_id") == F.col("query"), "left_semi")
+    found = searched(queries, large)
     found = found.join(classes.select(F.col("vec_id").alias("near"), "ids"), "near")
     lists = found.groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "ids"))).alias("found"))
     each = asked.select("query_id", "query").join(lists, "query").select("query_id", F.explode("found").alias("f")).select("query_id", (-F.col("f.minus")).alias("score"), F.explode("f.ids").alias("vec_id"))

@@ -42,6 +42,30 @@ def test_neighbours(spark):
         assert [i for i, _ in got[320]] == list(range(300, 310))  # ties go to the smaller id
 
 
+def recall(spark, rows, queries, k=20):
+    """The share of true neighbours found, once each query has all its k rows."""
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(df, F.col("vec_id").isin(queries), k=k).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in queries:
+        scores = rows @ rows[query]
+        scores[query] = -np.inf
+        assert len(got[query]) == min(k, len(rows) - 1)
+        hits += len(got[query] & set(np.argsort(-scores)[:k].tolist()))
+    return hits / (k * len(queries))
+
+
+def test_neighbours_of_widely_differing_lengths(spark):
+    draw = np.random.default_rng(9)
+    rows = draw.normal(size=(10_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[6000:] *= draw.lognormal(size=(4000, 1))
+    rows[17] *= 10
+    assert recall(spark, rows, list(range(0, 10_000, 100))) >= 0.9
+
+
 def test_links(spark):
     rows, table = invented(False)
     got = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()}
