@@ -8,7 +8,7 @@ finds there is ranked exactly, in double precision.
 Among vectors of about equal length the largest inner products are the smallest angles.
 So candidates are split into bands of length, each with tables of its own, and a query
 searches all bands. Bands that fit into one block are pooled and compared with every
-query. Equal vectors are searched
+query, and so are all candidates with a query that finds fewer than k. Equal vectors are searched
 once; their ids, of which no more than k + 1 can matter, are put back afterwards.
 Buckets are split into blocks of bounded size, each a matrix product.
 
@@ -148,6 +148,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     large = sorted(r.band for r in sizes.where(F.col("count") > BLOCK).collect())
     queries = classes.join(asked.select("query").distinct(), F.col("vec_id") == F.col("query"), "left_semi")
     found = searched(queries, large)
+    if large:
+        found = found.checkpoint()
+        enough = found.join(classes.select(F.col("vec_id").alias("near"), F.size("ids").alias("copies")), "near").groupBy("query").agg(F.sum("copies").alias("n")).where(F.col("n") > k)
+        short = queries.join(enough, F.col("vec_id") == F.col("query"), "left_anti").checkpoint()
+        if not short.isEmpty():
+            found = found.unionByName(searched(short, [])).groupBy("query", "near").agg(F.max("score").alias("score"))
+            found = found.withColumn("n", F.row_number().over(best_first)).where(F.col("n") <= k + 1)
     found = found.join(classes.select(F.col("vec_id").alias("near"), "ids"), "near")
     lists = found.groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "ids"))).alias("found"))
     each = asked.select("query_id", "query").join(lists, "query").select("query_id", F.explode("found").alias("f")).select("query_id", (-F.col("f.minus")).alias("score"), F.explode("f.ids").alias("vec_id"))

@@ -66,6 +66,15 @@ def test_neighbours_of_widely_differing_lengths(spark):
     assert recall(spark, rows, list(range(0, 10_000, 100))) >= 0.9
 
 
+def test_every_query_gets_all_its_rows(spark):
+    draw = np.random.default_rng(10)
+    assert recall(spark, draw.normal(size=(21, 64)), list(range(21))) == 1
+    rows = draw.normal(size=64) + draw.normal(size=(5000, 64)) * 0.01
+    rows[:3] = -rows[:3]  # all others lie on the far side
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    assert recall(spark, rows, [0, 1, 2]) == 1
+
+
 def test_links(spark):
     rows, table = invented(False)
     got = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()}
