@@ -118,13 +118,14 @@ def _sampled(ids: DataFrame, sample: int) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit on `labels` (doc_id, quality) and on those of `docs` that have no label."""
+    """Fit on `labels` (doc_id, quality) and on `docs`, which count as unlabelled whether
+    or not they have a label."""
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0]
     prior = 0.5 if prior is None else float(prior)
     ids = docs.where("doc_id is not null").select("doc_id")
     good = _sampled(known.where("quality = 1").select("doc_id"), sample).withColumn("good", F.lit(True))
-    rest = _sampled(ids.join(labels.select("doc_id"), "doc_id", "left_anti"), sample).withColumn("good", F.lit(False))
+    rest = _sampled(ids, sample).withColumn("good", F.lit(False))
     # twice the sample bounds what is broadcast and what the fit collects
     chosen = docs.select("doc_id", "text").join(F.broadcast(good.union(rest)), "doc_id").select("good", "text")
     as_bytes = lambda values: pa.array([row.tobytes() for row in values], pa.binary())

@@ -26,6 +26,15 @@ def test_held_out_texts(spark):
     assert len(rows) == 300 and right >= 294
 
 
+def test_all_texts_labelled(spark):
+    pick = random.Random(8)
+    kinds = [pick.random() < 0.4 for _ in range(600)]
+    docs = spark.createDataFrame([(i, invented_text(pick, good)) for i, good in enumerate(kinds)], DOCS)
+    labels = spark.createDataFrame([(i, int(good)) for i, good in enumerate(kinds[:400])], LABELS)
+    rows = scored(docs.where("doc_id >= 400"), train(docs.where("doc_id < 400"), labels)).collect()
+    assert sum((row.score >= 0.5) == kinds[row.doc_id] for row in rows) >= 196
+
+
 def test_odd_rows(spark):
     pick = random.Random(7)
     texts = [None, "", " ", "long text. " * 100_000, "same", "same", *(invented_text(pick, i % 2 == 0) for i in range(60))]
