@@ -79,22 +79,23 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U64) * MULTIPLIERS[0])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: bytes = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, A-Z in lower case, and the number of words
-    before each text (the total last). Words never run across texts."""
+    before each text (the total last). Words never run across texts. `in_word` marks
+    the bytes that words consist of."""
     hashes, firsts, begin = [np.zeros(0, U64)], [np.zeros(0, np.int64)], 0
     bounds = np.unique(offsets)
     while begin < len(data):
         end = min(begin + PIECE, len(data))
         while end < len(data):  # move on to the next end of a word
-            gap = np.flatnonzero(translated(data[end:end + PIECE], IN_WORD) == 0)
+            gap = np.flatnonzero(translated(data[end:end + PIECE], in_word) == 0)
             if len(gap):
                 end += int(gap[0])
                 break
             end = min(end + PIECE, len(data))
         piece = data[begin:end]
         inside = np.zeros(len(piece) + 2, bool)
-        inside[1:-1] = translated(piece, IN_WORD)
+        inside[1:-1] = translated(piece, in_word)
         turns = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = turns[::2], turns[1::2]
         cuts = bounds[np.searchsorted(bounds, begin, "right"):np.searchsorted(bounds, end)] - begin

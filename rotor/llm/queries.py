@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotor.llm import (
-    binary_codes, byte_pairs, cross_polytope, kneser_ney, poisson_mixing, string_kernel, suffix_repeats, tensored_minhash, token_files,
-    unlabelled_quality,
+    binary_codes, bounded_clusters, byte_pairs, cross_polytope, kneser_ney, merkle, poisson_mixing, string_kernel, suffix_repeats,
+    tensored_minhash, token_files, unlabelled_quality, winnowing,
 )
 from rotor.session import work_root
 
@@ -84,3 +86,37 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     found = string_kernel.identified(docs.drop("lang"), string_kernel.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    rows, sets = winnowing.shared_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    sets = sets.select("item_set", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
+    n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["first"])
+    return rows.join(sets, "item_set", "left").select(
+        "doc_id", "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), F.col("passages").isNotNull().alias("contaminated"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, after three rounds from 16 drawn centroids."""
+    found, centroids = bounded_clusters.clustered(_read(spark, data_dir, "embeddings"), size=64, clusters=16, rounds=3)
+    sums = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("sum")).collect()
+    total, long = sum(int(r["sum"]) for r in sums), lambda x: x if x < 1 << 63 else None
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    rows = [(r.cluster, long(int(r["sum"])), long(total), digests[r.cluster]) for r in sums]
+    stats = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(stats), "cluster").select("vec_id", "cluster", "distance", *stats.columns[1:])  # a row per cluster
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the dataset's Merkle trees, and whether a copy of the
+    dataset still leads to the root. In the copy every fifth text has lost its capitals."""
+    docs, fields = _read(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars"]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = F.when(fold("doc_id", 5) == 0, merkle.leaf(*fields, changed))
+    leaves = docs.select("doc_id", "source", merkle.leaf(*fields, "text").alias("leaf"), copy.alias("copy"))
+    found = merkle.proofs(leaves, "source", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest(merkle.proof()).alias("proof_sha256"),
+        merkle.folded(F.coalesce("copy", "leaf")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
