@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +35,12 @@ def whole_json(text: str | Column, schema: str) -> Column:
     second value, or an end missing. `from_json` alone reads the first value only."""
     text = F.col(text) if isinstance(text, str) else text
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    only = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))  # names the parsed text once
+    return F.get(only, F.lit(0))
 
 
-def reuse_small(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate that several branches of one job read (a
-    target table, say) instead of recomputing its whole lineage per branch.
-    A lost block is recomputed from lineage, so this survives executor loss."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row. Spark copies the expression of a plain
+    column into every filter and function that uses it, so a decoded reply would be decoded
+    again for each; it doesn't copy what comes out of a generator."""
+    return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

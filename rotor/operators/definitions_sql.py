@@ -705,14 +705,15 @@ h_reason AS (
   FROM h_parsed p),
 o_once AS (SELECT order_id, any_value(account_id) AS account_id, any_value(sent_at) AS sent_at, any_value(body) AS body
            FROM order_replies GROUP BY order_id)
-SELECT 'quote_replies' AS source, CAST(NULL AS VARCHAR) AS account_id, symbol, fetched_at AS reply_at, reason
+SELECT 'quote_replies' AS source, CAST(NULL AS VARCHAR) AS account_id, symbol, fetched_at AS reply_at,
+       CAST(NULL AS BIGINT) AS order_id, reason
 FROM q_checked WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'balance_replies', account_id, NULL, fetched_at, reason FROM b_reason WHERE reason IS NOT NULL
+SELECT 'balance_replies', account_id, NULL, fetched_at, NULL, reason FROM b_reason WHERE reason IS NOT NULL
 UNION ALL
-SELECT 'position_replies', account_id, NULL, fetched_at, reason FROM h_reason WHERE reason IS NOT NULL
+SELECT 'position_replies', account_id, NULL, fetched_at, NULL, reason FROM h_reason WHERE reason IS NOT NULL
 UNION ALL
-SELECT DISTINCT 'order_replies', account_id, NULL, sent_at, 'not_json' FROM o_once WHERE NOT json_valid(body)
+SELECT 'order_replies', account_id, NULL, sent_at, order_id, 'not_json' FROM o_once WHERE NOT json_valid(body)
 """
 
 HOLDINGS_DRIFT_SQL = f"""

@@ -21,17 +21,21 @@ from rotor.operators.indicators import symbol_signals
 
 # The quantile of volatility that sets the penalty floor.
 VOLATILITY_QUANTILE = 0.25
+PRICE = ("price", "price_date")
 
 
 def candidate_signals(candidates: DataFrame, price_bars: DataFrame, as_of) -> DataFrame:
-    """Signals (volatility, score) of the candidates' symbols only.
+    """Signals (volatility, score) of the candidates' symbols only, and what a share
+    costs: the close and day of the newest bar, if it lies in the trailing year.
 
     The bars are first cut to the candidate symbols with a semi-join, broadcast
     when the symbol list is small enough.
     """
     symbols = candidates.select("symbol").where(F.col("symbol").isNotNull()).distinct()
     bars = clean_bars(price_bars.join(symbols, "symbol", "left_semi"), as_of)
-    return symbol_signals(bars, as_of).select("symbol", "volatility", "score")
+    recent = F.col("trade_date") >= F.add_months(F.lit(as_of).cast("date"), -12)
+    prices = [F.when(recent, F.col(c)).alias(name) for c, name in zip(("close", "trade_date"), PRICE)]
+    return symbol_signals(bars, as_of).select("symbol", "volatility", "score", *prices)
 
 
 def penalty_expr(volatility: Column, q: Column) -> Column:
@@ -79,9 +83,10 @@ def weigh(rows: DataFrame) -> DataFrame:
     return rows.withColumn("penalty", penalty).withColumn("weight", weight).withColumn("adjusted_score", adjusted)
 
 
-def scored_watchlist(candidates: DataFrame, signals: DataFrame, require_bars: bool = False) -> DataFrame:
+def scored_watchlist(candidates: DataFrame, signals: DataFrame, require_bars: bool = False, keep=()) -> DataFrame:
     """Every candidate row with volatility, score, q25, n_categories, penalty,
-    weight and adjusted_score, before any selection.
+    weight and adjusted_score, before any selection, and the columns of the signals
+    that ``keep`` names.
 
     With ``require_bars`` the job fails when a candidate's symbol is null or has
     no bars: silently scoring it null would sell a held fund. The check sits in
@@ -116,6 +121,7 @@ def scored_watchlist(candidates: DataFrame, signals: DataFrame, require_bars: bo
         "penalty",
         "weight",
         "adjusted_score",
+        *keep,
     )
 
 
@@ -162,14 +168,15 @@ def select_targets(scored: DataFrame, admit: str = "score", keys=("sheet_id",),
     )
 
 
-def target_portfolio(candidates: DataFrame, price_bars: DataFrame, as_of, admit: str = "score") -> DataFrame:
-    """Per sheet and category, the best rising fund and its weight.
+def target_portfolio(candidates: DataFrame, price_bars: DataFrame, as_of, admit: str = "score", keep=()) -> DataFrame:
+    """Per sheet and category, the best rising fund and its weight; with ``keep=PRICE``
+    also what a share costs.
 
     Fails when a candidate's symbol is null or has no bars at or before as_of.
     ``admit="adjusted_score"`` admits by score / penalty instead.
     """
     signals = candidate_signals(candidates, price_bars, as_of)
-    return select_targets(scored_watchlist(candidates, signals, require_bars=True), admit)
+    return select_targets(scored_watchlist(candidates, signals, require_bars=True, keep=keep), admit, keep=keep)
 
 
 def rank_candidates(scored: DataFrame) -> DataFrame:

@@ -4,18 +4,20 @@ Only membership is traded: a held target is never resized, a held fund that
 is no target (with a non-null weight) is sold in full, and a target fund not
 held is bought with ``trunc(weight * budget)`` won, in whole shares.
 
-Scale: the target table is one row per (sheet, category). It is joined to
-accounts on ``sheet_id`` as a broadcast when small, so a sheet followed by a
-large share of the accounts does not land in one task. Account-side tables
-shuffle on ``account_id``.
+Scale: an account's newest reply already lists all its positions, and a sheet has
+one target per category, so both are lists of one row. The sheets' lists join the
+accounts on ``sheet_id``, broadcast when small enough, and each account is then
+settled within its row: replies are decoded once, and neither positions nor prices
+are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotor.operators.indicators import latest_bar, trailing_year_bars
+from rotor.operators.indicators import latest_bar
+from rotor.operators.portfolio import PRICE
 
 
 def account_summary(totals: DataFrame) -> DataFrame:
@@ -31,93 +33,80 @@ def open_positions(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("qty") > 0).select("account_id", "symbol", "name", "qty", "pnl_pct")
 
 
-def account_targets(accounts: DataFrame, readable: DataFrame, targets: DataFrame) -> DataFrame:
-    """Target rows of each account's sheet, for accounts with a readable holdings reply."""
-    followed = accounts.select("account_id", "sheet_id").join(readable.select("account_id"), "account_id", "left_semi")
-    return followed.join(targets, "sheet_id").drop("sheet_id")
+def account_books(accounts: DataFrame, holdings: DataFrame, targets: DataFrame, totals: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Per account with a readable holdings reply: `held`, its positions with a quantity
+    above zero, and `wanted`, the target rows of its sheet; with ``totals`` also `budget`."""
+    fields = [c for c in ("category", "symbol", "name", "weight", *PRICE) if c in targets.columns]
+    sheets = targets.groupBy("sheet_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+    books = accounts.select("account_id", "sheet_id").join(holdings, "account_id")
+    if totals is not None:
+        books = books.join(totals.select("account_id", "budget"), "account_id", how)
+    none = F.array().cast(sheets.schema["wanted"].dataType)
+    held = F.filter("positions", lambda p: p["qty"] > 0)
+    return books.join(sheets, "sheet_id", "left").withColumn("wanted", F.coalesce("wanted", none)).withColumn("held", held)
 
 
-def exit_positions(accounts: DataFrame, readable: DataFrame, held: DataFrame, targets: DataFrame) -> DataFrame:
+def _exits() -> Column:
+    """Held positions whose fund is no target with a non-null weight."""
+    is_target = lambda p: F.exists("wanted", lambda t: (t["symbol"] == p["symbol"]) & t["weight"].isNotNull())
+    return F.filter("held", lambda p: ~is_target(p))
+
+
+def _entries() -> Column:
+    """Targets whose fund is not held; one that wins two categories stands there twice."""
+    return F.filter("wanted", lambda t: ~F.exists("held", lambda p: p["symbol"] == t["symbol"]))
+
+
+def exit_positions(books: DataFrame) -> DataFrame:
     """Held positions (qty > 0) whose fund is no target with a non-null weight."""
-    weighted = account_targets(accounts, readable, targets.where(F.col("weight").isNotNull())).select(
-        "account_id", "symbol"
-    )
-    holders = held.join(accounts.select("account_id"), "account_id", "left_semi").join(
-        readable.select("account_id"), "account_id", "left_semi"
-    )
-    return holders.join(weighted, ["account_id", "symbol"], "left_anti").select("account_id", "symbol", "name", "qty")
+    return books.select("account_id", F.inline(_exits())).select("account_id", "symbol", "name", "qty")
 
 
-def enter_positions(accounts: DataFrame, readable: DataFrame, held: DataFrame, targets: DataFrame) -> DataFrame:
+def enter_positions(books: DataFrame) -> DataFrame:
     """Target rows of each account's sheet whose fund it does not hold (qty 0
     counts as not held). A fund winning two categories gives two rows."""
-    wanted = account_targets(accounts, readable, targets)
-    return wanted.join(held.select("account_id", "symbol"), ["account_id", "symbol"], "left_anti").select(
-        "account_id", "category", "symbol", "name", "weight"
-    )
+    return books.select("account_id", F.inline(_entries())).select("account_id", "category", "symbol", "name", "weight")
 
 
-def entry_prices(bars: DataFrame, as_of) -> DataFrame:
-    """Per symbol, the newest bar of the trailing year: its close and date."""
-    return latest_bar(trailing_year_bars(bars, as_of), as_of).select(
-        "symbol", F.col("close").alias("price"), F.col("trade_date").alias("price_date")
-    )
-
-
-def price_entries(entries: DataFrame, prices: DataFrame) -> DataFrame:
-    return entries.join(prices, "symbol", "left").select(
-        "account_id", "category", "symbol", "weight", "price", "price_date"
-    )
+def price_entries(books: DataFrame) -> DataFrame:
+    return books.select("account_id", F.inline(_entries())).select("account_id", "category", "symbol", "weight", *PRICE)
 
 
-def size_buys(priced: DataFrame, budgets: DataFrame) -> DataFrame:
+def _sized(weight: Column, budget: Column, price: Column) -> tuple[Column, Column, Column]:
     """amount = trunc(weight * budget) in doubles (0.29 * 100 gives 28);
     qty = floor(amount / price); status unsized, zero_qty or ready."""
-    amount = (F.col("weight") * F.col("budget").cast("double")).cast("bigint")
-    qty = F.floor(F.try_divide(F.col("amount").cast("double"), F.col("price"))).cast("bigint")
-    status = (
-        F.when(F.col("qty").isNull(), F.lit("unsized")).when(F.col("qty") == 0, F.lit("zero_qty")).otherwise("ready")
-    )
-    return (
-        priced.join(budgets.select("account_id", "budget"), "account_id")
-        .withColumn("amount", amount)
-        .withColumn("qty", qty)
-        .withColumn("status", status)
-        .select("account_id", "category", "symbol", "budget", "amount", "price", "qty", "status")
-    )
+    amount = (weight * budget.cast("double")).cast("bigint")
+    qty = F.floor(F.try_divide(amount.cast("double"), price)).cast("bigint")
+    status = F.when(qty.isNull(), F.lit("unsized")).when(qty == 0, F.lit("zero_qty")).otherwise(F.lit("ready"))
+    return amount.alias("amount"), qty.alias("qty"), status.alias("status")
 
 
-def rebalance_orders(exits: DataFrame, sized: DataFrame) -> DataFrame:
+def size_buys(books: DataFrame) -> DataFrame:
+    """Each entry in whole shares of its price."""
+    amount, qty, status = _sized(F.col("weight"), F.col("budget"), F.col("price"))
+    entries = books.select("account_id", "budget", F.inline(_entries()))
+    return entries.select("account_id", "category", "symbol", "budget", amount, "price", qty, status)
+
+
+def rebalance_orders(books: DataFrame) -> DataFrame:
     """Sells then buys, numbered per account from 1: sells by symbol, buys by category."""
-    sells = exits.select(
-        "account_id",
-        F.lit("SELL").alias("side"),
-        "symbol",
-        F.lit(None).cast("string").alias("category"),
-        "qty",
-        F.lit(None).cast("bigint").alias("amount"),
-        F.lit(None).cast("double").alias("price"),
-        F.lit("ready").alias("status"),
-        F.lit(0).alias("_side_no"),
-        F.col("symbol").alias("_order"),
-    )
-    buys = sized.select(
-        "account_id",
-        F.lit("BUY").alias("side"),
-        "symbol",
-        "category",
-        "qty",
-        "amount",
-        "price",
-        "status",
-        F.lit(1).alias("_side_no"),
-        F.col("category").alias("_order"),
-    )
-    w = Window.partitionBy("account_id").orderBy("_side_no", "_order", "symbol")
-    return (
-        sells.unionByName(buys)
-        .withColumn("seq", F.row_number().over(w).cast("int"))
-        .select("account_id", "seq", "side", "symbol", "category", "qty", "amount", "price", "status")
+
+    def order(side_no, place, symbol, side, category, qty, amount, price, status):
+        values = {"side_no": side_no, "place": place, "symbol": symbol, "side": side, "category": category}
+        values |= {"qty": qty, "amount": amount, "price": price, "status": status}
+        return F.struct(*[v.alias(k) for k, v in values.items()])
+
+    def sell(p):
+        none = [F.lit(None).cast(kind) for kind in ("string", "bigint", "double")]
+        return order(F.lit(0), p["symbol"], p["symbol"], F.lit("SELL"), none[0], p["qty"], *none[1:], F.lit("ready"))
+
+    def buy(t):
+        amount, qty, status = _sized(t["weight"], F.col("budget"), t["price"])
+        return order(F.lit(1), t["category"], t["symbol"], F.lit("BUY"), t["category"], qty, amount, t["price"], status)
+
+    orders = F.sort_array(F.concat(F.transform(_exits(), sell), F.transform(_entries(), buy)))
+    return books.select("account_id", F.posexplode(orders).alias("at", "order")).select(
+        "account_id", (F.col("at") + 1).alias("seq"), *[f"order.{c}" for c in ("side", "symbol", "category", "qty", "amount", "price", "status")]
     )
 
 
@@ -155,31 +144,17 @@ def buy_cash_shortfall(orders: DataFrame, totals: DataFrame, closes: DataFrame)
     )
 
 
-def holdings_drift(
-    accounts: DataFrame,
-    readable: DataFrame,
-    held: DataFrame,
-    targets: DataFrame,
-    budgets: DataFrame,
-    bars: DataFrame,
-    as_of,
-) -> DataFrame:
+def holdings_drift(books: DataFrame, bars: DataFrame, as_of) -> DataFrame:
     """Per account and held-or-targeted fund: current share of the budget
     against the target weight (a fund winning two categories adds up)."""
-    target_w = (
-        account_targets(accounts, readable, targets)
-        .groupBy("account_id", "symbol")
-        .agg(F.sum("weight").alias("target_weight"))
-    )
-    holders = held.join(readable.select("account_id"), "account_id", "left_semi").join(
-        accounts.select("account_id"), "account_id", "left_semi"
-    )
-    qty = holders.groupBy("account_id", "symbol").agg(F.sum("qty").alias("qty"))
+    row = lambda symbol, qty, weight: F.struct(symbol.alias("symbol"), qty.cast("bigint").alias("qty"), weight.cast("double").alias("target_weight"))
+    held = F.transform("held", lambda p: row(p["symbol"], p["qty"], F.lit(None)))
+    wanted = F.transform("wanted", lambda t: row(t["symbol"], F.lit(None), t["weight"]))
+    both = books.select("account_id", "budget", F.inline(F.concat(held, wanted))).groupBy("account_id", "budget", "symbol").agg(
+        F.sum("qty").alias("qty"), F.sum("target_weight").alias("target_weight"))
     closes = latest_bar(bars, as_of).select("symbol", "close")
-    both = qty.join(target_w, ["account_id", "symbol"], "full")
     return (
         both.join(closes, "symbol", "left")
-        .join(budgets.select("account_id", "budget"), "account_id", "left")
         .select(
             "account_id",
             "symbol",

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import reuse_small
 from rotor.operators import bars as B
 from rotor.operators import history as H
 from rotor.operators import indicators as I
@@ -325,8 +324,7 @@ def tradable_budget(spark, data_dir):
 
 
 def open_positions(spark, data_dir):
-    _, positions = _newest_holdings(spark, data_dir)
-    return R.open_positions(positions)
+    return R.open_positions(_newest_holdings(spark, data_dir).select("account_id", F.inline("positions")))
 
 
 def account_valuation_history(spark, data_dir):
@@ -338,65 +336,38 @@ def order_ack_summary(spark, data_dir):
     return R.order_ack_summary(broker.decode_order_acks(_t(spark, data_dir, "order_replies")))
 
 
-def _position_inputs(spark, data_dir, as_of):
-    accounts = _t(spark, data_dir, "accounts")
-    readable, positions = _newest_holdings(spark, data_dir)
-    held = R.open_positions(positions)
-    targets = reuse_small(target_portfolio(spark, data_dir, as_of))
-    return accounts, readable, held, targets
+def account_books(spark, data_dir, targets: DataFrame, how: str | None = None) -> DataFrame:
+    """Each account's positions and targets; its budget too if ``how`` says how to join it."""
+    totals = None if how is None else _totals(spark, data_dir)
+    return R.account_books(_t(spark, data_dir, "accounts"), _newest_holdings(spark, data_dir), targets, totals, how or "inner")
 
 
-def exit_positions(spark, data_dir, as_of=None):
-    as_of = _as_of(spark, data_dir, as_of)
-    return R.exit_positions(*_position_inputs(spark, data_dir, as_of))
+def priced_targets(spark, data_dir, as_of) -> DataFrame:
+    return P.target_portfolio(_candidates(spark, data_dir), _t(spark, data_dir, "price_bars"), as_of, keep=P.PRICE)
 
 
-def enter_positions(spark, data_dir, as_of=None):
-    as_of = _as_of(spark, data_dir, as_of)
-    return R.enter_positions(*_position_inputs(spark, data_dir, as_of))
+def exit_positions(spark, data_dir, as_of=None):
+    return R.exit_positions(account_books(spark, data_dir, target_portfolio(spark, data_dir, as_of)))
 
 
-def _priced_entries(spark, data_dir, as_of):
-    accounts, readable, held, targets = _position_inputs(spark, data_dir, as_of)
-    entries = R.enter_positions(accounts, readable, held, targets)
-    prices = R.entry_prices(_bars(spark, data_dir, as_of, targets), as_of)
-    return R.price_entries(entries, prices)
+def enter_positions(spark, data_dir, as_of=None):
+    return R.enter_positions(account_books(spark, data_dir, target_portfolio(spark, data_dir, as_of)))
 
 
 def price_entries(spark, data_dir, as_of=None):
-    return _priced_entries(spark, data_dir, _as_of(spark, data_dir, as_of))
+    as_of = _as_of(spark, data_dir, as_of)
+    return R.price_entries(account_books(spark, data_dir, priced_targets(spark, data_dir, as_of)))
 
 
 def size_buys(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    return R.size_buys(_priced_entries(spark, data_dir, as_of), _totals(spark, data_dir))
-
-
-def rebalance_inputs(spark, data_dir, as_of, targets: DataFrame | None = None):
-    """Accounts whose newest balance and holdings replies are both readable,
-    with their held positions, budgets and the target table."""
-    accounts = _t(spark, data_dir, "accounts")
-    readable_h, positions = _newest_holdings(spark, data_dir)
-    totals = _totals(spark, data_dir)
-    readable = readable_h.select("account_id").join(totals.select("account_id"), "account_id", "left_semi")
-    held = R.open_positions(positions)
-    if targets is None:
-        targets = target_portfolio(spark, data_dir, as_of)
-    return accounts, readable, held, reuse_small(targets), totals
-
-
-def orders_from(spark, data_dir, as_of, targets: DataFrame) -> DataFrame:
-    accounts, readable, held, targets, totals = rebalance_inputs(spark, data_dir, as_of, targets)
-    exits = R.exit_positions(accounts, readable, held, targets)
-    entries = R.enter_positions(accounts, readable, held, targets)
-    prices = R.entry_prices(_bars(spark, data_dir, as_of, targets), as_of)
-    sized = R.size_buys(R.price_entries(entries, prices), totals)
-    return R.rebalance_orders(exits, sized)
+    return R.size_buys(account_books(spark, data_dir, priced_targets(spark, data_dir, as_of), "inner"))
 
 
 def rebalance_orders(spark, data_dir, as_of=None):
+    """Orders of the accounts whose newest balance and holdings replies are both readable."""
     as_of = _as_of(spark, data_dir, as_of)
-    return orders_from(spark, data_dir, as_of, target_portfolio(spark, data_dir, as_of))
+    return R.rebalance_orders(account_books(spark, data_dir, priced_targets(spark, data_dir, as_of), "inner"))
 
 
 def order_flow(spark, data_dir, as_of=None, n: int = 21):
@@ -407,7 +378,7 @@ def order_flow(spark, data_dir, as_of=None, n: int = 21):
 def buy_cash_shortfall(spark, data_dir, as_of=None):
     """Accounts whose run would buy for more than its cash plus sell proceeds."""
     as_of = _as_of(spark, data_dir, as_of)
-    orders = reuse_small(rebalance_orders(spark, data_dir, as_of))
+    orders = rebalance_orders(spark, data_dir, as_of).checkpoint()
     sold = orders.where(F.col("side") == "SELL").select("symbol")
     closes = I.latest_bar(_bars(spark, data_dir, as_of, sold), as_of).select("symbol", "close")
     return R.buy_cash_shortfall(orders, _totals(spark, data_dir), closes)
@@ -415,11 +386,8 @@ def buy_cash_shortfall(spark, data_dir, as_of=None):
 
 def holdings_drift(spark, data_dir, as_of=None):
     as_of = _as_of(spark, data_dir, as_of)
-    accounts, readable, held, targets = _position_inputs(spark, data_dir, as_of)
-    symbols = held.select("symbol").unionByName(targets.select("symbol"))
-    return R.holdings_drift(
-        accounts, readable, held, targets, _totals(spark, data_dir), _bars(spark, data_dir, as_of, symbols), as_of
-    )
+    books = account_books(spark, data_dir, target_portfolio(spark, data_dir, as_of), "left")
+    return R.holdings_drift(books, _bars(spark, data_dir, as_of), as_of)
 
 
 # ---------------------------------------------------------------- listing
@@ -491,6 +459,7 @@ def reply_quarantine(spark, data_dir):
         F.lit(None).cast("string").alias("account_id"),
         "symbol",
         F.col("fetched_at").alias("reply_at"),
+        F.lit(None).cast("bigint").alias("order_id"),
         "reason",
     )
 
@@ -500,22 +469,20 @@ def reply_quarantine(spark, data_dir):
             "account_id",
             F.lit(None).cast("string").alias("symbol"),
             F.col("fetched_at").alias("reply_at"),
+            F.lit(None).cast("bigint").alias("order_id"),
             "reason",
         )
 
     b = account_side(broker.rejected_balances(_t(spark, data_dir, "balance_replies")), "balance_replies")
     p = account_side(broker.rejected_holdings(_t(spark, data_dir, "position_replies")), "position_replies")
     acks = broker.decode_order_acks(_t(spark, data_dir, "order_replies"))
-    o = (
-        acks.where(~F.col("readable"))
-        .select(
-            F.lit("order_replies").alias("source"),
-            "account_id",
-            F.lit(None).cast("string").alias("symbol"),
-            F.col("sent_at").alias("reply_at"),
-            F.lit("not_json").alias("reason"),
-        )
-        .dropDuplicates(["account_id", "reply_at"])
+    o = acks.where(~F.col("readable")).select(
+        F.lit("order_replies").alias("source"),
+        "account_id",
+        F.lit(None).cast("string").alias("symbol"),
+        F.col("sent_at").alias("reply_at"),
+        "order_id",
+        F.lit("not_json").alias("reason"),
     )
     return q.unionByName(b).unionByName(p).unionByName(o)
 

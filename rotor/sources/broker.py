@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import whole_json
+from rotor.functions.columns import computed_once, whole_json
 
 # Positions of the reply objects that the rotation reads: bonds, repo, cash.
 BONDS_POS = 2
@@ -29,9 +29,13 @@ DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # Variants keep the JSON type of a value: a number is not integer text.
 _BALANCE_SCHEMA = "struct<output1:array<map<string,variant>>>"
-_HOLDINGS_SCHEMA = (
-    "struct<output1:array<struct<pdno:string,prdt_name:string,hldg_qty:string,evlu_pfls_rt:string>>>"
-)
+POSITION_FIELDS = ("pdno", "prdt_name", "hldg_qty", "evlu_pfls_rt")
+_HOLDINGS_SCHEMA = f"struct<output1:array<struct<{','.join(f'{name}:variant' for name in POSITION_FIELDS)}>>>"
+
+
+def _text(value: Column) -> Column:
+    """The text that a JSON value is, null for a value of another type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def _once(replies: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,14 +64,9 @@ def _balance_shape(objects: Column) -> Column:
 def decode_balances(balance_replies: DataFrame) -> DataFrame:
     """Per reply: each object's texts in order, null for a value that is no text, and
     ``reason`` (null when well-formed)."""
-
-    def text(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-    objects = F.transform(whole_json("body", _BALANCE_SCHEMA)["output1"], lambda m: F.transform(F.map_values(m), text))
-    return balance_replies.select("account_id", "fetched_at", objects.alias("_objects")).withColumn(
-        "reason", _balance_shape(F.col("_objects"))
-    )
+    objects = F.transform(whole_json("body", _BALANCE_SCHEMA)["output1"], lambda m: F.transform(F.map_values(m), _text))
+    read = computed_once(balance_replies.select("account_id", "fetched_at", "body"), _objects=objects)
+    return computed_once(read.drop("body"), reason=_balance_shape(F.col("_objects")))
 
 
 def _asset_rows(decoded: DataFrame) -> DataFrame:
@@ -128,7 +127,10 @@ def newest_balance_totals(balance_replies: DataFrame) -> DataFrame:
 
 
 def decode_holdings(position_replies: DataFrame) -> DataFrame:
-    positions = whole_json("body", _HOLDINGS_SCHEMA)["output1"]
+    """Per reply: its positions, every field as the text it is in the reply, and
+    ``reason`` (null when well-formed)."""
+    fields = lambda p: F.struct(*[_text(p[name]).alias(name) for name in POSITION_FIELDS])
+    positions = F.transform(whole_json("body", _HOLDINGS_SCHEMA)["output1"], lambda p: F.when(p.isNotNull(), fields(p)))
 
     def position_ok(p: Column) -> Column:
         return F.coalesce(
@@ -143,27 +145,28 @@ def decode_holdings(position_replies: DataFrame) -> DataFrame:
     reason = F.when(parsed.isNull(), F.lit("unreadable")).when(
         ~F.forall(parsed, position_ok), F.lit("bad_position")
     )
-    return position_replies.select("account_id", "fetched_at", positions.alias("_positions")).withColumn(
-        "reason", reason
-    )
+    read = computed_once(position_replies.select("account_id", "fetched_at", "body"), _positions=positions)
+    return computed_once(read.drop("body"), reason=reason)
 
 
-def _holding_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).select(
-        "account_id", "fetched_at", F.inline("_positions")
-    ).select(
-        "account_id",
-        "fetched_at",
-        F.col("pdno").alias("symbol"),
-        F.col("prdt_name").alias("name"),
-        F.col("hldg_qty").cast("bigint").alias("qty"),
-        F.col("evlu_pfls_rt").cast("double").alias("pnl_pct"),
-    )
+def _readable(decoded: DataFrame) -> DataFrame:
+    """account_id, fetched_at and the typed positions of each well-formed reply."""
+
+    def typed(p: Column) -> Column:
+        return F.struct(
+            p["pdno"].alias("symbol"),
+            p["prdt_name"].alias("name"),
+            p["hldg_qty"].try_cast("bigint").alias("qty"),
+            p["evlu_pfls_rt"].try_cast("double").alias("pnl_pct"),
+        )
+
+    return decoded.where(F.col("reason").isNull()).select("account_id", "fetched_at", F.transform("_positions", typed).alias("positions"))
 
 
 def parse_holdings(position_replies: DataFrame) -> DataFrame:
     """One row per position of each well-formed holdings reply (qty 0 kept)."""
-    return _holding_rows(decode_holdings(_once(position_replies, ["account_id", "fetched_at"])))
+    decoded = decode_holdings(_once(position_replies, ["account_id", "fetched_at"]))
+    return _readable(decoded).select("account_id", "fetched_at", F.inline("positions"))
 
 
 def rejected_holdings(position_replies: DataFrame) -> DataFrame:
@@ -174,12 +177,9 @@ def rejected_holdings(position_replies: DataFrame) -> DataFrame:
     )
 
 
-def newest_holdings(position_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each account's newest holdings reply: (accounts whose reply is
-    well-formed, with its fetched_at; the positions of those replies)."""
-    decoded = decode_holdings(newest_replies(position_replies))
-    readable = decoded.where(F.col("reason").isNull()).select("account_id", "fetched_at")
-    return readable, _holding_rows(decoded)
+def newest_holdings(position_replies: DataFrame) -> DataFrame:
+    """Per account whose newest holdings reply is well-formed: the list of its positions."""
+    return _readable(decode_holdings(newest_replies(position_replies)))
 
 
 # ---------------------------------------------------------------- orders
@@ -187,17 +187,15 @@ def newest_holdings(position_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def decode_order_acks(order_replies: DataFrame) -> DataFrame:
     """One row per order: code, message, accepted and whether the body read."""
-    once = _once(order_replies, ["order_id"])
-    fields = whole_json("body", "struct<msg_cd:string,msg1:string>")
-    readable = whole_json("body", "variant").isNotNull()
+    once = computed_once(_once(order_replies, ["order_id"]), _reply=whole_json("body", "variant"))
     return once.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         "account_id",
         F.col("seq").cast("int").alias("seq"),
         "sent_at",
-        F.when(readable, fields["msg_cd"]).alias("code"),
-        F.when(readable, fields["msg1"]).alias("message"),
-        readable.alias("readable"),
+        F.try_variant_get("_reply", "$.msg_cd", "string").alias("code"),
+        F.try_variant_get("_reply", "$.msg1", "string").alias("message"),
+        F.col("_reply").isNotNull().alias("readable"),
     ).withColumn("accepted", F.coalesce(F.col("code") == F.lit(ACCEPTED_CODE), F.lit(False)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotor.functions.columns import whole_json
+from rotor.functions.columns import computed_once, whole_json
 
 # Listing item keys and the names they are given here.
 ITEM_FIELDS = (
@@ -21,18 +21,20 @@ _SCHEMA = "struct<result:struct<etfItemList:array<map<string,string>>>>"
 
 
 def listing_items(listing_snapshots: DataFrame) -> DataFrame:
-    """One row per listed item (item_pos 0-based), its raw key/value map kept.
+    """One row per listed item (item_pos 0-based), its raw key/value map kept, and
+    n_keys, the number of distinct keys among all items of its snapshot.
 
     A body that is not JSON of the expected shape fails the job: a silently
     empty listing would empty the screened universe.
     """
     items = whole_json("body", _SCHEMA)["result"]["etfItemList"]
+    read = computed_once(listing_snapshots.select("snapshot_id", "taken_at", "body"), _items=items)
     checked = F.when(
-        items.isNull(), F.raise_error(F.concat(F.lit("unreadable listing snapshot "), F.col("snapshot_id").cast("string")))
-    ).otherwise(items)
-    return listing_snapshots.select(
-        "snapshot_id", "taken_at", F.posexplode(checked).alias("item_pos", "item")
-    ).withColumn("item_pos", F.col("item_pos").cast("int"))
+        F.col("_items").isNull(), F.raise_error(F.concat(F.lit("unreadable listing snapshot "), F.col("snapshot_id").cast("string")))
+    ).otherwise(F.col("_items"))
+    keys = F.aggregate("_items", F.array().cast("array<string>"), lambda known, item: F.array_union(known, F.map_keys(item)))
+    counted = computed_once(read, n_keys=F.size(keys))
+    return counted.select("snapshot_id", "taken_at", "n_keys", F.posexplode(checked).alias("item_pos", "item"))
 
 
 def parse_listing(listing_snapshots: DataFrame) -> DataFrame:
@@ -40,28 +42,11 @@ def parse_listing(listing_snapshots: DataFrame) -> DataFrame:
 
     An item is complete when it carries every key that any item of its snapshot
     carries and none of its values is null, counting keys that are not kept.
-    The distinct keys of a snapshot come from a partial aggregate, so a very
-    large snapshot is not gathered into one task.
     """
-    items = listing_items(listing_snapshots)
-    keys = (
-        items.select("snapshot_id", F.explode(F.map_keys("item")).alias("key"))
-        .groupBy("snapshot_id")
-        .agg(F.count_distinct("key").alias("n_keys"))
-    )
     has_null = F.exists(F.map_values("item"), lambda v: v.isNull())
-    typed = items.select(
+    return listing_items(listing_snapshots).select(
         "snapshot_id",
         "item_pos",
         *[F.col("item")[key].try_cast(kind).alias(name) for key, name, kind in ITEM_FIELDS],
-        F.size("item").alias("_size"),
-        has_null.alias("_has_null"),
-    )
-    # One row per snapshot; its count is not bounded, so adaptive execution
-    # picks broadcast or shuffle from the measured size of ``keys``.
-    return typed.join(keys, "snapshot_id").select(
-        "snapshot_id",
-        "item_pos",
-        *[name for _, name, _ in ITEM_FIELDS],
-        ((F.col("_size") == F.col("n_keys")) & ~F.col("_has_null")).alias("complete"),
+        ((F.size("item") == F.col("n_keys")) & ~has_null).alias("complete"),
     )

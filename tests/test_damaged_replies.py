@@ -28,9 +28,22 @@ def test_balances_and_holdings(spark):
     df = replies(spark, [BALANCE, *damaged(BALANCE), numbers])
     assert {r.account_id for r in broker.parse_account_assets(df).collect()} == {"0"}
     assert broker.rejected_balances(df).count() == 6
-    df = replies(spark, [HOLDINGS, *damaged(HOLDINGS)])
+    numbers = [HOLDINGS.replace(text, value) for text, value in (('"007000"', "7000"), ('"x"', "1"), ('"3"', "3"), ('"0.5"', "0.5"))]
+    df = replies(spark, [HOLDINGS, *damaged(HOLDINGS), *numbers])
     assert {r.account_id for r in broker.parse_holdings(df).collect()} == {"0"}
-    assert broker.rejected_holdings(df).count() == 5
+    assert broker.rejected_holdings(df).count() == 9
+
+
+@pytest.mark.parametrize("decode, key", [
+    (quotes.parse_quote_replies, "symbol"), (quotes.rejected_quote_replies, "symbol"), (broker.parse_account_assets, "account_id"),
+    (broker.rejected_balances, "account_id"), (broker.newest_balance_totals, "account_id"), (broker.parse_holdings, "account_id"),
+    (broker.rejected_holdings, "account_id"), (broker.newest_holdings, "account_id"), (broker.parse_order_acks, None), (listing.parse_listing, None),
+])
+def test_replies_are_decoded_once(spark, decode, key):
+    keys = f"{key} string, fetched_at timestamp" if key else "order_id long, account_id string, seq int, sent_at timestamp, snapshot_id long, taken_at timestamp"
+    df = decode(spark.createDataFrame([], f"{keys}, body string"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
 
 
 def test_order_acks(spark):

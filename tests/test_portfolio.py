@@ -93,13 +93,9 @@ def test_rebalance_orders(spark, targets):
     totals = broker.newest_balance_totals(balances)
     t = totals.first()
     assert (t["total"], t["budget"], t["cash"], t["repo"]) == (1_300_000, 1_000_000, 450_000, 100_000)
-    readable, pos = broker.newest_holdings(positions)
-    held = R.open_positions(pos)
     prices = spark.createDataFrame([("C", 9000.0, dt.date(2024, 1, 4))], "symbol string, price double, price_date date")
-    exits = R.exit_positions(accounts, readable, held, targets)
-    entries = R.enter_positions(accounts, readable, held, targets)
-    sized = R.size_buys(R.price_entries(entries, prices), totals)
-    orders = [r.asDict() for r in R.rebalance_orders(exits, sized).orderBy("seq").collect()]
+    books = R.account_books(accounts, broker.newest_holdings(positions), targets.join(prices, "symbol", "left"), totals)
+    orders = [r.asDict() for r in R.rebalance_orders(books).orderBy("seq").collect()]
     assert [(o["seq"], o["side"], o["symbol"], o["amount"], o["qty"], o["status"]) for o in orders] == [
         (1, "SELL", "E", None, 7, "ready"),
         (2, "BUY", "C", 208_333, 23, "ready"),
@@ -108,11 +104,13 @@ def test_rebalance_orders(spark, targets):
 
 def test_sizing_truncates_twice(spark):
     priced = spark.createDataFrame(
-        [("a", "k1", "S", 0.29, 10.0, None), ("a", "k2", "T", 0.5, 80.0, None), ("a", "k3", "U", None, 1.0, None)],
-        "account_id string, category string, symbol string, weight double, price double, price_date date",
+        [(1, "k1", "S", "s", 0.29, 10.0, None), (1, "k2", "T", "t", 0.5, 80.0, None), (1, "k3", "U", "u", None, 1.0, None)],
+        "sheet_id bigint, category string, symbol string, name string, weight double, price double, price_date date",
     )
     budgets = spark.createDataFrame([("a", 100)], "account_id string, budget bigint")
-    got = {r["symbol"]: r for r in R.size_buys(priced, budgets).collect()}
+    accounts = spark.createDataFrame([("a", 1)], "account_id string, sheet_id bigint")
+    holdings = spark.createDataFrame([("a", [])], "account_id string, positions array<struct<symbol string, name string, qty bigint>>")
+    got = {r["symbol"]: r for r in R.size_buys(R.account_books(accounts, holdings, priced, budgets)).collect()}
     assert got["S"]["amount"] == 28 and got["S"]["qty"] == 2 and got["S"]["status"] == "ready"
     assert got["T"]["amount"] == 50 and got["T"]["qty"] == 0 and got["T"]["status"] == "zero_qty"
     assert got["U"]["amount"] is None and got["U"]["status"] == "unsized"

@@ -87,8 +87,7 @@ def test_holdings(spark):
     rows = [(r["account_id"], r["symbol"], r["qty"], r["pnl_pct"]) for r in broker.parse_holdings(df).collect()]
     assert rows == [("g", "069500", 3, -1.5)]
     assert {r["account_id"] for r in broker.rejected_holdings(df).collect()} == {"b", "c"}
-    readable, _ = broker.newest_holdings(df)
-    assert {r["account_id"] for r in readable.collect()} == {"g", "e"}
+    assert {r["account_id"]: len(r["positions"]) for r in broker.newest_holdings(df).collect()} == {"g": 1, "e": 0}
 
 
 def test_order_acks(spark):
