@@ -121,33 +121,6 @@ def bars_as_of(price_bars: DataFrame, cutoff) -> DataFrame:
     return merge_price_bars(known)
 
 
-def merge_quote_bars(price_bars: DataFrame, quote_rows: DataFrame) -> DataFrame:
-    """Merge landed bars with day rows decoded from quote replies.
-
-    Validity is that of ``merge_price_bars``. The newest fetch wins per
-    (symbol, trade_date); on an equal fetched_at a landed bar beats a quote row.
-    """
-    bars = price_bars.select(
-        "symbol", "trade_date", *BAR_VALUES, "fetched_at", F.lit(1).alias("_rank"), F.lit("bars").alias("source")
-    )
-    quotes = quote_rows.select(
-        "symbol",
-        "trade_date",
-        *[F.col(c).cast("double").alias(c) for c in PRICE_COLUMNS],
-        F.col("volume").cast("bigint").alias("volume"),
-        "fetched_at",
-        F.lit(0).alias("_rank"),
-        F.lit("quote").alias("source"),
-    )
-    both = bars.unionByName(quotes).where(is_valid_bar())
-    # fetched_at in microseconds, doubled, plus the source rank: one long that
-    # orders by time first and prefers landed bars on ties.
-    order = F.unix_micros("fetched_at") * 2 + F.col("_rank")
-    return _newest_per_key(both, order, BAR_VALUES + ("fetched_at", "source")).select(
-        "symbol", "trade_date", *BAR_VALUES, "fetched_at", "source"
-    )
-
-
 def bar_quality_issues(price_bars: DataFrame) -> DataFrame:
     """Every distinct delivered bar with at least one problem, and its copy count."""
     checks = bar_validity()

@@ -7,6 +7,8 @@ Parameters keep the defaults of the live rotation and can be overridden.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from rotor.operators import rebalance as R
 from rotor.operators import research
 from rotor.operators import similarity as S
 from rotor.operators import universe as U
+from rotor.session import work_root
 from rotor.sources import broker, listing, quotes
+from rotor.sources.bar_tables import BarTables
 from rotor.sources.tables import read_table
 from rotor.sources.watchlist import read_watchlist
 
@@ -42,8 +46,17 @@ def _bars(spark, data_dir, as_of=None, symbols: DataFrame | None = None) -> Data
 # ---------------------------------------------------------------- bars
 
 
+def bar_tables(spark, data_dir, name: str = "bars", sources: bool = False) -> BarTables:
+    """The stored bar tables that the deliveries of a data folder are merged into."""
+    tag = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return BarTables(spark, f"{work_root(spark)}/tables/{name}-{tag}", sources)
+
+
 def merge_price_bars(spark, data_dir):
-    return B.merge_price_bars(_t(spark, data_dir, "price_bars"))
+    """Upsert the landed deliveries into the stored bars; invalid ones go to the quarantine."""
+    stored = bar_tables(spark, data_dir)
+    stored.upsert(_t(spark, data_dir, "price_bars"))
+    return stored.read()
 
 
 def bar_quarantine(spark, data_dir):
@@ -59,8 +72,13 @@ def bars_as_of(spark, data_dir, cutoff=None):
 
 
 def merge_quote_bars(spark, data_dir):
-    rows = quotes.parse_quote_replies(_t(spark, data_dir, "quote_replies"))
-    return B.merge_quote_bars(_t(spark, data_dir, "price_bars"), rows)
+    """Upsert landed bars and the days of quote replies into one stored table; invalid rows
+    and unreadable replies are kept aside."""
+    stored, replies = bar_tables(spark, data_dir, "bars-and-quotes", sources=True), _t(spark, data_dir, "quote_replies")
+    stored.rejected.upsert(quotes.rejected_quote_replies(replies))
+    bars = _t(spark, data_dir, "price_bars").withColumn("source", F.lit("bars"))
+    stored.upsert(bars.unionByName(quotes.parse_quote_replies(replies).withColumn("source", F.lit("quote"))))
+    return stored.read()
 
 
 def bar_quality_issues(spark, data_dir):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rotor.operators import bars as B
 from rotor.operators import history as H
+from rotor.operators import indicators as I
 from rotor.operators import portfolio as P
+from rotor.operators import running_signals as R
 from rotor.plans import jobs, run
 from rotor.sources import broker
 from rotor.streaming import streams
@@ -62,10 +64,25 @@ def test_stream_quote_replies_count_each_reply_once(spark, data_root):
     qr.repartition(2).write.mode("overwrite").parquet(flat)
     qr.limit(2).write.mode("append").parquet(flat)  # replies landing again later
     streams.run_parse_quote_replies(spark, flat, f"{scratch}/out", max_files=1)
-    got = spark.read.parquet(f"{scratch}/out/rows").drop("batch_id").toPandas()
+    got = streams.read_quote_rows(spark, f"{scratch}/out", qr).toPandas()
     assert_same(got, jobs.parse_quote_replies(spark, f"{data_root}/odd").toPandas())
 
 
+def test_signals_extend_with_new_bars_and_follow_late_ones(spark, data_root):
+    landed = spark.read.parquet(f"{data_root}/odd/price_bars.parquet").where("symbol < '002008'")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, flat = f"{scratch}/out", f"{scratch}/landed"
+    late = (F.col("symbol") == "002003") & (F.month("trade_date") == 5)  # one fund's May comes last
+    parts = [landed.where("trade_date < '2026-11-01'").where(~late), landed.where("trade_date >= '2026-11-01'"), landed.where(late)]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(flat)
+        streams.run_momentum_scores(spark, flat, out)
+    got = R.signals(streams.signal_tables(spark, out)[1].read())
+    as_of = B.newest_as_of(landed)
+    expected = I.symbol_signals(B.clean_bars(landed, as_of), as_of).drop("close")
+    assert_same(got.toPandas(), expected.toPandas())
+
+
 def test_month_end_history_agrees_with_single_date_targets(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     pb = spark.read.parquet(f"{data_dir}/price_bars.parquet")
