@@ -10,14 +10,15 @@ Equal sets are one class from the start, so copies cost one document. Documents
 that meet are linked to the smallest and to the next of their bucket; copies inside
 one task are linked there and only the smallest travels on, so a bucket receives one
 row per task at most. Every link is confirmed on the full sets. Each class first
-checks the partner it met most often; then all candidate pairs that still stand in
-different groups are checked.
+checks the partner it met most often.
 
-That leaves buckets of three or more whose members stand in different groups. Edits of
-one original can each be near it and not near each other, so members are first checked
-against the one that meets the most others. In buckets that still hold several groups,
-all members are compared: buckets are split into blocks, each pair of blocks is one
-matrix product, and a product returns a row per document, not per pair.
+That leaves buckets whose members stand in different groups. Edits of one original can
+each be near it and not near each other, so members are first checked against the hub of
+their bucket, the one that meets the most others. Buckets that still hold several groups
+are put together by hub, so documents that meet in many buckets are compared once. A
+hub's largest group is connected already: its members are compared with the others only.
+Both sides are split into blocks, each pair of blocks is one matrix product, and a
+product returns a row per document, not per pair.
 
 Null texts and texts without words have an empty set and link with nothing, like
 rows without an id. Rows that share an id are one node.
@@ -170,12 +171,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
-    """The pairs whose ends stand in different groups, and these groups."""
-    for end in ("a", "b"):
-        of = label.select(F.col("id").alias(end), F.col("component_id").alias(f"of_{end}"))
-        pairs = pairs.join(of, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    return pairs.where("of_a != of_b")
+def _leaving(pairs: DataFrame, label: DataFrame) -> DataFrame:
+    """The groups from which a pair leads to another group. Of a group's pairs with one
+    document, one row is looked up."""
+    of = lambda end: label.select(F.col("id").alias(end), F.col("component_id").alias(f"of_{end}"))
+    named = pairs.groupBy("a").agg(F.collect_list("b").alias("b")).join(of("a"), "a", "left")
+    named = named.select(F.coalesce("of_a", "a").alias("of_a"), F.explode("b").alias("b")).distinct()
+    named = named.join(of("b"), "b", "left").select("of_a", F.coalesce("of_b", "b").alias("of_b")).where("of_a != of_b")
+    return named.select(F.explode(F.array("of_a", "of_b")).alias("label")).distinct()
 
 
 def _entries(batches, bands: int):
@@ -185,33 +188,28 @@ def _entries(batches, bands: int):
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(batch[n].take(row) for n in ("doc_id", "size", "label"))], ["key", "doc_id", "size", "label"])
 
 
-def _crowded(firsts: DataFrame, pairs: DataFrame, label: DataFrame, bands: int) -> DataFrame:
-    """Members of the buckets of three or more that hold several groups, with the
-    number of members and of blocks. Of buckets with equal members one is given.
+def _crowded(firsts: DataFrame, pairs: DataFrame, label: DataFrame, bands: int, least: int) -> DataFrame:
+    """Members of the buckets of at least `least` that hold several groups: key, doc_id, size
+    and label, the number of members n, and the bucket's hub. Of buckets with equal members
+    one is given.
 
     The pairs of a bucket connect all its members, so each group in such a bucket
     has a pair that leads out of it, and other groups need no look."""
-    leaving = _apart(pairs, label).select(F.explode(F.array("of_a", "of_b")).alias("label")).distinct()
     named = firsts.join(label.select(F.col("id").alias("doc_id"), F.col("component_id").alias("label")), "doc_id", "left")
-    named = named.select("doc_id", "bands", "size", F.coalesce("label", "doc_id").alias("label")).join(leaving, "label", "left_semi")
+    named = named.select("doc_id", "bands", "size", F.coalesce("label", "doc_id").alias("label")).join(_leaving(pairs, label), "label", "left_semi")
     entries = named.select("doc_id", "bands", "size", "label").mapInArrow(lambda x: _entries(x, bands), "key long, doc_id long, size long, label long")
     marks = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(i)), 32)).alias(f"mark_{i}") for i in (0, 1)]
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    buckets = entries.groupBy("key").agg(F.count("*").alias("n"), blocks, F.min("doc_id").alias("least"), *marks, (F.min("label") != F.max("label")).alias("several"))
-    buckets = buckets.where("n > 2 and several").groupBy("n", "blocks", "least", "mark_0", "mark_1").agg(F.min("key").alias("key"))
-    return entries.select("key", "doc_id").join(buckets.select("key", "n", "blocks"), "key").checkpoint()
-
-
-def _to_hubs(members: DataFrame) -> DataFrame:
-    """Each member with the one of its bucket that meets the most others in all buckets."""
+    buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), *marks, (F.min("label") != F.max("label")).alias("several"))
+    buckets = buckets.where(f"n >= {least} and several").groupBy("n", "least", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    members = entries.join(buckets.select("key", "n"), "key").checkpoint()
     met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    hubs = members.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("b"))
-    return members.join(hubs, "key").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    hubs = members.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("hub"))
+    return members.join(hubs, "key").groupBy("hub", "doc_id").agg(F.first("size").alias("size"), F.first("label").alias("label")).checkpoint()
 
 
 def _linked(batches, percent: int):
     """For each document of a pair of blocks, the smallest id it reaches over links there."""
-    for group in key_groups(batches, ["key", "low", "high"]):
+    for group in key_groups(batches, ["hub", "low", "high"]):
         ids, lists = group["id"].to_numpy(), group["shingles"].combine_chunks()
         sizes = lists.value_lengths().to_numpy().astype(np.int64)
         _, column, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -237,13 +235,28 @@ def _linked(batches, percent: int):
         yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(root[some])], ["a", "b"])
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each member once for each pair of blocks in which it is compared: hub, low, high, id.
+
+    Blocks of a hub's largest group meet those of the others only. With few others, a
+    document therefore stands in few rows, however large the group."""
+    groups_of = members.groupBy("hub", "label").agg(F.struct(F.count("*").alias("n"), F.sum("size").alias("size"), "label").alias("of"))
+    hubs = groups_of.groupBy("hub").agg(F.max("of").alias("main"), F.sum("of.n").alias("n"), F.sum("of.size").alias("size"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES)).cast("int")
+    hubs = hubs.where("n > main.n").select(
+        "hub", F.col("main.label").alias("main"), blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others"),
+        blocks(F.col("main.n"), F.col("main.size")).alias("mains"))
+    in_main, place = F.col("label") == F.col("main"), F.xxhash64("doc_id")
+    block = F.when(in_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")).cast("int")
+    partners = F.col("others") + F.when(in_main, 0).otherwise(F.col("mains"))
+    placed = members.join(hubs, "hub").select("hub", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    return placed.select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("doc_id").alias("id"))
+
+
 def _compared(members: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """Links that stand for all pairs of members of each bucket that are near."""
-    keys = ["key", "low", "high"]
-    placed = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("doc_id").alias("id"))
-    placed = placed.join(sets, "id").repartition(parts, *keys).sortWithinPartitions(*keys)
+    """Links that stand for all pairs of members of each hub that are near."""
+    keys = ["hub", "low", "high"]
+    placed = _in_blocks(members).join(sets, "id").repartition(parts, *keys).sortWithinPartitions(*keys)
     return placed.mapInArrow(lambda x: _linked(x, percent), "a long, b long")
 
 
@@ -265,11 +278,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = slim.join(wanted, "doc_id", "left_semi").mapInArrow(lambda x: _sets(x, words), "id long, shingles array<long>").checkpoint()
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    links = _confirmed(best, sets, percent).checkpoint()
-    apart = _apart(pairs, components(links)).join(best, ["a", "b"], "left_anti")
-    label = components(links.unionByName(_confirmed(apart, sets, percent)))
-    for more in (lambda x: _confirmed(_to_hubs(x), sets, percent), lambda x: _compared(x, sets, percent, parts)):
-        members = _crowded(firsts, pairs, label, bands)
+    label = components(_confirmed(best, sets, percent))
+    to_hubs = lambda x: _confirmed(x.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), sets, percent)
+    for least, more in ((2, to_hubs), (3, lambda x: _compared(x, sets, percent, parts))):
+        members = _crowded(firsts, pairs, label, bands, least)
         if members.isEmpty():
             break
         label = components(label.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more(members)))

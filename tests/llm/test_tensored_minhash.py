@@ -3,8 +3,9 @@
 import random
 import re
 
+from rotor.llm import tensored_minhash
 from rotor.llm.components import components
-from rotor.llm.tensored_minhash import _compared, near_duplicates
+from rotor.llm.tensored_minhash import _compared, _in_blocks, near_duplicates
 
 
 def shingles(text, words):
@@ -60,15 +61,27 @@ def test_edits_near_their_original_only(spark):
     assert sum(r.component_id == 0 for r in got) >= 299  # two near texts meet with probability 0.998 or more
 
 
-def test_blocks_compare_all_members(spark):
-    """A chain of sets, each near the next only, whose members lie in different blocks."""
+def test_blocks_compare_all_members(spark, monkeypatch):
+    """A chain of sets, each near the next only, whose members lie in different blocks.
+    A third of them is one group already, linked at its ends."""
+    monkeypatch.setattr(tensored_minhash, "BLOCK", 20)
     sets = [(i * 37 % 101, list(range(i * 5, i * 5 + 50))) for i in range(100)] + [(200, [1, 2, 3]), (201, [1, 2, 3, 9000])]
-    members = spark.createDataFrame([(7, i, 5) for i, _ in sets], "key long, doc_id long, blocks int")
-    links = _compared(members, spark.createDataFrame(sets, "id long, shingles array<long>"), 80, 4)
-    got = {r.id: r.component_id for r in components(links).collect()}
+    group = {i: sets[0][0] if at < 33 else i for at, (i, _) in enumerate(sets)}
+    members = spark.createDataFrame([(7, i, len(s), group[i]) for i, s in sets], "hub long, doc_id long, size long, label long")
+    links = _compared(members, spark.createDataFrame(sets, "id long, shingles array<long>"), 80, 4).select("a", "b")
+    known = spark.createDataFrame(list(group.items()), "a long, b long")
+    got = {r.id: r.component_id for r in components(links.union(known)).collect()}
     assert got == {i: 0 for i, _ in sets[:100]}
 
 
+def test_large_groups_meet_strays_only(spark):
+    """The sets that travel grow with the documents, not with a group's square."""
+    for count in (1000, 3000, 30_000):
+        rows = [(7, i, 100, 0 if i < count else i) for i in range(count + 10)]
+        placed = _in_blocks(spark.createDataFrame(rows, "hub long, doc_id long, size long, label long"))
+        assert placed.count() <= 1.2 * count + 20
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (9, "a b c d e f")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
