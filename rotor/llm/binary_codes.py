@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotor.llm.arrays import drawn
 from rotor.llm.components import components
 from rotor.llm.vectors import key_groups, matrix, usable_vectors
 
@@ -88,8 +89,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9
     rows, size = usable_vectors(vectors)
     classes = rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
     count = classes.count()
-    share = int(1_000_000 * sample / max(sample, count))
-    chosen = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).select("embedding").toArrow()["embedding"]
+    chosen = classes.where(drawn("vec_id", sample / max(sample, count))).select("embedding").toArrow()["embedding"]
     chosen = matrix(chosen, size) if len(chosen) else np.ones((1, size))
     chosen = chosen / np.linalg.norm(chosen, axis=1, keepdims=True)
 

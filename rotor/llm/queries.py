@@ -93,6 +93,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, sets = winnowing.shared_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
     sets = sets.select("item_set", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
     n_hit = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["first"])
+    # documents without an item get a key of their own, so that they don't meet in one task
+    rows = rows.withColumn("item_set", F.coalesce("item_set", F.concat(F.lit("-"), F.col("doc_id").cast("string"))))
     return rows.join(sets, "item_set", "left").select(
         "doc_id", "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), F.col("passages").isNotNull().alias("contaminated"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rotor.llm.arrays import row_slices, text_bytes, translated, word_hashes
+from rotor.llm.arrays import drawn, row_slices, text_bytes, translated, word_hashes
 
 # Classes of bytes: other letters, capitals, digits, spaces, line ends, sentence marks, other marks, symbols.
 CLASSES = ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r\v\f", ".,", "'\"-;:?()", "!#$%&*+/<=>@[\\]^_`{|}~")
@@ -74,27 +74,33 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.02, decay: float = 1e-3) -> QualityModel:
-    """Minimise the non-negative risk of the logistic loss by Adam on the whole sample."""
-    width = SHAPES + EXTRA
-    if not len(positive) or not len(unlabelled) or not 0 < prior < 1:
+def fit(values: np.ndarray, good: np.ndarray, prior: float, steps: int = 600, rate: float = 0.02, decay: float = 1e-3) -> QualityModel:
+    """Minimise the non-negative risk of the logistic loss by Adam on the whole sample:
+    trusted texts where `good` is true, unlabelled ones elsewhere. Changes `values`, so that
+    the sample is held once."""
+    width, mixed = SHAPES + EXTRA, ~good
+    if good.all() or mixed.all() or not 0 < prior < 1:
         bias = float(np.log(prior / (1 - prior))) if 0 < prior < 1 else 30.0 * (2 * prior - 1)
         return QualityModel(prior, np.zeros(width), np.zeros(width), np.zeros(width), bias)
-    centre = unlabelled.mean(0)
-    scale = 1 / (unlabelled.std(0) + 0.1)
-    good, mixed = (positive - centre) * scale, (unlabelled - centre) * scale
+    centre = np.array([column[mixed].mean(dtype=float) for column in values.T], np.float32)
+    scale = np.array([1 / (column[mixed].std(dtype=float) + 0.1) for column in values.T], np.float32)
+    values -= centre
+    values *= scale
     weights, bias = np.zeros(width, np.float32), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
-        of_good, of_mixed = good @ weights + bias, mixed @ weights + bias
+        of_all = values @ weights + bias
+        of_good, of_mixed = of_all[good], of_all[mixed]
         p_good, p_mixed = _logistic(of_good), _logistic(of_mixed)
         negative_risk = np.logaddexp(0, of_mixed).mean() - prior * np.logaddexp(0, of_good).mean()
-        on_good, on_mixed = -prior * p_good / len(good), p_mixed / len(mixed)
+        on_good, on_mixed = -prior * p_good / len(p_good), p_mixed / len(p_mixed)
         if negative_risk < 0:  # overfitted: step back until the estimate is possible again
             on_good, on_mixed = -on_good, -on_mixed
         else:
-            on_good = on_good - prior * (1 - p_good) / len(good)
-        slope = np.append(on_good @ good + on_mixed @ mixed + decay * weights, on_good.sum() + on_mixed.sum())
+            on_good = on_good - prior * (1 - p_good) / len(p_good)
+        on_all = np.empty(len(values), np.float32)
+        on_all[good], on_all[mixed] = on_good, on_mixed
+        slope = np.append(on_all @ values + decay * weights, on_good.sum() + on_mixed.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weights = (weights - move[:-1]).astype(np.float32)
@@ -113,8 +119,7 @@ def _per_text(batches, text: str, result: str, value):
 
 def _sampled(ids: DataFrame, sample: int) -> DataFrame:
     """About `sample` ids at most, always the same ones."""
-    share = sample / max(sample, ids.count())
-    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return ids.where(drawn("doc_id", sample / max(sample, ids.count())))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
@@ -130,9 +135,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     chosen = docs.select("doc_id", "text").join(F.broadcast(good.union(rest)), "doc_id").select("good", "text")
     as_bytes = lambda values: pa.array([row.tobytes() for row in values], pa.binary())
     rows = chosen.mapInArrow(lambda x: _per_text(x, "text", "features", as_bytes), "good boolean, text string, features binary").select("good", "features").toArrow()
-    values = np.frombuffer(text_bytes(rows["features"])[0].tobytes(), np.float32).reshape(-1, SHAPES + EXTRA)
-    is_good = rows["good"].to_numpy().astype(bool)
-    return fit(values[is_good], values[~is_good], prior)
+    good, values = rows["good"].to_numpy().astype(bool), np.empty((rows.num_rows, SHAPES + EXTRA), np.float32)
+    for at, row in enumerate(rows["features"]):
+        values[at] = np.frombuffer(row.as_buffer(), np.float32)
+    del rows
+    return fit(values, good, prior)
 
 
 def scored(docs: DataFrame, model: QualityModel, result: str = "score") -> DataFrame:

@@ -2,7 +2,8 @@
 
 import random
 
-from rotor.llm.unlabelled_quality import scored, train
+from rotor.llm.arrays import drawn
+from rotor.llm.unlabelled_quality import SAMPLE, scored, train
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, quality int"
 
@@ -51,3 +52,11 @@ def test_nothing_to_learn_from(spark):
     model = train(docs, labels)
     assert [row.score for row in scored(docs, model).collect()] == [0.5]
     assert scored(docs.where("false"), model).collect() == []
+
+
+def test_samples_of_very_large_tables(spark):
+    """A share too small for whole parts in a million still draws its rows."""
+    share = SAMPLE / 50_000_000_000  # a made-up number of documents
+    found = spark.range(1 << 28).where(drawn("id", share)).count()
+    assert 30 <= found <= 110 and abs(found - share * (1 << 28)) < 5 * 64**0.5
+    assert spark.range(1000).where(drawn("id", 1.0)).count() == 1000
