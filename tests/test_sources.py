@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
+import pytest
+
 from rotor.sources import broker, listing, quotes
-from rotor.sources.watchlist import read_watchlist
+from rotor.sources.watchlist import read_sheet_files, read_watchlist, sheet_cells
 
 TS = dt.datetime(2024, 1, 5, 0, 0)
 HEADER = "[['날짜', '시가', '고가', '저가', '종가', '거래량'],\n\t\t\n"
@@ -127,3 +129,22 @@ def test_watchlist_tokens(spark):
     )
     got = [(r["symbol"], r["name"], r["category"]) for r in read_watchlist(df).orderBy("row_no").collect()]
     assert got == [("069500", None, "채권 "), (None, "x", None), (None, None, "Bond")]
+
+
+def test_sheet_files(spark, tmp_path):
+    # made-up sheets: other column order, quoted cells over lines, missing-value tokens, empty lines
+    sheets = {
+        3: '\ufeff분류,note,종목코드,종목명\r\n"a ""b"",\r\nc",x,069500, KODEX \r\n\r\nNA,"","n/a","null"\r\nbond',
+        4: "종목코드,종목명,분류,note\n007000,é,채권,\"two\n\nlines\"\n,,,\n",
+        5: "종목코드,종목명,분류\n",
+    }
+    for sheet, text in sheets.items():
+        (tmp_path / f"sheet_id={sheet}").mkdir()
+        (tmp_path / f"sheet_id={sheet}" / "export.csv").write_bytes(text.encode())
+    got = [tuple(r) for r in read_sheet_files(spark, str(tmp_path)).orderBy("sheet_id", "row_no").collect()]
+    assert got == [
+        (3, 0, "069500", " KODEX ", 'a "b",\r\nc'), (3, 1, None, None, None), (3, 2, None, None, "bond"),
+        (4, 0, "007000", "é", "채권"), (4, 1, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="종목명"):
+        sheet_cells("종목코드,분류\n1,2\n")
