@@ -213,8 +213,9 @@ def last_n_bars(bars: DataFrame, as_of, n: int = max(MOMENTUM_PERIODS)) -> DataF
     w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
     return (
         until(bars, as_of)
-        .withColumn("age", (F.row_number().over(w) - 1).cast("int"))
-        .where(F.col("age") < n)
+        .withColumn("_no", F.row_number().over(w))
+        .where(F.col("_no") <= n)  # on the number itself, so that Spark cuts each symbol before sorting all of it
+        .withColumn("age", (F.col("_no") - 1).cast("int"))
         .select("symbol", "trade_date", "age", "high", "low", "close")
     )
 

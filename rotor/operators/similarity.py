@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.group import GroupedData
 
 from rotor.operators.indicators import with_ranges
 
@@ -76,14 +77,9 @@ def align_series(series: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of one block pair: n_obs and Pearson correlation over shared days.
-
-    Deviations are taken from each pair's own shared-day means (two passes), so
-    a series constant on the shared days gives exactly zero spread; it is also
-    caught by comparing its min and max there.
-    """
-    group_id = int(pdf["group_id"].iloc[0])
+def _matrices(pdf: pd.DataFrame):
+    """The two blocks of a block pair, each as its symbols in order, a value for each day
+    and symbol, and whether there is one."""
     block_a, block_b = int(pdf["block_a"].iloc[0]), int(pdf["block_b"].iloc[0])
     days = np.sort(pdf["day_no"].unique())
     day_index = {d: i for i, d in enumerate(days)}
@@ -100,8 +96,54 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
         mask[rows, cols] = True
         return names, values, mask
 
-    names_a, xa, ma = matrix(block_a)
-    names_b, xb, mb = (names_a, xa, ma) if block_b == block_a else matrix(block_b)
+    of_a = matrix(block_a)
+    return of_a, of_a if block_b == block_a else matrix(block_b)
+
+
+def _near_pairs(pdf: pd.DataFrame, min_shared_days: int, min_corr: float) -> pd.DataFrame:
+    """The pairs of one block pair that move together, with n_obs and correlation.
+
+    Counts and sums over the shared days of all pairs are six matrix products. They
+    estimate every correlation to many digits; only pairs that may reach the limit are then
+    computed exactly."""
+    (names_a, xa, ma), (names_b, xb, mb) = _matrices(pdf)
+    values = []
+    for x, m in ((xa, ma), (xb, mb)):
+        n = np.maximum(m.sum(axis=0), 1)
+        x = np.where(m, x - x.sum(axis=0) / n, 0.0)
+        values.append((x / np.maximum(np.sqrt((x * x).sum(axis=0) / n), 1e-300), m.astype(float)))
+    (x, of_x), (y, of_y) = values
+    n = of_x.T @ of_y
+    with np.errstate(invalid="ignore", divide="ignore"):
+        sum_x, sum_y = x.T @ of_y, of_x.T @ y
+        spread_x, spread_y = (x * x).T @ of_y - sum_x**2 / n, of_x.T @ (y * y) - sum_y**2 / n
+        estimate = (x.T @ y - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+    # where hardly any spread is left, rounding decides the estimate
+    unsure = (np.minimum(spread_x, spread_y) < 1e-6) | ~np.isfinite(estimate)
+    near = (n >= min_shared_days) & (unsure | (estimate >= min_corr - 1e-3))
+    if names_a is names_b:
+        near = np.triu(near, 1)
+    found = []
+    for i, j in zip(*np.nonzero(near)):
+        shared = ma[:, i] & mb[:, j]
+        a, b = xa[shared, i], xb[shared, j]
+        if a.min() < a.max() and b.min() < b.max():
+            a, b = a - a.mean(), b - b.mean()
+            corr = float((a * b).sum() / np.sqrt((a * a).sum() * (b * b).sum()))
+            if corr >= min_corr:
+                found.append((*sorted((names_a[i], names_b[j])), int(shared.sum()), min(corr, 1.0)))
+    return pd.DataFrame(found, columns=["symbol_a", "symbol_b", "n_obs", "corr_est"])
+
+
+def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of one block pair: n_obs and Pearson correlation over shared days.
+
+    Deviations are taken from each pair's own shared-day means (two passes), so
+    a series constant on the shared days gives exactly zero spread; it is also
+    caught by comparing its min and max there.
+    """
+    group_id = int(pdf["group_id"].iloc[0])
+    (names_a, xa, ma), (names_b, xb, mb) = _matrices(pdf)
     parts_a, parts_b, parts_n, parts_corr = [], [], [], []
     for i in range(len(names_a)):
         shared = ma[:, i : i + 1] & mb  # days x symbols of b
@@ -125,7 +167,7 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
         defined = (n >= 2) & (x_span > 0) & (y_span > 0) & (sxx > 0) & (syy > 0)
         corr = np.where(defined, np.clip(corr, -1.0, 1.0), np.nan)
         keep = n > 0
-        if block_a == block_b:
+        if names_a is names_b:
             keep[:i] = False  # the same sorted names: pairs with symbol_b < symbol_a come from the other order
         parts_a.append(np.full(int(keep.sum()), i))
         parts_b.append(np.flatnonzero(keep))
@@ -159,10 +201,8 @@ def choose_block_size(members: DataFrame) -> int:
     return block_size_for(largest)
 
 
-def pair_correlations(series: DataFrame, members: DataFrame, block_size: int | None = None) -> DataFrame:
-    """Per group (``members``: group_id, symbol) and pair symbol_a <= symbol_b
-    with at least one shared day: n_obs and Pearson correlation (null when
-    n_obs < 2 or either series is constant on the shared days)."""
+def _block_pairs(series: DataFrame, members: DataFrame, block_size: int | None = None) -> GroupedData:
+    """The series of each group's symbols, grouped by the pairs of blocks they are compared in."""
     if block_size is None:
         block_size = choose_block_size(members)
     members = members.select("group_id", "symbol").distinct()
@@ -180,7 +220,14 @@ def pair_correlations(series: DataFrame, members: DataFrame, block_size: int | N
         .withColumn("block_b", F.greatest("block", "other"))
         .select("group_id", "block_a", "block_b", "block", "symbol", "day_no", "value")
     )
-    return rows.groupBy("group_id", "block_a", "block_b").applyInPandas(_pair_block, _PAIR_SCHEMA)
+    return rows.groupBy("group_id", "block_a", "block_b")
+
+
+def pair_correlations(series: DataFrame, members: DataFrame, block_size: int | None = None) -> DataFrame:
+    """Per group (``members``: group_id, symbol) and pair symbol_a <= symbol_b
+    with at least one shared day: n_obs and Pearson correlation (null when
+    n_obs < 2 or either series is constant on the shared days)."""
+    return _block_pairs(series, members, block_size).applyInPandas(_pair_block, _PAIR_SCHEMA)
 
 
 def correlation_matrix(series: DataFrame, members: DataFrame, block_size: int | None = None) -> DataFrame:
@@ -228,10 +275,9 @@ def approx_correlated_pairs(
     block_size: int | None = None,
 ) -> DataFrame:
     """Pairs that move almost together: n_obs >= min_shared_days and
-    correlation >= min_corr. The block computation is exact, so corr_est is
-    the exact correlation and every qualifying pair is reported."""
-    return (
-        universe_correlation(series, block_size)
-        .where((F.col("n_obs") >= min_shared_days) & (F.col("corr") >= min_corr))
-        .select("symbol_a", "symbol_b", "n_obs", F.col("corr").alias("corr_est"))
-    )
+    correlation >= min_corr. Matrix products rule out the other pairs within the task that
+    holds their series, so rows are made for reported pairs only. corr_est is their exact
+    correlation, and every qualifying pair is reported."""
+    members = series.select("symbol").distinct().withColumn("group_id", F.lit(0).cast("long"))
+    near = lambda pdf: _near_pairs(pdf, min_shared_days, min_corr)
+    return _block_pairs(series, members, block_size).applyInPandas(near, "symbol_a string, symbol_b string, n_obs bigint, corr_est double")

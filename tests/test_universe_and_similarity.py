@@ -5,12 +5,15 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rotor.operators import similarity as S
 from rotor.operators import universe as U
 from rotor.plans import jobs
 from rotor.sources import listing
 
+from .compare import assert_same
+
 TS = dt.datetime(2024, 1, 5)
 
 
@@ -92,3 +95,29 @@ def test_blocks_do_not_change_the_pairs(spark, data_root):
     assert len(whole) > 100 and all(a < b for a, b, *_ in cut)
     assert [r[:3] for r in cut] == [r[:3] for r in whole]
     assert all(x[3] == pytest.approx(y[3]) for x, y in zip(cut, whole))
+
+
+def test_funds_that_move_together(spark):
+    """Invented series around a few common ones, with histories of different lengths and gaps."""
+    draw = np.random.default_rng(4)
+    days, common = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(260)], draw.gamma(2, size=(260, 6)) * 1000
+    rows = []
+    for fund in range(90):
+        values = common[:, fund % 6] * draw.uniform(0.1, 50) + draw.normal(size=260) * draw.choice([1, 300, 900, 5000])
+        begin = draw.integers(0, 200)
+        rows += [(f"{fund:03}", d, float(v)) for d, v in list(zip(days, values))[begin:begin + draw.integers(50, 260)] if draw.random() < 0.95]
+    rows += [(name, d, 7.0) for name in ("flat", "also flat") for d in days]
+    series = spark.createDataFrame(rows, "symbol string, trade_date date, value double")
+    expected = S.universe_correlation(series).where("n_obs >= 60 and corr >= 0.8").withColumnRenamed("corr", "corr_est").toPandas()
+    assert len(expected) > 100
+    for size in (None, 20):
+        assert_same(S.approx_correlated_pairs(series, block_size=size).toPandas(), expected)
+
+
+def test_approximate_medians_lie_near_the_middle(spark):
+    items = spark.range(20_001).select(F.lit(1).alias("snapshot_id"), (F.col("id") % 2).cast("int").alias("tab_code"), F.col("id").alias("volume"), (F.col("id") * 7919 % 20_011).alias("market_cap"))
+    caps = items.toPandas().groupby("tab_code").market_cap
+    for row in U.approx_listing_tab_stats(items).collect():
+        own = np.sort(caps.get_group(row.tab_code))
+        assert row.n_items == len(own) and abs(np.searchsorted(own, row.median_cap) + 1 - np.ceil(len(own) / 2)) <= np.ceil(len(own) / 100)
+        assert row.mean_volume == 10_000
