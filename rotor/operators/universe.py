@@ -123,6 +123,30 @@ def select_universe(
     return joined.where(keep).select("snapshot_id", "symbol", "name")
 
 
+def explain_screen(items: DataFrame, brands=BRANDS, excluded=EXCLUDED_WORDS, tabs=SCREENED_TABS, codes=ALLOWED_CODES) -> DataFrame:
+    """Every listed item with the rules of ``select_universe`` that it fails and the excluded
+    words in its name. A missing value fails each rule that needs it. An incomplete item gets
+    no other reason; an allow-listed one keeps its reasons, though it is selected."""
+    stats = listing_tab_stats(drop_incomplete_listing(items)).select("snapshot_id", "tab_code", "median_cap", "mean_volume")
+    name = F.col("name")
+    rules = {
+        "brand": _contains_any(name, brands),
+        "word": ~_contains_any(name, excluded),
+        "tab": F.col("tab_code").isin(*tabs),
+        "market_cap": F.col("market_cap") >= F.col("median_cap"),
+        "volume": F.col("volume") >= F.col("mean_volume"),
+    }
+    failed = F.sort_array(F.array_compact(F.array(*[F.when(~F.coalesce(passed, F.lit(False)), F.lit(rule)) for rule, passed in rules.items()])))
+    found = F.sort_array(F.array_distinct(F.filter(F.array(*map(F.lit, excluded)), lambda word: F.contains(name, word))))
+    return (
+        items.join(stats, ["snapshot_id", "tab_code"], "left")
+        .withColumn("reasons", F.when(F.col("complete"), failed).otherwise(F.array(F.lit("incomplete"))))
+        .withColumn("words", F.when(F.col("complete"), found).otherwise(F.array().cast("array<string>")))
+        .withColumn("selected", F.col("complete") & ((F.size("reasons") == 0) | code_allowed(F.col("symbol"), codes)))
+        .select("snapshot_id", "item_pos", "symbol", "name", "selected", "reasons", "words")
+    )
+
+
 def universe_changes(universe: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Funds entering and leaving the universe between consecutive snapshots.
 

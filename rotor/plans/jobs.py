@@ -17,7 +17,7 @@ from rotor.operators import history as H
 from rotor.operators import indicators as I
 from rotor.operators import portfolio as P
 from rotor.operators import rebalance as R
-from rotor.operators import research
+from rotor.operators import research, sheets
 from rotor.operators import similarity as S
 from rotor.operators import universe as U
 from rotor.session import work_root
@@ -237,6 +237,13 @@ def unpriced_candidates(spark, data_dir, as_of=None):
     return P.unpriced_candidates(_candidates(spark, data_dir), _t(spark, data_dir, "price_bars"), as_of)
 
 
+def check_sheets(spark, data_dir, as_of=None):
+    """Rows of the sheets to mend before a run."""
+    as_of, candidates = _as_of(spark, data_dir, as_of), _candidates(spark, data_dir)
+    scores = I.momentum_score(_bars(spark, data_dir, as_of, candidates), as_of)
+    return sheets.check_sheets(candidates, scores, stale_symbols(spark, data_dir, as_of))
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -451,6 +458,10 @@ def select_universe(spark, data_dir):
     return U.select_universe(_complete(spark, data_dir))
 
 
+def explain_screen(spark, data_dir):
+    return U.explain_screen(_items(spark, data_dir))
+
+
 def universe_changes(spark, data_dir):
     snapshots = _t(spark, data_dir, "listing_snapshots")
     return U.universe_changes(U.select_universe(_complete(spark, data_dir)), snapshots)
