@@ -6,7 +6,8 @@ commits the files, so a lost executor leaves no halves behind, and any store wil
 
 A text is cut into chunks where the vocabulary's pattern never joins both sides: mostly
 single words. The tokenizers library encodes each distinct chunk, and a worker remembers
-the ids of up to `REMEMBERED` of them.
+the ids of up to `REMEMBERED` of them. Tokens that were added to the vocabulary, such as an
+end mark, are chunks of their own wherever their text occurs, as the library has it.
 
 Null texts count as empty ones and hold the end id alone. Rows without an id come first,
 rows that share one are ordered by their texts. Empty tables give files without rows.
@@ -14,7 +15,9 @@ rows that share one are ordered by their texts. Empty tables give files without
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -43,7 +46,7 @@ NOT_SPACE = bytes(b > 0x20 and b != 0x7F and b not in WIDE_SPACE_ENDS for b in r
 
 
 class _Encoder:
-    """Gives the ids of chunks, 32 bits each. Special tokens are ordinary text."""
+    """Gives the ids of chunks, 32 bits each."""
 
     def __init__(self, vocabulary: str):
         self.merge = Tokenizer.from_str(vocabulary).model.tokenize
@@ -52,7 +55,10 @@ class _Encoder:
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         self.spelled = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
         self.space = chr(self.spelled[ord(" ")])
-        self.known: dict[str, bytes] = {}
+        self.added = {t["content"]: array("i", [t["id"]]).tobytes() for t in json.loads(vocabulary).get("added_tokens") or ()}
+        longest_first = sorted((re.escape(t.encode()) for t in self.added), key=len, reverse=True)
+        self.marks = re.compile(b"|".join(longest_first)) if longest_first else None
+        self.known: dict[str, bytes] = dict(self.added)
 
     def _spell(self, word: str) -> str:
         if word.isascii() and word.isprintable():  # of these, only the space is spelled otherwise
@@ -67,7 +73,7 @@ class _Encoder:
     def all(self, chunks: list[str]) -> list[bytes]:
         found = list(map(self.known.get, chunks))
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known = dict(self.added)
         for i in [i for i, ids in enumerate(found) if ids is None]:
             found[i] = self.known[chunks[i]] = self._encode(chunks[i])
         return found
@@ -82,21 +88,30 @@ def tokenizer_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.j
         return file.read()
 
 
-def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def chunk_starts(data: np.ndarray, offsets: np.ndarray, marks: re.Pattern | None) -> np.ndarray:
     """Where texts start, where white space follows something else, and where a letter
     is followed by another character. (Not where white space ends: how it is split
-    depends on what follows.)"""
+    depends on what follows.) Also where added tokens start and end."""
     kind = translated(data, KIND)
     first = np.zeros(len(data), bool)
     first[1:] = (kind[1:] == SPACE) & translated(data[:-1], NOT_SPACE).astype(bool)
     first[1:] |= (kind[1:] == OTHER) & (kind[:-1] == LETTER)
     first[offsets[:-1][np.diff(offsets) > 0]] = True
+    whole = data.tobytes() if marks else b""
+    found = marks.search(whole) if marks else None
+    while found:
+        begin, end = found.span()
+        within = np.searchsorted(offsets, begin, "right") == np.searchsorted(offsets, end)  # of one text
+        if within:
+            first[begin:end] = False
+            first[[begin, *([end] if end < len(data) else [])]] = True
+        found = marks.search(whole, end if within else begin + 1)
     return np.flatnonzero(first)
 
 
 def encoded_texts(data: np.ndarray, offsets: np.ndarray, vocabulary: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each with the end id behind it, and where each text's start."""
-    starts = chunk_starts(data, offsets)
+    starts = chunk_starts(data, offsets, _encoder(vocabulary).marks)
     edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     chunks = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(data)).dictionary_encode()
     found = [*_encoder(vocabulary).all(chunks.dictionary.to_pylist()), np.int32(end_id).tobytes()]

@@ -37,7 +37,7 @@ def invented_rows():
     pick = random.Random(4)
     pieces = ["word", " ", "  ", "\n", "\t ", " ", "　 ", " ", "é", "日本 語", "'s", "don't ", "12 345", "!?", "\x1f ", "\x7f ", " <|endoftext|>", "🙂 ", "\u0085 ", "̀ "]
     rows = [(i * 37 % 211, "".join(pick.choices(pieces, k=pick.randint(0, 60)))) for i in range(200)]
-    return [*rows, (500, None), (501, ""), (502, "long text, " * 30_000), (503, rows[0][1]), (503, "same id"), (None, "no id")]
+    return [*rows, (500, None), (501, ""), (502, "long text, " * 30_000), (503, rows[0][1]), (503, "same id"), (None, "no id"), (600, "<|endoftext|>"), (601, "a <|endo"), (602, "ftext|> b<|endoftext|><|endoftext|>\n <|endoftext|> c")]
 
 
 def test_files_hold_what_the_tokenizer_gives(spark):
@@ -45,7 +45,6 @@ def test_files_hold_what_the_tokenizer_gives(spark):
     folder = f"{work_root(spark)}/ids-{uuid.uuid4().hex}"
     write_token_files(spark.createDataFrame(rows, "doc_id int, text string"), folder, tokenizer_file(), end_id=0)
     plain = Tokenizer.from_str(tokenizer_file())
-    plain.encode_special_tokens = True
     expected = sorted((i is not None, i or 0, [*plain.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in rows)
     got = read_token_files(spark, folder).orderBy("start").collect()
     assert sorted((r.doc_id is not None, r.doc_id or 0, r.ids) for r in got) == expected
