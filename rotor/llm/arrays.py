@@ -157,9 +157,14 @@ def part_of_id_column(ids: Column, parts: int) -> Column:
     return F.pmod(ids.bitwiseXOR(F.shiftright(ids, 16)), F.lit(parts)).cast("int")
 
 
+def hash_limit(share: float) -> int:
+    """The 64-bit hash up to which this share of all hashes lies."""
+    return min(int((2 * share - 1) * (1 << 63)), (1 << 63) - 1)
+
+
 def drawn(ids: str, share: float) -> Column:
     """Whether an id belongs to a sample of this share, however small: always the same ids."""
-    return F.xxhash64(ids) <= F.lit(min(int((2 * share - 1) * (1 << 63)), (1 << 63) - 1))
+    return F.xxhash64(ids) <= F.lit(hash_limit(share))
 
 
 def row_slices(offsets: np.ndarray, limit: int = 8 * PIECE) -> Iterator[tuple[int, int]]:

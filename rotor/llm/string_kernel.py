@@ -5,11 +5,11 @@ spectrum of presences, over the geometric mean of their numbers). A Nyström map
 a text to its likeness with a set of landmark texts, and kernel ridge regression there
 tells each language from all others. A batch is scored by matrix products.
 
-The fit takes at most about `sample` texts, as many of each language as of any other
-where there are enough; scoring covers whole texts of all rows. A long text has nearly
-all runs somewhere, so it is scored in pieces of a few kilobytes, whose evidence
-counts by their length; the fit takes the middle piece of a text in its sample. Texts that are null or
-hold no letter are `und`, with score 0, and so are all if nothing was learned.
+A long text has nearly all runs somewhere, so texts are learned and scored in pieces of
+a few kilobytes that cover all of them; in scores, a piece's evidence counts by its
+length. The fit takes whole texts of about `sample` pieces in all, as many of each
+language as of any other where there are enough; scoring covers all rows. Texts that are
+null or hold no letter are `und`, with score 0, and so are all if nothing was learned.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rotor.llm.arrays import LOWER, text_bytes, translated
+from rotor.llm.arrays import LOWER, hash_limit, text_bytes, translated
 
 LENGTHS = (2, 3, 4)
 WIDTH = 1 << 13
@@ -85,44 +85,47 @@ class LanguageModel:
 
 
 def fit(rows: np.ndarray, languages: np.ndarray, landmarks: int = 128, ridge: float = 1e-3) -> LanguageModel:
+    """The model of pieces given as rows of presences, and the language of each."""
     names = sorted(set(languages.tolist()))
-    rows = _scaled(rows)
     order = np.random.default_rng(0).permutation(len(rows))
-    chosen = rows[order[:landmarks]]
+    chosen = _scaled(rows[order[:landmarks]].astype(np.float32))
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
     usable = values > 1e-6 * values.max(initial=1e-9)
     whiten = vectors[:, usable] / np.sqrt(values[usable])
-    mapped = (rows @ chosen.T) @ whiten
+    alike = [_scaled(rows[begin:begin + ROWS].astype(np.float32)) @ chosen.T for begin in range(0, len(rows), ROWS)]
+    mapped = np.concatenate(alike) @ whiten
     targets = np.where(languages[:, None] == np.array(names)[None, :], 1.0, -1.0)
     solved = np.linalg.solve(mapped.T @ mapped + ridge * len(rows) * np.eye(mapped.shape[1]), mapped.T @ targets)
     return LanguageModel(names, np.ascontiguousarray(chosen.T, np.float32), (whiten @ solved).astype(np.float32))
 
 
-def train(docs: DataFrame, sample: int = 4000) -> LanguageModel | None:
-    """Fit on `text` and non-null `lang`; None if there are no such rows."""
+def training_pieces(docs: DataFrame, sample: int) -> DataFrame:
+    """`lang` and packed `runs` of every piece of the texts that the fit takes."""
     known = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", "text")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1_000_000, int(1e6 * sample / len(counts) / n) + 1))])
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")]).select("lang", "text")
+    size = F.greatest(F.lit(1), F.ceil(F.octet_length("text") / PIECE))
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.sum(size).alias("n")).collect()}  # one row per language
+    limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, hash_limit(min(1.0, sample / len(sizes) / n)))]
+    chosen = known.where(F.xxhash64("doc_id") <= F.create_map(*limits)[F.col("lang")]) if limits else known
 
     def packed(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             edges, firsts = pieces(offsets)
-            middle = (firsts + np.append(firsts[1:], len(edges) - 1)) // 2
-            data = np.concatenate([data[:0], *(data[edges[at]:edges[at + 1]] for at in middle)])
-            offsets = np.append(0, np.cumsum(edges[middle + 1] - edges[middle]))
-            for begin in range(0, batch.num_rows, ROWS):
-                rows = np.packbits(presences(data, offsets[begin:begin + ROWS + 1]).astype(bool), axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, ROWS), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "runs"])
+            langs = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(np.append(firsts, len(edges) - 1)))))
+            for begin in range(0, len(langs), ROWS):
+                rows = np.packbits(presences(data, edges[begin:begin + ROWS + 1]).astype(bool), axis=1)
+                yield pa.RecordBatch.from_arrays([langs.slice(begin, ROWS), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "runs"])
 
-    found = chosen.mapInArrow(packed, "lang string, runs binary").toArrow()
+    return chosen.select("lang", "text").mapInArrow(packed, "lang string, runs binary")
+
+
+def train(docs: DataFrame, sample: int = 4000) -> LanguageModel | None:
+    """Fit on `text` and non-null `lang`; None if there are no such rows."""
+    found = training_pieces(docs, sample).toArrow()
     if not found.num_rows:
         return None
     bits = np.frombuffer(text_bytes(found["runs"])[0].tobytes(), np.uint8).reshape(found.num_rows, -1)
-    return fit(np.unpackbits(bits, axis=1).astype(np.float32), np.array(found["lang"].to_pylist()))
+    return fit(np.unpackbits(bits, axis=1), np.array(found["lang"].to_pylist()))
 
 
 def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

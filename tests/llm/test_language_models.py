@@ -87,3 +87,14 @@ def test_languages_of_long_texts():
     best, share = model.predict(*joined([text("aa", 3_000_000), text("bb", 900), text("bb", 3_000_000), text("aa", 0), text("aa", 900)]))
     assert [model.languages[i] for i in best[[0, 1, 2, 4]]] == ["aa", "bb", "bb", "aa"]
     assert (share[[0, 2]] > 0.9).all()
+
+
+def test_fit_takes_every_piece_of_its_texts(spark):
+    """A made-up long text whose start, middle and end hold different letters."""
+    text = "a" * 9000 + "b" * 9000 + "c" * 9000
+    rows = spark.createDataFrame([(1, "xx", text), (2, "yy", ""), (3, None, "no language"), (None, "xx", "no id")], "doc_id long, lang string, text string")
+    got = string_kernel.training_pieces(rows, 100).collect()
+    assert sorted(r.lang for r in got) == ["xx"] * 7 + ["yy"]
+    seen = np.unpackbits(np.array([list(r.runs) for r in got if r.lang == "xx"], np.uint8), axis=1).any(0)
+    whole = string_kernel.presences(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))[0]
+    assert whole.sum() >= 9 and (seen == (whole > 0)).sum() >= len(seen) - 6  # runs across two pieces belong to neither
