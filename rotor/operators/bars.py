@@ -219,6 +219,43 @@ def missing_bar_days(price_bars: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(price_bars: DataFrame, quote_rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per symbol, each unbroken run of market days for which no source brought a valid bar.
+
+    A symbol's days start with its first landed bar and end with the newest market day if
+    it is ``listed``, else with its last landed bar. ``n_invalid`` counts the days of a run
+    on which only invalid bars landed. Deliveries are reduced to one row per symbol and day
+    before the windows, so the calendar bounds what a symbol holds there.
+    """
+    days = F.broadcast(market_days(price_bars).select("trade_date", "day_no"))  # a row per day of the calendar
+    landed = price_bars.select("symbol", "trade_date", is_valid_bar().alias("valid"), F.lit(True).alias("landed"))
+    replied = quote_rows.where(is_valid_bar()).select("symbol", "trade_date", F.lit(True).alias("valid"), F.lit(False).alias("landed"))
+    known = landed.unionByName(replied).groupBy("symbol", "trade_date").agg(F.max("valid").alias("valid"), F.max("landed").alias("landed"))
+    known = known.join(days, "trade_date")
+
+    spans = known.where("landed").groupBy("symbol").agg(F.min("day_no").alias("first_no"), F.max("day_no").alias("last_no"))
+    spans = spans.join(listed.select("symbol", F.lit(True).alias("listed")).distinct(), "symbol", "left")
+    newest = days.agg(F.max("day_no")).scalar()
+    spans = spans.select("symbol", "first_no", F.when(F.col("listed"), newest).otherwise(F.col("last_no")).alias("last_no"))
+    inside = known.join(spans, "symbol").where(F.col("day_no").between(F.col("first_no"), F.col("last_no"))).select("symbol", "day_no", "valid")
+    # a run at either end of the span lies between a bar and the day next to the span
+    around = spans.select("symbol", F.explode(F.array(F.col("first_no") - 1, F.col("last_no") + 1)).alias("day_no"), F.lit(True).alias("valid"))
+
+    in_order = Window.partitionBy("symbol").orderBy("day_no")
+    invalid = F.count(F.when(~F.col("valid"), 1)).over(in_order)
+    edges = inside.unionByName(around).withColumn("invalid", invalid).where("valid")
+    runs = edges.select(
+        "symbol",
+        (F.lag("day_no").over(in_order) + 1).alias("start_no"),
+        (F.col("day_no") - 1).alias("end_no"),
+        (F.col("invalid") - F.lag("invalid").over(in_order)).alias("n_invalid"),
+    ).where("start_no <= end_no")
+    day = lambda end: days.select(F.col("day_no").alias(f"{end}_no"), F.col("trade_date").alias(f"{end}_date"))
+    return runs.join(F.broadcast(day("start")), "start_no").join(F.broadcast(day("end")), "end_no").select(
+        "symbol", "start_date", "end_date", (F.col("end_no") - F.col("start_no") + 1).cast("bigint").alias("n_days"), "n_invalid"
+    )
+
+
 def quote_bar_mismatches(quote_rows: DataFrame, price_bars: DataFrame) -> DataFrame:
     """Reply day rows whose high, low or close differs from the clean bar of that day."""
     bars = clean_bars(price_bars).select(

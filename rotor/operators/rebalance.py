@@ -62,6 +62,11 @@ def exit_positions(books: DataFrame) -> DataFrame:
     return books.select("account_id", F.inline(_exits())).select("account_id", "symbol", "name", "qty")
 
 
+def sells_by_sheet(books: DataFrame) -> DataFrame:
+    """The exits, with the sheet that each account follows."""
+    return books.select("account_id", "sheet_id", F.inline(_exits())).select("account_id", "sheet_id", "symbol", "qty")
+
+
 def enter_positions(books: DataFrame) -> DataFrame:
     """Target rows of each account's sheet whose fund it does not hold (qty 0
     counts as not held). A fund winning two categories gives two rows."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotor.operators import bars as B
+from rotor.operators import exposure
 from rotor.operators import history as H
 from rotor.operators import indicators as I
 from rotor.operators import portfolio as P
@@ -97,6 +98,13 @@ def missing_bar_days(spark, data_dir):
     return B.missing_bar_days(_t(spark, data_dir, "price_bars"))
 
 
+def refetch_plan(spark, data_dir):
+    """The stretches of market days for which prices should be requested again."""
+    listed = listing.parse_listing(U.newest_snapshot(_t(spark, data_dir, "listing_snapshots")))
+    rows = quotes.parse_quote_replies(_t(spark, data_dir, "quote_replies"))
+    return B.refetch_plan(_t(spark, data_dir, "price_bars"), rows, listed)
+
+
 def quote_bar_mismatches(spark, data_dir):
     rows = quotes.parse_quote_replies(_t(spark, data_dir, "quote_replies"))
     return B.quote_bar_mismatches(rows, _t(spark, data_dir, "price_bars"))
@@ -400,6 +408,23 @@ def order_flow(spark, data_dir, as_of=None, n: int = 21):
     return research.order_flow(rebalance_orders(spark, data_dir, as_of), _bars(spark, data_dir, as_of), n)
 
 
+def explain_sells(spark, data_dir, as_of=None):
+    """Why the run at as_of sells each fund, and which funds took its place."""
+    as_of = _as_of(spark, data_dir, as_of)
+    targets = target_portfolio(spark, data_dir, as_of).checkpoint()
+    sells = R.sells_by_sheet(account_books(spark, data_dir, targets, "inner")).checkpoint()
+    scores = I.momentum_score(_bars(spark, data_dir, as_of, sells), as_of)
+    return exposure.explain_sells(sells, _candidates(spark, data_dir), targets, scores)
+
+
+def fund_exposure(spark, data_dir, as_of=None, n: int = 21):
+    """Funds of which all accounts together hold much."""
+    as_of = _as_of(spark, data_dir, as_of)
+    held = exposure.held_funds(open_positions(spark, data_dir)).checkpoint()
+    items = listing.parse_listing(U.newest_snapshot(_t(spark, data_dir, "listing_snapshots")))
+    return exposure.fund_exposure(held, _bars(spark, data_dir, as_of, held), items, as_of, n)
+
+
 def buy_cash_shortfall(spark, data_dir, as_of=None):
     """Accounts whose run would buy for more than its cash plus sell proceeds."""
     as_of = _as_of(spark, data_dir, as_of)
