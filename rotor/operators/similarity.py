@@ -1,12 +1,14 @@
 """Co-movement of funds: aligned series, Pearson correlations.
 
 The series of a fund is its daily true range. Pairwise statistics over shared
-days are computed per pair of symbol blocks: symbols of a group are dealt
-by hash into blocks of about ``block_size``; each series row is sent to the block
-pairs that contain its block, and one task per block pair turns its two dense
-(day x symbol) matrices into every pair's n_obs and correlation with numpy.
-That replaces a self-join that would emit one row per pair and shared day,
-and keeps each task bounded by ``2 * block_size`` series.
+days are computed per pair of symbol blocks: two dense (day x symbol) matrices give
+every pair's n_obs and correlation by matrix products. That replaces a self-join that
+would emit one row per pair and shared day, and keeps the memory of a task bounded by
+two blocks.
+
+Sheets are many and small: each series row is sent to the block pairs of its sheet that
+contain its symbol. The whole universe is one large group, whose rows would travel once
+per block: its blocks are packed and stored once, and every pair of them is read from there.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +37,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_BLOCK = 64
 MAX_BLOCK = 2048
 TARGET_BLOCKS = 32
+# Symbols per stored block of the universe, and blocks that one side of a task reads.
+UNIVERSE_BLOCK = 1024
+BLOCKS_READ = 4
+LEAST_SIDES = 24
+# Where less than this share of a sum of squares is left as spread, rounding could tell
+# in a correlation from products, and it is computed from deviations.
+SURE_SPREAD = 1e-4
 # Reported pairs of the approximate search: enough shared days and a high
 # correlation.
 MIN_SHARED_DAYS = 60
@@ -100,95 +110,114 @@ def _matrices(pdf: pd.DataFrame):
     return of_a, of_a if block_b == block_a else matrix(block_b)
 
 
-def _near_pairs(pdf: pd.DataFrame, min_shared_days: int, min_corr: float) -> pd.DataFrame:
-    """The pairs of one block pair that move together, with n_obs and correlation.
+def _from_deviations(x: np.ndarray, of_x: np.ndarray, y: np.ndarray, of_y: np.ndarray) -> np.ndarray:
+    """Correlations of one series with each column of y; NaN where one is not defined.
 
-    Counts and sums over the shared days of all pairs are six matrix products. They
-    estimate every correlation to many digits; only pairs that may reach the limit are then
-    computed exactly."""
-    (names_a, xa, ma), (names_b, xb, mb) = _matrices(pdf)
-    values = []
+    Deviations are taken from each pair's own shared-day means (two passes), so
+    a series constant on the shared days gives exactly zero spread; it is also
+    caught by comparing its min and max there.
+    """
+    x, shared = x[:, None], of_x[:, None] & of_y  # days x symbols of y
+    n = shared.sum(axis=0)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        dx = np.where(shared, x - np.where(shared, x, 0.0).sum(axis=0) / n, 0.0)
+        dy = np.where(shared, y - np.where(shared, y, 0.0).sum(axis=0) / n, 0.0)
+        sxx, syy = (dx * dx).sum(axis=0), (dy * dy).sum(axis=0)
+        corr = (dx * dy).sum(axis=0) / np.sqrt(sxx * syy)
+        spans = [np.where(shared, v, -np.inf).max(axis=0) - np.where(shared, v, np.inf).min(axis=0) for v in (x, y)]
+    defined = (n >= 2) & (spans[0] > 0) & (spans[1] > 0) & (sxx > 0) & (syy > 0)
+    return np.where(defined, np.clip(corr, -1.0, 1.0), np.nan)
+
+
+def _correlations(xa, ma, xb, mb, min_shared_days: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """n_obs and correlation of every column of xa with every column of xb.
+
+    Counts and sums over the shared days of all pairs are six matrix products. Where they
+    leave too few digits, the correlation is computed from deviations. It is NaN where it is
+    not defined or fewer than `min_shared_days` are shared."""
+    sides = []
     for x, m in ((xa, ma), (xb, mb)):
-        n = np.maximum(m.sum(axis=0), 1)
-        x = np.where(m, x - x.sum(axis=0) / n, 0.0)
-        values.append((x / np.maximum(np.sqrt((x * x).sum(axis=0) / n), 1e-300), m.astype(float)))
-    (x, of_x), (y, of_y) = values
+        with np.errstate(invalid="ignore", over="ignore"):
+            count = np.maximum(m.sum(axis=0), 1)
+            x = np.where(m, x - np.where(m, x, 0.0).sum(axis=0) / count, 0.0)
+            sides.append((x / np.maximum(np.sqrt((x * x).sum(axis=0) / count), 1e-300), m.astype(float)))
+    (x, of_x), (y, of_y) = sides
     n = of_x.T @ of_y
-    with np.errstate(invalid="ignore", divide="ignore"):
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        squares_x, squares_y = (x * x).T @ of_y, of_x.T @ (y * y)
         sum_x, sum_y = x.T @ of_y, of_x.T @ y
-        spread_x, spread_y = (x * x).T @ of_y - sum_x**2 / n, of_x.T @ (y * y) - sum_y**2 / n
-        estimate = (x.T @ y - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
-    # where hardly any spread is left, rounding decides the estimate
-    unsure = (np.minimum(spread_x, spread_y) < 1e-6) | ~np.isfinite(estimate)
-    near = (n >= min_shared_days) & (unsure | (estimate >= min_corr - 1e-3))
-    if names_a is names_b:
-        near = np.triu(near, 1)
-    found = []
-    for i, j in zip(*np.nonzero(near)):
-        shared = ma[:, i] & mb[:, j]
-        a, b = xa[shared, i], xb[shared, j]
-        if a.min() < a.max() and b.min() < b.max():
-            a, b = a - a.mean(), b - b.mean()
-            corr = float((a * b).sum() / np.sqrt((a * a).sum() * (b * b).sum()))
-            if corr >= min_corr:
-                found.append((*sorted((names_a[i], names_b[j])), int(shared.sum()), min(corr, 1.0)))
-    return pd.DataFrame(found, columns=["symbol_a", "symbol_b", "n_obs", "corr_est"])
+        spread_x, spread_y = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n
+        corr = np.clip((x.T @ y - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y), -1.0, 1.0)
+        sure = (spread_x > SURE_SPREAD * squares_x) & (spread_y > SURE_SPREAD * squares_y) & (np.minimum(squares_x, squares_y) > 1e-9) & np.isfinite(corr)
+    enough = n >= max(min_shared_days, 2)
+    corr[~enough] = np.nan
+    unsure = enough & ~sure
+    for i in np.flatnonzero(unsure.any(axis=1)):
+        columns = np.flatnonzero(unsure[i])
+        corr[i, columns] = _from_deviations(xa[:, i], ma[:, i], xb[:, columns], mb[:, columns])
+    return n.astype(np.int64), corr
 
 
 def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of one block pair: n_obs and Pearson correlation over shared days.
-
-    Deviations are taken from each pair's own shared-day means (two passes), so
-    a series constant on the shared days gives exactly zero spread; it is also
-    caught by comparing its min and max there.
-    """
-    group_id = int(pdf["group_id"].iloc[0])
+    """All pairs of one block pair that share a day: n_obs and Pearson correlation."""
     (names_a, xa, ma), (names_b, xb, mb) = _matrices(pdf)
-    parts_a, parts_b, parts_n, parts_corr = [], [], [], []
-    for i in range(len(names_a)):
-        shared = ma[:, i : i + 1] & mb  # days x symbols of b
-        n = shared.sum(axis=0)
-        x = np.where(shared, xa[:, i : i + 1], 0.0)
-        y = np.where(shared, xb, 0.0)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            mean_x = x.sum(axis=0) / n
-            mean_y = y.sum(axis=0) / n
-            dx = np.where(shared, xa[:, i : i + 1] - mean_x, 0.0)
-            dy = np.where(shared, xb - mean_y, 0.0)
-            sxy = (dx * dy).sum(axis=0)
-            sxx = (dx * dx).sum(axis=0)
-            syy = (dy * dy).sum(axis=0)
-            corr = sxy / np.sqrt(sxx * syy)
-        with np.errstate(invalid="ignore"):
-            x_span = np.where(shared, xa[:, i : i + 1], -np.inf).max(axis=0) - np.where(
-                shared, xa[:, i : i + 1], np.inf
-            ).min(axis=0)
-            y_span = np.where(shared, xb, -np.inf).max(axis=0) - np.where(shared, xb, np.inf).min(axis=0)
-        defined = (n >= 2) & (x_span > 0) & (y_span > 0) & (sxx > 0) & (syy > 0)
-        corr = np.where(defined, np.clip(corr, -1.0, 1.0), np.nan)
-        keep = n > 0
-        if names_a is names_b:
-            keep[:i] = False  # the same sorted names: pairs with symbol_b < symbol_a come from the other order
-        parts_a.append(np.full(int(keep.sum()), i))
-        parts_b.append(np.flatnonzero(keep))
-        parts_n.append(n[keep])
-        parts_corr.append(corr[keep])
-    if not parts_a:
-        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                             (("group_id", "int64"), ("symbol_a", "object"), ("symbol_b", "object"),
-                              ("n_obs", "int64"), ("corr", "float64"))})
-    idx_a, idx_b = np.concatenate(parts_a), np.concatenate(parts_b)
+    n, corr = _correlations(xa, ma, xb, mb)
+    # the same sorted names: pairs with symbol_b < symbol_a come from the other order
+    a, b = np.nonzero(np.triu(n) if names_a is names_b else n)
     return pd.DataFrame(
         {
-            "group_id": np.full(len(idx_a), group_id, dtype=np.int64),
-            "symbol_a": np.minimum(names_a[idx_a], names_b[idx_b]),
-            "symbol_b": np.maximum(names_a[idx_a], names_b[idx_b]),
-            "n_obs": np.concatenate(parts_n).astype(np.int64),
-            "corr": np.concatenate(parts_corr),
+            "group_id": np.full(len(a), int(pdf["group_id"].iloc[0]), dtype=np.int64),
+            "symbol_a": np.minimum(names_a[a], names_b[b]),
+            "symbol_b": np.maximum(names_a[a], names_b[b]),
+            "n_obs": n[a, b],
+            "corr": corr[a, b],
         }
     )
 
 
+def _packed_blocks(batches, size: int):
+    """Blocks of up to `size` series: their symbols, days, and a value for each day and
+    symbol with whether there is one."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, size):
+            part = batch.slice(begin, size)
+            lengths = part["days"].value_lengths().to_numpy()
+            days, row = np.unique(part["days"].flatten().to_numpy(), return_inverse=True)
+            values, known = np.zeros((len(days), len(lengths))), np.zeros((len(days), len(lengths)), dtype=bool)
+            at = row, np.repeat(np.arange(len(lengths)), lengths)
+            values[at], known[at] = part["values"].flatten().to_numpy(), True
+            columns = [pa.array([part["symbol"].to_pylist()]), pa.array([days], pa.list_(pa.int32())), pa.array([values.tobytes()]), pa.array([known.tobytes()])]
+            yield pa.RecordBatch.from_arrays(columns, ["symbols", "days", "series", "known"])
+
+
+def _block_at(batch: pa.RecordBatch, row: int, end: str):
+    names, days = batch[f"symbols_{end}"][row].values, batch[f"days_{end}"][row].values.to_numpy()
+    shape = len(days), len(names)
+    series, known = (np.frombuffer(batch[f"{n}_{end}"][row].as_buffer(), kind).reshape(shape) for n, kind in (("series", float), ("known", bool)))
+    return names.to_pylist(), days, series, known
+
+
+def _pairs_of_blocks(batches, min_shared_days: int, min_corr: float | None):
+    """The pairs of each row's two blocks; with `min_corr`, those that reach it only."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (names_a, days_a, xa, ma), (names_b, days_b, xb, mb) = (_block_at(batch, row, end) for end in "ab")
+            if len(days_a) != len(days_b) or (days_a != days_b).any():
+                _, of_a, of_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
+                xa, ma, xb, mb = xa[of_a], ma[of_a], xb[of_b], mb[of_b]
+            n, corr = _correlations(xa, ma, xb, mb, min_shared_days)
+            wanted = n >= min_shared_days if min_corr is None else corr >= min_corr
+            a, b = np.nonzero(np.triu(wanted, 1) if batch["block_a"][row] == batch["block_b"][row] else wanted)
+            names = np.array(names_a + names_b, dtype=object)
+            order = np.argsort(names)
+            place = np.argsort(order)
+            ends, names = (place[a], place[len(names_a) + b]), pa.array(names[order], pa.string())
+            found = corr[a, b]
+            yield pa.RecordBatch.from_arrays(
+                [names.take(pa.array(np.minimum(*ends))), names.take(pa.array(np.maximum(*ends))), pa.array(n[a, b]), pa.array(found, mask=np.isnan(found))],
+                ["symbol_a", "symbol_b", "n_obs", "corr"])
+
+
 def block_size_for(largest: int) -> int:
     """Block size for a largest group of ``largest`` symbols. It only sets how
     the pairs are split into tasks, never which pairs or values come out."""
@@ -258,14 +287,26 @@ def correlation_matrix(series: DataFrame, members: DataFrame, block_size: int |
     )
 
 
-def universe_correlation(series: DataFrame, block_size: int | None = None) -> DataFrame:
-    """Every pair symbol_a < symbol_b of the whole table sharing a day."""
-    members = series.select("symbol").distinct().withColumn("group_id", F.lit(0).cast("long"))
-    return (
-        pair_correlations(series, members, block_size)
-        .where(F.col("symbol_a") < F.col("symbol_b"))
-        .select("symbol_a", "symbol_b", "n_obs", "corr")
-    )
+def universe_correlation(
+    series: DataFrame, block_size: int | None = None, min_shared_days: int = 1, min_corr: float | None = None
+) -> DataFrame:
+    """Every pair symbol_a < symbol_b of the whole table sharing a day, or sharing
+    ``min_shared_days`` and reaching ``min_corr``.
+
+    The series are packed into blocks and stored in the checkpoint folder. Each task reads some
+    blocks of either side from there, so no series is shuffled per pair of blocks, and pairs
+    that are not asked for never leave the task."""
+    size = block_size or UNIVERSE_BLOCK
+    bars = F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "value"))
+    packed = series.where("symbol is not null").groupBy("symbol").agg(bars.alias("bars")).select("symbol", F.col("bars.day").alias("days"), F.col("bars.value").alias("values"))
+    blocks = packed.mapInArrow(lambda x: _packed_blocks(x, size), "symbols array<string>, days array<int>, series binary, known binary")
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    n_blocks = blocks.count()
+    blocks = blocks.coalesce(max(min(n_blocks, LEAST_SIDES), -(-n_blocks // BLOCKS_READ), 1))
+    a, b = (blocks.select(*[F.col(c).alias(f"{c}_{end}") for c in blocks.columns]) for end in "ab")
+    pairs = a.hint("shuffle_replicate_nl").join(b, F.col("block_a") <= F.col("block_b"))
+    return pairs.mapInArrow(
+        lambda x: _pairs_of_blocks(x, min_shared_days, min_corr), "symbol_a string, symbol_b string, n_obs bigint, corr double")
 
 
 def approx_correlated_pairs(
@@ -275,9 +316,7 @@ def approx_correlated_pairs(
     block_size: int | None = None,
 ) -> DataFrame:
     """Pairs that move almost together: n_obs >= min_shared_days and
-    correlation >= min_corr. Matrix products rule out the other pairs within the task that
+    correlation >= min_corr. The other pairs are ruled out within the task that
     holds their series, so rows are made for reported pairs only. corr_est is their exact
     correlation, and every qualifying pair is reported."""
-    members = series.select("symbol").distinct().withColumn("group_id", F.lit(0).cast("long"))
-    near = lambda pdf: _near_pairs(pdf, min_shared_days, min_corr)
-    return _block_pairs(series, members, block_size).applyInPandas(near, "symbol_a string, symbol_b string, n_obs bigint, corr_est double")
+    return universe_correlation(series, block_size, min_shared_days, min_corr).withColumnRenamed("corr", "corr_est")

@@ -97,6 +97,21 @@ def test_blocks_do_not_change_the_pairs(spark, data_root):
     assert all(x[3] == pytest.approx(y[3]) for x, y in zip(cut, whole))
 
 
+def test_series_are_not_shuffled_per_pair_of_blocks(spark):
+    """Made-up series: the blocks are stored once and read for each pair; a nearly constant
+    stretch on a high level keeps its digits."""
+    draw, days = np.random.default_rng(8), [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(80)]
+    values = {name: draw.normal(size=80) for name in "ABCD"}
+    values["B"][40:] = 1e6 + 1e-3 * draw.normal(size=40)
+    values["C"][:40] = np.nan
+    rows = [(name, d, float(v)) for name in values for d, v in zip(days, values[name]) if v == v]
+    found = S.universe_correlation(spark.createDataFrame(rows, "symbol string, trade_date date, value double"), 2)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.symbol_a, r.symbol_b): r for r in found.collect()}
+    assert len(got) == 6 and got["B", "C"].n_obs == 40
+    assert got["B", "C"].corr == pytest.approx(np.corrcoef(values["B"][40:], values["C"][40:])[0, 1], rel=1e-6)
+
+
 def test_funds_that_move_together(spark):
     """Invented series around a few common ones, with histories of different lengths and gaps."""
     draw = np.random.default_rng(4)
