@@ -112,6 +112,14 @@ def test_series_are_not_shuffled_per_pair_of_blocks(spark):
     assert got["B", "C"].corr == pytest.approx(np.corrcoef(values["B"][40:], values["C"][40:])[0, 1], rel=1e-6)
 
 
+def test_near_pairs_are_not_shuffled_per_pair_of_blocks(spark):
+    """Made-up series of one shape: all pairs are near, and none needs a shuffle."""
+    rows = [(name, dt.date(2024, 1, 1) + dt.timedelta(i), float(i % 7 * scale)) for scale, name in enumerate("ABC", 1) for i in range(70)]
+    found = S.approx_correlated_pairs(spark.createDataFrame(rows, "symbol string, trade_date date, value double"), block_size=1)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.symbol_a, r.symbol_b, r.n_obs) for r in found.collect()) == [("A", "B", 70), ("A", "C", 70), ("B", "C", 70)]
+
+
 def test_funds_that_move_together(spark):
     """Invented series around a few common ones, with histories of different lengths and gaps."""
     draw = np.random.default_rng(4)
