@@ -120,6 +120,16 @@ def test_near_pairs_are_not_shuffled_per_pair_of_blocks(spark):
     assert sorted((r.symbol_a, r.symbol_b, r.n_obs) for r in found.collect()) == [("A", "B", 70), ("A", "C", 70), ("B", "C", 70)]
 
 
+def test_pairs_below_a_correlation_stay_out(spark):
+    """Made-up series: with a least correlation, only the pairs that reach it are returned."""
+    draw = np.random.default_rng(9).normal(size=(50, 6)).cumsum(axis=0)
+    rows = [(f"S{j}", dt.date(2024, 1, 1) + dt.timedelta(i), float(draw[i, j])) for i in range(50) for j in range(6)]
+    series = spark.createDataFrame(rows, "symbol string, trade_date date, value double")
+    expected = S.universe_correlation(series, 4).where("corr >= 0.2").toPandas()
+    assert 0 < len(expected) < 15
+    assert_same(S.universe_correlation(series, 4, min_corr=0.2).toPandas(), expected)
+
+
 def test_funds_that_move_together(spark):
     """Invented series around a few common ones, with histories of different lengths and gaps."""
     draw = np.random.default_rng(4)
