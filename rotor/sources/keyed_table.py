@@ -37,13 +37,18 @@ class KeyedTable:
         self.spark, self.folder, self.keys, self.newest, self.period = spark, folder.rstrip("/"), keys, newest, period
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def periods(self) -> dict[int, str]:
-        """The folder that holds each period now."""
+    def _stored(self, name: str) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(f"{self.folder}/log")
+            return self.spark.read.parquet(f"{self.folder}/{name}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            return None
+
+    def periods(self) -> dict[int, str]:
+        """The folder that holds each period now."""
+        log = self._stored("log")
+        if log is None:
             return {}
         newest = log.groupBy("period").agg(F.max_by(F.struct("files", "buckets"), "written").alias("now")).collect()
         self.buckets = newest[0].now.buckets
@@ -52,7 +57,7 @@ class KeyedTable:
     def read(self) -> DataFrame | None:
         """All rows; None before the first upsert."""
         places = self.periods()
-        return self._read(places) if places else None
+        return self._read(places) if places else self._stored("columns")
 
     def _read(self, places: dict[int, str]) -> DataFrame:
         name = f"keyed_{hashlib.sha256(repr(sorted(places.items())).encode()).hexdigest()[:32]}"
@@ -83,6 +88,8 @@ class KeyedTable:
             fresh = newest_per_key(fresh.unionByName(self._read(old)), self.keys, self.newest)
         if touched:
             self._write(fresh, touched)
+        elif not places:  # nothing has come yet: readers get a table without rows
+            fresh.limit(0).write.mode("ignore").parquet(f"{self.folder}/columns")
         return touched
 
     def _write(self, rows: DataFrame, periods: list[int]) -> None:

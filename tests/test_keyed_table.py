@@ -67,3 +67,11 @@ def test_unreadable_replies_and_invalid_quotes_are_kept_aside(spark, data_root):
     assert_same(stored.rejected.read().toPandas(), replies.toPandas())
     assert set(found.select("source").distinct().toPandas().source) == {"bars", "quote"}
     assert stored.quarantine.read().where("source = 'bars'").count() == B.bar_quarantine(spark.read.parquet(f"{folder}/price_bars.parquet")).count()
+
+
+def test_a_table_that_got_no_rows_is_empty(spark):
+    stored = tables(spark)
+    assert stored.bars.read() is None
+    nothing = spark.createDataFrame([], "symbol string, trade_date date, open double, high double, low double, close double, volume bigint, fetched_at timestamp")
+    assert stored.upsert(nothing) == [] == stored.upsert(nothing)
+    assert stored.bars.read().collect() == [] == stored.quarantine.read().collect()
