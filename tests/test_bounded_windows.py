@@ -11,6 +11,7 @@ from rotor.plans import jobs
     "relative_volatility_history",
     "explain_sells",
     "rotation_backtest",
+    "target_history",
 ])
 def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
