@@ -12,6 +12,7 @@ from rotor.plans import jobs
     "explain_sells",
     "rotation_backtest",
     "target_history",
+    "target_turnover",
 ])
 def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
