@@ -14,6 +14,7 @@ from rotor.plans import jobs
     "target_history",
     "target_turnover",
     "sheet_rotation_returns",
+    "target_forward_returns",
 ])
 def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
