@@ -15,6 +15,7 @@ from rotor.plans import jobs
     "target_turnover",
     "sheet_rotation_returns",
     "target_forward_returns",
+    "compare_rules",
 ])
 def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
