@@ -1,4 +1,4 @@
-"""Windows over whole symbols get parts whose number grows with the landed bars."""
+"""Windows over whole symbols, and merging deliveries, get parts whose number grows with the landed bars."""
 
 import re
 
@@ -23,3 +23,14 @@ def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
     plan = getattr(jobs, job)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     parts = {int(n) for n in re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\), REPARTITION_BY_NUM", plan)}
     assert parts == {-(-spark.read.parquet(f"{folder}/price_bars.parquet").count() // 50)}
+
+
+@pytest.mark.parametrize("job", [
+    "target_history",
+])
+def test_deliveries_are_dealt_before_they_are_merged(spark, data_root, monkeypatch, job):
+    folder = f"{data_root}/sf0.001"
+    monkeypatch.setattr(jobs, "BARS_PER_PART", 50)
+    plan = getattr(jobs, job)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    parts = {int(n) for n in re.findall(r"hashpartitioning\(symbol#\d+, trade_date#\d+, (\d+)\), (?:REPARTITION_BY_NUM|ENSURE)", plan)}
+    assert parts == {-(-spark.read.parquet(f"{folder}/price_bars.parquet").count() // 50)}
