@@ -27,6 +27,7 @@ def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
 
 @pytest.mark.parametrize("job", [
     "target_history",
+    "target_turnover",
 ])
 def test_deliveries_are_dealt_before_they_are_merged(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
