@@ -30,6 +30,7 @@ def test_more_bars_get_more_parts(spark, data_root, monkeypatch, job):
     "target_turnover",
     "sheet_rotation_returns",
     "target_forward_returns",
+    "compare_rules",
 ])
 def test_deliveries_are_dealt_before_they_are_merged(spark, data_root, monkeypatch, job):
     folder = f"{data_root}/sf0.001"
