@@ -1,6 +1,7 @@
 """Studies of the rotation against plain recomputations and small hand-worked cases."""
 
 import datetime as dt
+import random
 
 import pandas as pd
 import pytest
@@ -64,6 +65,30 @@ def test_late_and_revised_bars_are_unknown(spark):
     assert final["A", D[1]] == pytest.approx(0.5)
 
 
+def test_late_bars_need_no_older_deliveries(spark):
+    """Signals computed anew are those of whole histories, though they read the newest part only."""
+    pick, rows = random.Random(3), []  # prices made up for the test
+    for symbol, n_days in (("A", 400), ("B", 400), ("C", 20)):
+        for day in (dt.date(2024, 12, 20) - dt.timedelta(i) for i in range(n_days)):
+            rows.append((symbol, day, pick.uniform(90, 110), dt.datetime.combine(day, dt.time(8), dt.timezone.utc)))
+    late = dt.datetime(2024, 12, 5, tzinfo=dt.timezone.utc)
+    rows += [("A", dt.date(2024, 10, 7), 300.0, late), ("B", dt.date(2024, 9, 2), 5.0, late)]
+    rows = [r for r in rows if r[:2] != ("B", dt.date(2024, 9, 2)) or r[3] == late]
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, close double, fetched_at timestamp")
+    bars = bars.select("*", F.col("close").alias("open"), (F.col("close") + 2).alias("high"), (F.col("close") - 3).alias("low"), F.lit(1).cast("bigint").alias("volume"))
+    ends = H.month_ends(bars)
+    signals = H.monthly_signals(jobs.B.clean_bars(bars), ends).checkpoint()
+    got = {(r.symbol, r.as_of): (r.score, r.volatility) for r in research.signals_as_known(bars.where("trade_date >= '2024-06-01'"), signals, ends).collect()}
+    final = {(r.symbol, r.as_of): (r.score, r.volatility) for r in signals.collect()}
+    assert got.keys() == final.keys()
+    for as_of in (dt.date(2024, 9, 30), dt.date(2024, 10, 31), dt.date(2024, 11, 30)):
+        evening = dt.datetime.combine(as_of, dt.time(15), dt.timezone.utc)
+        known = jobs.I.symbol_signals(jobs.B.clean_bars(bars.where(F.col("fetched_at") < F.lit(evening)), as_of), as_of)
+        for r in known.collect():
+            assert got[r.symbol, as_of] == pytest.approx((r.score, r.volatility), rel=1e-9)
+    assert got["B", dt.date(2024, 9, 30)] != pytest.approx(final["B", dt.date(2024, 9, 30)])
+
+
 def _picks(spark, rows):
     return spark.createDataFrame(rows, "as_of date, sheet_id bigint, category string, symbol string, weight double")
 
