@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rotor.llm.arrays import MULTIPLIERS, U64, groups, mixed, parted, row_slices, shuffle_parts, text_bytes, unpacked, word_hashes
@@ -188,10 +188,9 @@ def _entries(batches, bands: int):
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(batch[n].take(row) for n in ("doc_id", "size", "label"))], ["key", "doc_id", "size", "label"])
 
 
-def _crowded(firsts: DataFrame, pairs: DataFrame, label: DataFrame, bands: int, least: int) -> DataFrame:
-    """Members of the buckets of at least `least` that hold several groups: key, doc_id, size
-    and label, the number of members n, and the bucket's hub. Of buckets with equal members
-    one is given.
+def _crowded(firsts: DataFrame, pairs: DataFrame, label: DataFrame, bands: int) -> DataFrame:
+    """Members of the buckets that hold several groups: key, doc_id, size, the number of
+    members n, and the bucket's hub. Of buckets with equal members one is given.
 
     The pairs of a bucket connect all its members, so each group in such a bucket
     has a pair that leads out of it, and other groups need no look."""
@@ -200,11 +199,21 @@ def _crowded(firsts: DataFrame, pairs: DataFrame, label: DataFrame, bands: int,
     entries = named.select("doc_id", "bands", "size", "label").mapInArrow(lambda x: _entries(x, bands), "key long, doc_id long, size long, label long")
     marks = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(i)), 32)).alias(f"mark_{i}") for i in (0, 1)]
     buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), *marks, (F.min("label") != F.max("label")).alias("several"))
-    buckets = buckets.where(f"n >= {least} and several").groupBy("n", "least", "mark_0", "mark_1").agg(F.min("key").alias("key"))
-    members = entries.join(buckets.select("key", "n"), "key").checkpoint()
-    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    hubs = members.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("hub"))
-    return members.join(hubs, "key").groupBy("hub", "doc_id").agg(F.first("size").alias("size"), F.first("label").alias("label")).checkpoint()
+    buckets = buckets.where("n >= 2 and several").groupBy("n", "least", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    members = entries.join(buckets.select("key", "n"), "key").select("key", "doc_id", "size", "n")
+    # a document has an entry in each table at most
+    members = members.withColumn("met", F.sum("n").over(Window.partitionBy("doc_id")))
+    hubs = members.groupBy("key").agg(F.max(F.struct("met", "doc_id")).alias("most"))
+    return members.join(hubs.select("key", F.col("most.doc_id").alias("hub")), "key").drop("met")
+
+
+def _still_crowded(members: DataFrame, label: DataFrame) -> DataFrame:
+    """By hub, the members of buckets that hold several groups though all were compared with
+    the hub: hub, doc_id, size and label."""
+    named = members.where("n > 2").join(label.select(F.col("id").alias("doc_id"), F.col("component_id").alias("label")), "doc_id", "left")
+    named = named.withColumn("label", F.coalesce("label", "doc_id"))
+    several = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    return named.join(several, "key", "left_semi").groupBy("hub", "doc_id").agg(F.min("size").alias("size"), F.min("label").alias("label"))
 
 
 def _linked(batches, percent: int):
@@ -260,6 +269,12 @@ def _compared(members: DataFrame, sets: DataFrame, percent: int, parts: int) ->
     return placed.mapInArrow(lambda x: _linked(x, percent), "a long, b long")
 
 
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, written to the checkpoint folder, and how many there are."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("n")).checkpoint(), seen.get["n"]
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 10, rows: int = 3) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles, component_id (the smallest id reachable
     over links, itself included) and kept, whether that is its own id."""
@@ -269,7 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
         lambda x: _sketches(x, words, bands, rows), "doc_id long, n_shingles long, mark_a long, mark_b long, bands binary").checkpoint()
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     marks = ["n_shingles", "mark_a", "mark_b"]
-    classes = full.groupBy(*marks).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
+    classes = full.groupBy(*marks).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first")).checkpoint()
     firsts = classes.select("first.doc_id", "first.bands", F.col("n_shingles").alias("size"))
     keyed = firsts.mapInArrow(lambda x: _keys(x, bands, parts), "part int, key binary, doc binary, a binary, b binary, n binary")
     met = keyed.repartitionById(parts, "part").mapInArrow(_buckets, "a long, b long, n long")
@@ -279,12 +294,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     sets = slim.join(wanted, "doc_id", "left_semi").mapInArrow(lambda x: _sets(x, words), "id long, shingles array<long>").checkpoint()
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
     label = components(_confirmed(best, sets, percent))
-    to_hubs = lambda x: _confirmed(x.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), sets, percent)
-    for least, more in ((2, to_hubs), (3, lambda x: _compared(x, sets, percent, parts))):
-        members = _crowded(firsts, pairs, label, bands, least)
-        if members.isEmpty():
-            break
-        label = components(label.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more(members)))
+    members, count = _stored(_crowded(firsts, pairs, label, bands))
+    if count:
+        known = lambda: label.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+        to_hubs = members.where("doc_id != hub").groupBy(F.col("doc_id").alias("a")).agg(F.collect_set("hub").alias("b"))
+        label = components(known().unionByName(_confirmed(to_hubs.select("a", F.explode("b").alias("b")), sets, percent)))
+        members, count = _stored(_still_crowded(members, label))
+        if count:
+            label = components(known().unionByName(_compared(members, sets, percent, parts)))
 
     copies = classes.select(*marks, F.col("first.doc_id").alias("id")).join(label, "id", "left")
     copies = copies.select(*marks, F.coalesce("component_id", "id").alias("component_id"))

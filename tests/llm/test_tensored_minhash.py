@@ -93,3 +93,17 @@ def test_components_of_a_path(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (5, 5), (None, 3)], "a long, b long")
     got = {r.id: r.component_id for r in components(pairs).collect()}
     assert got == {**{i: 0 for i in range(41)}, 90: 80, 80: 80}
+
+
+def test_components_take_few_shuffles(spark):
+    """Each shuffle leaves files for every part, which outweigh the data of small graphs."""
+    context = spark.sparkContext
+    context.setJobGroup("links", "links of two steps")
+    try:
+        found = components(spark.createDataFrame([(i, i // 50) for i in range(1, 2000)], "a long, b long"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("links") for s in tracker.getJobInfo(job).stageIds}
+    assert 0 < len(stages) <= 20
+    assert {r.component_id for r in found.collect()} == {0}
