@@ -25,17 +25,23 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rotor.llm.arrays import MULTIPLIERS, U64, mixed, row_slices, span_hashes, text_bytes
+from rotor.llm.arrays import MULTIPLIERS, PIECE, U64, mixed, row_slices, span_hashes, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 DIRECT = U64(1) << U64(63)
+# Bytes of text whose words, and bytes of words whose ids, are Python objects at a time.
+SPLIT_AT_ONCE, MERGED_AT_ONCE = PIECE // 2, PIECE // 8
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(words)
-    return span_hashes(data, offsets[:-1], offsets[1:])
+    found = [np.zeros(0, U64)]
+    for begin, end in row_slices(offsets, PIECE):
+        edges = offsets[begin:end + 1] - offsets[begin]
+        found.append(span_hashes(data[offsets[begin]:offsets[end]], edges[:-1], edges[1:]))
+    return np.concatenate(found)
 
 
 class Vocabulary:
@@ -95,17 +101,21 @@ class Vocabulary:
     def merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that are not tokens, and the offset at which each word starts."""
         data, offsets = text_bytes(words)
+        ids, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for begin, end in row_slices(offsets, MERGED_AT_ONCE):
+            edges = offsets[begin:end + 1]
+            found = self._merged(data[edges[0]:edges[-1]], edges - edges[0])
+            ids.append(np.array([i for word in found for i in word], np.int64))
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+    def _merged(self, data: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
         pairs = np.append(self.of_pair[data[:-1].astype(np.int64) * 256 + data[1:]], -1)[:len(data)]
         pairs[offsets[1:] - 1] = -1
         queue = np.where(pairs >= 0, (pairs << 32) + places, -1)
         ids, pairs, queue, edges = self.of_byte[data].tolist(), pairs.tolist(), queue.tolist(), offsets.tolist()
-        out: list[int] = []
-        ends = [0]
-        for begin, end in zip(edges, edges[1:]):
-            out += self._merge(ids[begin:end], pairs[begin:end], [x for x in queue[begin:end] if x >= 0])
-            ends.append(len(out))
-        return np.array(out, np.int64), np.array(ends)
+        return [self._merge(ids[a:b], pairs[a:b], [x for x in queue[a:b] if x >= 0]) for a, b in zip(edges, edges[1:])]
 
     def _merge(self, ids: list[int], pairs: list[int], heap: list[int]) -> list[int]:
         """Merge the neighbouring pair of lowest rank, leftmost first, as long as
@@ -138,22 +148,29 @@ class Vocabulary:
     def encode(self, texts: list[str], pattern: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset at which each text starts."""
         words: list[str] = []
-        counts = [0]
+        columns, counts, held = [], [0], 0
         find = pattern.findall
         for text in texts:
+            before = len(words)
             words += find(text)
-            counts.append(len(words))
-        coded = pa.array(words, pa.string()).dictionary_encode()
+            counts.append(counts[-1] + len(words) - before)
+            held += len(text)
+            if held >= SPLIT_AT_ONCE:
+                columns.append(pa.array(words, pa.string()))
+                words, held = [], 0
+        coded = pa.concat_arrays([*columns, pa.array(words, pa.string())]).dictionary_encode()
         known = self.whole(coded.dictionary)
         missed = np.flatnonzero(known < 0)
         merged, ends = self.merged(coded.dictionary.take(pa.array(missed)))
         sizes, starts = np.ones(len(known), np.int64), np.arange(len(known))
         sizes[missed], starts[missed] = np.diff(ends), ends[:-1] + len(known)
-        pool = np.append(known, merged)
+        pool = np.append(known, merged).astype(np.int32)
         index = coded.indices.to_numpy(zero_copy_only=False)
         sizes, starts = sizes[index], starts[index]
         ends = np.append(0, np.cumsum(sizes))
-        return pool[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends[counts]
+        places = np.repeat(starts - ends[:-1], sizes)
+        places += np.arange(ends[-1])
+        return pool[places], ends[counts]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and the offset at which each id's bytes start."""

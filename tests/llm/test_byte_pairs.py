@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
-from rotor.llm.byte_pairs import SPLIT_PATTERN, decoded, encoded, rank_file, round_trip_digests
+from rotor.llm.byte_pairs import SPLIT_PATTERN, decoded, encoded, rank_file, round_trip_digests, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,21 @@ def test_digests(spark, plain):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_memory_of_encoding_is_a_few_times_the_text():
+    # words made up for the test, most of which are no tokens
+    pick = random.Random(6)
+    syllables = ["ka", "zu", "rim", "bo", "lex", "ti", "qua", "von"]
+    known = ["".join(pick.choices(syllables, k=5)) for _ in range(40_000)]
+    texts = [" ".join(pick.choices(known, k=300)) for _ in range(1000)]
+    words, split = vocabulary(rank_file()), regex.compile(SPLIT_PATTERN)
+    words.encode(texts[:1], split)
+    tracemalloc.start()
+    words.encode(texts, split)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 12 * sum(map(len, texts))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encoded(docs, rank_file()).collect() == []
