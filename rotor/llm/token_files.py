@@ -36,6 +36,8 @@ from rotor.llm.id_coder import BLOCK, STRIP, packed, unpacked_ids
 
 ROW_BYTES = 20 << 20
 REMEMBERED = 1_000_000
+# Words that the library merges in one call, and what stands between them: a byte that no text has.
+TOGETHER, GAP = 32, b"\xff"
 SCHEMA = "part int, place int, n_ids long, doc_ids array<long>, sizes array<long>, strips array<binary>"
 # Kinds of bytes: 1 white space, 2 letters, 3 other characters. 0 may be part of any kind.
 SPACE, LETTER, OTHER = 1, 2, 3
@@ -43,39 +45,56 @@ KIND = bytes(SPACE if b in b" \t\n\v\f\r" else 0 if b < 0x20 or b > 0x7E else LE
 # Outside ASCII, white space ends in one of these bytes, so no other byte is its end.
 WIDE_SPACE_ENDS = {*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
 NOT_SPACE = bytes(b > 0x20 and b != 0x7F and b not in WIDE_SPACE_ENDS for b in range(256))
+# These bytes start characters of two bytes, none of which is white space.
+SHORT_LETTER = bytes(0xC3 <= b <= 0xDF for b in range(256))
 
 
 class _Encoder:
     """Gives the ids of chunks, 32 bits each."""
 
     def __init__(self, vocabulary: str):
-        self.merge = Tokenizer.from_str(vocabulary).model.tokenize
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.merge = tokenizer.model.tokenize
         self.split = regex.compile(SPLIT_PATTERN).findall
         # byte-level vocabularies spell bytes that are no visible characters as those from 256 on
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-        self.spelled = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
-        self.space = chr(self.spelled[ord(" ")])
+        unseen = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
+        self.spelled = np.array([unseen.get(b, b) for b in range(256)], "<u2")
+        # words are merged together if the gap between them is a token that joins no other
+        with_gap = [i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if GAP.decode("latin-1") in token]
+        self.together, self.gap = (TOGETHER, with_gap[0]) if len(with_gap) == 1 else (1, -1)
         self.added = {t["content"]: array("i", [t["id"]]).tobytes() for t in json.loads(vocabulary).get("added_tokens") or ()}
         longest_first = sorted((re.escape(t.encode()) for t in self.added), key=len, reverse=True)
         self.marks = re.compile(b"|".join(longest_first)) if longest_first else None
         self.known: dict[str, bytes] = dict(self.added)
 
-    def _spell(self, word: str) -> str:
-        if word.isascii() and word.isprintable():  # of these, only the space is spelled otherwise
-            return word.replace(" ", self.space)
-        return word.encode().decode("latin-1").translate(self.spelled)
-
-    def _encode(self, chunk: str) -> bytes:
-        words = [chunk] if chunk[1:].isalpha() and chunk[0] == " " else self.split(chunk)
-        ids = [token.id for word in words for token in self.merge(self._spell(word))]
-        return array("i", ids).tobytes()
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        words, ends = [], []
+        for chunk in chunks:
+            if chunk[0] == " " and chunk[1:].isalpha():
+                words.append(chunk.encode())
+            else:
+                words += map(str.encode, self.split(chunk))
+            ends.append(len(words))
+        ids = array("i")
+        for at in range(0, len(words), self.together):
+            text = np.frombuffer(GAP.join(words[at:at + self.together]), np.uint8)
+            ids.extend([token.id for token in self.merge(self.spelled[text].tobytes().decode("utf-16-le"))])
+            ids.append(self.gap)
+        found = np.array(ids, np.int32)
+        gaps = np.flatnonzero(found == self.gap)
+        word_ends = np.append(0, gaps - np.arange(len(gaps)))
+        edges = (4 * word_ends[[0, *ends]]).tolist()
+        whole = found[found != self.gap].tobytes()
+        return [whole[a:b] for a, b in zip(edges, edges[1:])]
 
     def all(self, chunks: list[str]) -> list[bytes]:
         found = list(map(self.known.get, chunks))
         if len(self.known) > REMEMBERED:
             self.known = dict(self.added)
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            found[i] = self.known[chunks[i]] = self._encode(chunks[i])
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._encode([chunks[i] for i in new])):
+            found[i] = self.known[chunks[i]] = ids
         return found
 
 
@@ -95,6 +114,7 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, marks: re.Pattern | None
     kind = translated(data, KIND)
     first = np.zeros(len(data), bool)
     first[1:] = (kind[1:] == SPACE) & translated(data[:-1], NOT_SPACE).astype(bool)
+    first[2:] |= (kind[2:] == SPACE) & translated(data[:-2], SHORT_LETTER).astype(bool)
     first[1:] |= (kind[1:] == OTHER) & (kind[:-1] == LETTER)
     first[offsets[:-1][np.diff(offsets) > 0]] = True
     whole = data.tobytes() if marks else b""
@@ -114,7 +134,7 @@ def encoded_texts(data: np.ndarray, offsets: np.ndarray, vocabulary: str, end_id
     starts = chunk_starts(data, offsets, _encoder(vocabulary).marks)
     edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
     chunks = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(data)).dictionary_encode()
-    found = [*_encoder(vocabulary).all(chunks.dictionary.to_pylist()), np.int32(end_id).tobytes()]
+    found = [*_encoder(vocabulary).all(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), np.int32(end_id).tobytes()]
     pool = np.frombuffer(b"".join(found), np.int32)
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     before = np.searchsorted(starts, offsets)

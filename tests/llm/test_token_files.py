@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rotor.llm.id_coder import BLOCK, packed, unpacked_ids
-from rotor.llm.token_files import read_token_files, token_file_checksums, tokenizer_file, write_token_files
+from rotor.llm.token_files import TOGETHER, _Encoder, chunk_starts, read_token_files, token_file_checksums, tokenizer_file, write_token_files
 from rotor.session import work_root
 
 
@@ -57,6 +57,25 @@ def test_files_hold_what_the_tokenizer_gives(spark):
         place += r.n_tokens
 
 
+def test_new_words_are_merged_together():
+    encoder, plain = _Encoder(tokenizer_file()), Tokenizer.from_str(tokenizer_file())
+    # words made up for the test
+    chunks = [f" {a}{b}é{c}" for a in ("kal", "Zü", "日本") for b in range(20) for c in ("", "no", "!?", "\t\x7f")]
+    merge, calls = encoder.merge, []
+    encoder.merge = lambda text: calls.append(text) or merge(text)
+    got = encoder.all([*chunks, chunks[0]])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in got] == [plain.encode(c).ids for c in [*chunks, chunks[0]]]
+    words = sum(len(encoder.split(c)) for c in [*chunks, chunks[0]])
+    assert len(calls) == -(-words // TOGETHER)
+    assert encoder.all([]) == [] and encoder.all(chunks) == got[:-1] and len(calls) == -(-words // TOGETHER)
+
+
+def test_chunks_end_behind_accented_letters():
+    data = np.frombuffer("né à là\u00a0 x\u2029 y".encode(), np.uint8)
+    # not behind a no-break space or a paragraph separator
+    assert chunk_starts(data, np.array([0, len(data)]), None).tolist() == [0, 3, 6]
+
+
 def test_empty_table(spark):
     folder = f"{work_root(spark)}/ids-{uuid.uuid4().hex}"
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, tokenizer_file())
