@@ -81,23 +81,28 @@ class KeyedTable:
             for key in self.keys:
                 same &= F.col(key) == F.col(f"_{key}")
             fresh = fresh.withColumn("_order", self.newest).join(known, same, "left_anti").drop("_order").checkpoint()
-            rows = fresh
-        touched = sorted(r.period for r in rows.select(self.period.cast("int").alias("period")).distinct().collect())
-        old = {p: places[p] for p in touched if p in places}
-        if old:
-            fresh = newest_per_key(fresh.unionByName(self._read(old)), self.keys, self.newest)
-        if touched:
-            self._write(fresh, touched)
-        elif not places:  # nothing has come yet: readers get a table without rows
+            touched = [r.period for r in fresh.select(self.period.cast("int").alias("period")).distinct().collect()]
+            if not touched:
+                return []
+            if old := {p: places[p] for p in touched if p in places}:
+                fresh = newest_per_key(fresh.unionByName(self._read(old)), self.keys, self.newest)
+        written = self._write(fresh)
+        if not places and not written:  # nothing has come yet: readers get a table without rows
             fresh.limit(0).write.mode("ignore").parquet(f"{self.folder}/columns")
-        return touched
+        return written
 
-    def _write(self, rows: DataFrame, periods: list[int]) -> None:
+    def _write(self, rows: DataFrame) -> list[int]:
+        """Write rows as the newest files of their periods; returns these periods."""
         files = f"files-{uuid.uuid4().hex}"
         name = files.replace("-", "_")
         placed = rows.withColumn("period", self.period.cast("int")).repartition(self.buckets, self.keys[0])
         writer = placed.write.partitionBy("period").bucketBy(self.buckets, self.keys[0]).sortBy(*self.keys)
         writer.option("path", f"{self.folder}/{files}").saveAsTable(name, format="parquet")
+        # the catalogue lists what was written, so the rows need no pass of their own to find their periods
+        found = self.spark.sql(f"SHOW PARTITIONS {name}").select(F.split("partition", "=")[1].try_cast("int").alias("period"))
+        periods = sorted(r.period for r in found.collect())
         self.spark.sql(f"DROP TABLE {name}")  # its entry in the catalogue; the files stay
-        log = self.spark.createDataFrame([(time.time_ns(), p, files, self.buckets) for p in periods], "written long, period int, files string, buckets int")
-        log.coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
+        if periods:
+            log = self.spark.createDataFrame([(time.time_ns(), p, files, self.buckets) for p in periods], "written long, period int, files string, buckets int")
+            log.coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
+        return periods

@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from rotor.operators import bars as B
 from rotor.operators import indicators as I
 from rotor.plans import jobs
@@ -17,6 +19,17 @@ def tables(spark):
     return BarTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=2)
 
 
+def counted(spark):
+    """Dates passed through unchanged, and the count of those that were computed."""
+    count = spark.sparkContext.accumulator(0)
+
+    def same(day):
+        count.add(1)
+        return day
+
+    return F.udf(same, "date").asNondeterministic(), count
+
+
 def test_any_order_and_repeats_leave_the_same_tables(spark, data_root):
     landed = spark.read.parquet(f"{data_root}/odd/price_bars.parquet")
     parts = landed.randomSplit([0.4, 0.6], seed=3)
@@ -48,6 +61,18 @@ def test_only_touched_periods_are_written(spark):
     assert [r.reason for r in stored.quarantine.read().collect()] == ["high_below_low"]
 
 
+def test_a_first_upsert_computes_its_rows_once(spark):
+    kind = "symbol string, trade_date date, open double, high double, low double, close double, volume bigint, fetched_at timestamp"
+    bar = lambda symbol, year, close, month=1: (symbol, dt.date(year, 1, 3), None, 2.0, 1.0, close, None, dt.datetime(2026, month, 1))
+    # repeated, revised, without a symbol, without a price
+    rows = [bar("A", 2024, 1.5), bar("A", 2024, 1.5), bar("A", 2024, 1.7, 2), bar(None, 2025, 1.2), bar("B", 2023, None), bar("B", 2023, float("nan"))]
+    landed, (day, count) = spark.createDataFrame(rows, kind), counted(spark)
+    stored = tables(spark)
+    assert stored.bars.upsert(landed.withColumn("trade_date", day("trade_date")).where("close < 9")) == [2024, 2025]
+    assert count.value == len(rows)
+    assert_same(stored.bars.read().toPandas(), B.merge_price_bars(landed).toPandas())
+
+
 def test_signals_of_stored_bars_need_no_shuffle(spark, data_root):
     landed = spark.read.parquet(f"{data_root}/sf0.01/price_bars.parquet")
     stored, _ = signal_tables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
