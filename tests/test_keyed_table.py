@@ -94,6 +94,27 @@ def test_unreadable_replies_and_invalid_quotes_are_kept_aside(spark, data_root):
     assert stored.quarantine.read().where("source = 'bars'").count() == B.bar_quarantine(spark.read.parquet(f"{folder}/price_bars.parquet")).count()
 
 
+def test_replies_are_decoded_once_for_bars_and_quarantine(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = f"['{quotes.DATE_LABEL}', '{quotes.HIGH_LABEL}', '{quotes.LOW_LABEL}', '{quotes.CLOSE_LABEL}']"
+    at = dt.datetime(2026, 1, 9)
+    # made up for this test: a reply that landed twice, one without a symbol, one without a text
+    body = f"[{header}, ['20260107', '3', '1', '2'], ['20260108', '1', '3', '2']]"
+    replies = [("A", at, body), ("A", at, body), (None, at, body), ("B", at, None)]
+    spark.createDataFrame(replies, "symbol string, fetched_at timestamp, body string").write.parquet(f"{folder}/quote_replies.parquet")
+    bars = [("A", dt.date(2026, 1, 7), 1.0, 5.0, 1.0, 4.0, 10, at)]
+    kind = "symbol string, trade_date date, open double, high double, low double, close double, volume bigint, fetched_at timestamp"
+    spark.createDataFrame(bars, kind).write.parquet(f"{folder}/price_bars.parquet")
+    (day, count), decode = counted(spark), quotes.parse_quote_replies
+    monkeypatch.setattr(quotes, "parse_quote_replies", lambda rows: decode(rows).withColumn("trade_date", day("trade_date")))
+    found = {(r.symbol, r.trade_date.day, r.close, r.source) for r in jobs.merge_quote_bars(spark, folder).collect()}
+    assert found == {("A", 7, 4.0, "bars"), (None, 7, 2.0, "quote")}
+    assert count.value == 4
+    stored = jobs.bar_tables(spark, folder, "bars-and-quotes", sources=True)
+    assert {(r.symbol, r.reason) for r in stored.quarantine.read().collect()} == {("A", "high_below_low"), (None, "high_below_low")}
+    assert [(r.symbol, r.reason) for r in stored.rejected.read().collect()] == [("B", "unreadable")]
+
+
 def test_a_table_that_got_no_rows_is_empty(spark):
     stored = tables(spark)
     assert stored.bars.read() is None
