@@ -83,6 +83,30 @@ def test_signals_extend_with_new_bars_and_follow_late_ones(spark, data_root):
     assert_same(got.toPandas(), expected.toPandas())
 
 
+def test_first_signals_come_from_stored_bars_without_a_shuffle(spark, monkeypatch):
+    import datetime as dt
+
+    kind = "symbol string, trade_date date, open double, high double, low double, close double, volume bigint, fetched_at timestamp"
+    bar = lambda symbol, day, close, hour=1: (symbol, dt.date(2026, 1, day), 1.0, 3.0, 1.0, close, 10, dt.datetime(2026, 2, 1, hour))
+    # repeated, revised, without a price, without a symbol
+    rows = [bar("A", 5, 2.0), bar("A", 5, 2.0), bar("A", 6, 2.0), bar("A", 6, 3.0, 2), bar("B", 5, None), bar("B", 6, 1.5), bar(None, 5, 2.0)]
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = spark.createDataFrame(rows, kind)
+    landed.write.parquet(f"{scratch}/landed")
+    plans, fold = [], R.folded
+
+    def watched(bars, states=None):
+        found = fold(bars, states)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(R, "folded", watched)
+    streams.run_momentum_scores(spark, f"{scratch}/landed", f"{scratch}/out")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    stored = streams.signal_tables(spark, f"{scratch}/out")[1].read()
+    assert {r.symbol: r.state.closes for r in stored.collect()} == {"A": [2.0, 3.0], "B": [None, 1.5], None: [2.0]}
+
+
 def test_month_end_history_agrees_with_single_date_targets(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     pb = spark.read.parquet(f"{data_dir}/price_bars.parquet")
